@@ -39,20 +39,16 @@ def catalog_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def catalog_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check every record against the field rules; publish quarantine and clean tables.
 
-    ``quarantine/`` holds each distinct failing record with its copies and
-    failed rules. ``clean/`` holds the records that fail no rule; they are
-    never repeated, since a repeat is itself a failure. Returns
-    (id, rule, rows).
+    One write publishes both as partitions of ``records/``:
+    ``status=quarantine`` holds each distinct failing record with its copies
+    and failed rules, and ``status=clean`` the records failing no rule (never
+    repeated, since a repeat is itself a failure). Returns (id, rule, rows).
     """
-    out_dir = out_dir or new_output_dir(spark, "catalog-validation")
+    target = join(out_dir or new_output_dir(spark, "catalog-validation"), "records")
     tagged = quality.tag_catalog(read_catalog(spark, data_dir))
-    tagged.write.mode("overwrite").parquet(join(out_dir, "tagged"))
-    written = spark.read.parquet(join(out_dir, "tagged"))
-    written.where(F.size("failed_rules") > 0).write.mode("overwrite").parquet(join(out_dir, "quarantine"))
-    written.where(F.size("failed_rules") == 0).select("id", "data").write.mode("overwrite").parquet(
-        join(out_dir, "clean")
-    )
-    return quality.catalog_rule_failures(written)
+    status = F.when(F.size("failed_rules") > 0, "quarantine").otherwise("clean")
+    tagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(target)
+    return quality.catalog_rule_failures(spark.read.parquet(target))
 
 
 def scan_feed_with_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +81,7 @@ def catalog_feed_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or new_output_dir(spark, "catalog-upsert")
     table = join(out_dir, "flat")
     if not path_exists(spark, table):
-        ingest_catalog(spark, read_catalog(spark, data_dir), out_dir)
+        nested.flatten_catalog(read_catalog(spark, data_dir)).write.parquet(table)
     merged = merge_feed(spark, table, feed_records(read_feed(spark, data_dir)))
     return merged.select(*FLAT_COLUMNS, "fetched_at")
 

@@ -57,16 +57,17 @@ def invoice_cleaning(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def invoice_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Tag every line with the rules it fails; write quarantine and clean tables; count per rule."""
-    out_dir = out_dir or new_output_dir(spark, "invoice-validation")
+    """Tag every line with the rules it fails, publish it, and count failures per rule.
+
+    One write publishes both tables as partitions of ``lines/``:
+    ``status=quarantine`` (lines failing a rule, with their rules) and
+    ``status=clean`` (the rest). The counts read the published table.
+    """
+    target = join(out_dir or new_output_dir(spark, "invoice-validation"), "lines")
     tagged = quality.tag_invoices(read_invoices(spark, data_dir), read_catalog(spark, data_dir))
-    tagged.write.mode("overwrite").parquet(join(out_dir, "tagged"))
-    written = spark.read.parquet(join(out_dir, "tagged"))
-    written.where(F.size("failed_rules") > 0).write.mode("overwrite").parquet(join(out_dir, "quarantine"))
-    written.where(F.size("failed_rules") == 0).select(*INVOICE_COLUMNS).write.mode("overwrite").parquet(
-        join(out_dir, "clean")
-    )
-    return quality.invoice_rule_counts(written)
+    status = F.when(F.size("failed_rules") > 0, "quarantine").otherwise("clean")
+    tagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(target)
+    return quality.invoice_rule_counts(spark.read.parquet(target))
 
 
 def invoice_line_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
