@@ -278,3 +278,45 @@ def publisher_name_variants(raw: DataFrame) -> DataFrame:
         )
         .where(F.col("spellings") >= 2)
     )
+
+
+def platform_share_by_release_year(raw: DataFrame) -> DataFrame:
+    """Per release year: titles released and the share available on each platform."""
+    year = _release_year(raw)
+    dated = raw.where(year.isNotNull())
+    return dated.groupBy(year.alias("release_year")).agg(
+        F.count(F.lit(1)).alias("titles"),
+        *[(F.count_if(_flag(p)) / F.count(F.lit(1))).cast("double").alias(f"{p}_share") for p in PLATFORMS],
+    )
+
+
+def genre_language_coverage(raw: DataFrame, top_languages: int = 10) -> DataFrame:
+    """Per genre token and each of the most listed languages: titles supporting it and their share.
+
+    Rows are first counted per (genre text, language text), so the token-by-
+    language expansion runs once per distinct pair of lists, not per title.
+    The top languages are a k-row table (ties by name), joined by equality.
+    """
+    genre, languages = _field("genre"), _field("languages")
+    pairs = raw.where(genre.isNotNull()).groupBy(genre.alias("g"), languages.alias("l")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    per_genre = pairs.select(F.explode(exact_tokens("g")).alias("genre"), "rows").groupBy("genre").agg(
+        F.sum("rows").alias("genre_titles")
+    )
+    top = (
+        count_by_language(raw)
+        .orderBy(F.col("n").desc(), F.col("language").asc())
+        .limit(top_languages)
+        .select("language")
+    )
+    per_pair = pairs.select(F.explode(exact_tokens("g")).alias("genre"), "l", "rows").select(
+        "genre", F.explode(exact_tokens("l")).alias("language"), "rows"
+    )
+    counted = per_pair.join(F.broadcast(top), "language").groupBy("genre", "language").agg(F.sum("rows").alias("n"))
+    return counted.join(per_genre, "genre").select(
+        "genre",
+        "language",
+        F.col("n").cast("bigint").alias("n"),
+        (F.col("n") / F.col("genre_titles")).cast("double").alias("share"),
+    )

@@ -93,6 +93,16 @@ def publisher_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.publisher_name_variants(read_catalog(spark, data_dir))
 
 
+def platform_share_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per release year: titles and the share available on Windows, Mac and Linux."""
+    return insights.platform_share_by_release_year(read_catalog(spark, data_dir))
+
+
+def genre_language_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre token: titles supporting each of the ten most listed languages, and their share."""
+    return insights.genre_language_coverage(read_catalog(spark, data_dir), top_languages=10)
+
+
 # Reference SQL (DuckDB, over views named after the tables).
 
 _SUBSTRING_ROWS = f"""
@@ -243,3 +253,25 @@ SELECT k AS publisher_key, count(DISTINCT raw) AS spellings, count(*) AS rows
 FROM (SELECT lower({strip('data.publisher')}) AS k, data.publisher AS raw
       FROM game_catalog WHERE data.publisher IS NOT NULL)
 WHERE k <> '' GROUP BY k HAVING count(DISTINCT raw) >= 2"""
+
+
+PLATFORM_SHARE_BY_RELEASE_YEAR_SQL = f"""
+SELECT CAST(y AS INTEGER) AS release_year, count(*) AS titles,
+       CAST(count(*) FILTER (WHERE w) AS DOUBLE) / count(*) AS windows_share,
+       CAST(count(*) FILTER (WHERE m) AS DOUBLE) / count(*) AS mac_share,
+       CAST(count(*) FILTER (WHERE l) AS DOUBLE) / count(*) AS linux_share
+FROM (SELECT year({release('data.release_date')}) AS y, data.platforms.windows AS w,
+             data.platforms.mac AS m, data.platforms.linux AS l FROM game_catalog)
+WHERE y IS NOT NULL GROUP BY y"""
+
+GENRE_LANGUAGE_COVERAGE_SQL = f"""
+WITH g AS (SELECT row_number() OVER () AS rid, {tokens('data.genre')} AS gt, {tokens('data.languages')} AS lt
+           FROM game_catalog WHERE data.genre IS NOT NULL),
+     top AS (SELECT language FROM (SELECT unnest({tokens('data.languages')}) AS language FROM game_catalog)
+             GROUP BY language ORDER BY count(*) DESC, language LIMIT 10),
+     gl AS (SELECT rid, unnest(gt) AS genre FROM g),
+     ll AS (SELECT rid, unnest(lt) AS language FROM g WHERE lt IS NOT NULL),
+     totals AS (SELECT genre, count(*) AS genre_titles FROM gl GROUP BY genre)
+SELECT gl.genre, ll.language, count(*) AS n, CAST(count(*) AS DOUBLE) / max(t.genre_titles) AS share
+FROM gl JOIN ll USING (rid) JOIN top USING (language) JOIN totals t ON t.genre = gl.genre
+GROUP BY gl.genre, ll.language"""
