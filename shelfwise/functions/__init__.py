@@ -13,7 +13,6 @@ from shelfwise.functions.tokens import (
     raw_pieces,
     strip_space,
     stripped_pieces,
-    piece_substrings,
 )
 
 __all__ = [
@@ -23,7 +22,6 @@ __all__ = [
     "leading_age",
     "parse_invoice_time",
     "parse_release_date",
-    "piece_substrings",
     "raw_pieces",
     "strip_space",
     "stripped_pieces",

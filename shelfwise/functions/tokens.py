@@ -43,30 +43,5 @@ def exact_tokens(column, sep: str = ",") -> Column:
     return F.array_distinct(F.filter(stripped_pieces(column, sep), lambda t: t != ""))
 
 
-def piece_substrings(column, sep: str = ",") -> Column:
-    """Every distinct substring of every piece, plus the empty string.
-
-    A token never holds the separator, so a list contains a token exactly when
-    one of its pieces does. Joining these substrings with a token vocabulary is
-    therefore an exact, equality-keyed form of "list contains token".
-    """
-
-    def piece_subs(piece: Column) -> Column:
-        n = F.length(piece)
-        starts = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
-        return F.flatten(
-            F.transform(
-                starts,
-                lambda i: F.transform(
-                    F.sequence(i, F.greatest(n, i)),
-                    lambda j: F.substring(piece, i, j - i + 1),
-                ),
-            )
-        )
-
-    subs = F.flatten(F.transform(raw_pieces(column, sep), piece_subs))
-    return F.array_distinct(F.concat(F.array(F.lit("")), subs))
-
-
 def _literal_pattern(sep: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)

@@ -13,11 +13,11 @@ title to a token are supported:
 Plan shape, in both modes: rows are first aggregated by whole genre text with
 additive partial measures (map-side combined, so a hot genre costs no skew).
 Only then are the distinct genre texts expanded into tokens. Substring mode
-expands each distinct text into the distinct substrings of its pieces and
-equi-joins them with the token vocabulary: exact containment with no
-nested-loop join, no driver-side loop, and a cost linear in the number of
-distinct genre texts. Spark broadcasts the vocabulary when its runtime
-size allows and shuffles otherwise.
+expands each distinct text into the substrings of its pieces and equi-joins
+them with the token vocabulary. A token holds no comma, so this is exact
+containment, with no nested-loop join, no driver-side loop, and a cost linear
+in the number of distinct genre texts. Spark broadcasts the vocabulary when
+its runtime size allows and shuffles otherwise.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.tokens import exact_tokens, piece_substrings, raw_pieces, stripped_pieces
+from shelfwise.functions.tokens import exact_tokens, raw_pieces, stripped_pieces
 
 EXACT = "exact"
 SUBSTRING = "substring"
@@ -104,13 +104,36 @@ def token_rollup(
         expanded = by_text.select(F.explode(exact_tokens("_text")).alias(token_name), *carried)
     elif match == SUBSTRING:
         vocabulary = by_text.select(F.explode(stripped_pieces("_text")).alias(token_name)).distinct()
-        candidates = by_text.select(F.explode(piece_substrings("_text")).alias(token_name), *carried)
-        expanded = candidates.join(vocabulary, token_name)
+        candidates = substring_candidates(by_text, "_text", token_name)
+        # A text can hold the same substring twice; count it once per text.
+        matched = candidates.join(vocabulary, token_name).dropDuplicates([token_name, "_text", *keys])
+        expanded = matched.select(token_name, *carried)
     else:
         raise ValueError(f"match must be {EXACT!r} or {SUBSTRING!r}, not {match!r}")
     return expanded.groupBy(token_name, *keys).agg(*[F.sum(name).alias(name) for name in partials])
 
 
+def substring_candidates(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Every substring of every comma piece of ``text``, plus the empty string, one row each.
+
+    Built with chained generators (explode of a sequence of start positions,
+    then of end positions), which Spark compiles to code, rather than nested
+    array lambdas. A substring found in two places of a text gives two rows;
+    callers that count texts remove such repeats after the vocabulary join.
+    """
+    others = [c for c in df.columns if c != text]
+    piece = F.col("_piece")
+    n = F.length(piece)
+    pieces = df.select(text, *others, F.explode(raw_pieces(text)).alias("_piece"))
+    starts = pieces.select("*", F.explode(F.sequence(F.lit(1), F.greatest(n, F.lit(1)))).alias("_i"))
+    ends = starts.select("*", F.explode(F.sequence(F.col("_i"), F.greatest(n, F.col("_i")))).alias("_j"))
+    subs = ends.select(
+        F.expr("substring(_piece, _i, _j - _i + 1)").alias(name), text, *others
+    )
+    empty = df.select(F.lit("").alias(name), text, *others)
+    return subs.unionByName(empty)
+
+
 def _flag(name: str) -> Column:
     return F.coalesce(_data().getField("platforms").getField(name), F.lit(False))
 
