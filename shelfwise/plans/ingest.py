@@ -88,8 +88,7 @@ def catalog_feed_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def feed_price_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price change across the base catalog and the fetched feed versions."""
-    flat = nested.flatten_catalog(read_catalog(spark, data_dir))
-    return history.price_change_log(flat, feed_records(read_feed(spark, data_dir)))
+    return history.price_change_log(read_catalog(spark, data_dir), feed_records(read_feed(spark, data_dir)))
 
 
 # Reference SQL (DuckDB, over views named after the tables).

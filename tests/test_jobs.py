@@ -20,6 +20,7 @@ from shelfwise.sources.feed import feed_records
 from shelfwise.sources.tables import read_feed
 from shelfwise.streaming import jobs
 from tests.compare import assert_same, duck_rows
+from tests.conftest import odd_dir
 
 # --- estimates -------------------------------------------------------------------------
 
@@ -108,7 +109,8 @@ def _long(v):
     return v if isinstance(v, int) and not isinstance(v, bool) else None
 
 
-def test_scan_feed_matches_python_json(spark, small_dir):
+def test_scan_feed_matches_python_json(spark, feed_dir):
+    small_dir = feed_dir
     got = {r.feed_offset: r for r in ingest.scan_feed_with_schema(spark, small_dir).collect()}
     for row, rec in _feed_rows(small_dir):
         g = got[row["feed_offset"]]
@@ -154,7 +156,18 @@ def _feed_versions(data_dir):
     return versions
 
 
-def test_upsert_keeps_latest_fetch_and_is_idempotent(spark, small_dir, tmp_out):
+@pytest.fixture(params=["small", "odd"])
+def feed_dir(request, small_dir):
+    if request.param == "small":
+        return small_dir
+    folder = odd_dir()
+    if folder is None:
+        pytest.skip("no odd tables next to the test data")
+    return folder
+
+
+def test_upsert_keeps_latest_fetch_and_is_idempotent(spark, feed_dir, tmp_out):
+    small_dir = feed_dir
     merged = {r.id: r for r in ingest.catalog_feed_upsert(spark, small_dir, tmp_out).collect()}
     _, base_rows = duck_rows(small_dir, "SELECT DISTINCT id, data.price, data.positive, data.negative FROM game_catalog")
     best: dict[str, tuple] = {}
@@ -187,7 +200,8 @@ def test_upsert_keeps_latest_fetch_and_is_idempotent(spark, small_dir, tmp_out):
     assert again == {i: tuple(r) for i, r in merged.items()}
 
 
-def test_price_change_log_matches_brute_force(spark, small_dir):
+def test_price_change_log_matches_brute_force(spark, feed_dir):
+    small_dir = feed_dir
     got = sorted(
         (r.id, r.changed_at, r.old_price, r.new_price) for r in ingest.feed_price_change_log(spark, small_dir).collect()
     )
@@ -345,3 +359,24 @@ def test_frequent_sets_match_brute_force(spark, small_dir, min_support):
                 counts[combo] = counts.get(combo, 0) + 1
     want = {c: n for c, n in counts.items() if n >= min_support * total}
     assert got == want
+
+
+def test_previous_in_order_splits_a_hot_key(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from shelfwise.operators.history import previous_in_order
+
+    # Made-up sequence: key 'hot' holds most rows, so with 4 range partitions it spans several.
+    rows = [("hot", i % 7, i, f"v{i % 3}") for i in range(400)] + [(f"k{j}", 0, j, "x") for j in range(50)]
+    df = spark.createDataFrame(rows, "k string, a int, b int, v string")
+    got = previous_in_order(df, "k", ["a", "b"], ["v"], partitions=4)
+    w = Window.partitionBy("k").orderBy("a", "b")
+    want = df.select(
+        "*",
+        F.lag("k").over(w).isNotNull().alias("has_prev"),
+        F.lag("v").over(w).alias("prev_v"),
+    )
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    parts = df.repartitionByRange(4, "k", "a", "b").where("k = 'hot'").select(F.spark_partition_id()).distinct().count()
+    assert parts > 1
