@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.tokens import exact_tokens
+from shelfwise.storage import ensure_checkpoint_dir
 
 
 def basket_counts(raw: DataFrame) -> DataFrame:
@@ -31,7 +32,10 @@ def genre_pair_cooccurrence(raw: DataFrame) -> DataFrame:
     support = n / T and lift = n * T / (rows with a * rows with b), where T is
     the number of rows with at least one token.
     """
-    baskets = basket_counts(raw)
+    # One pass over the catalog: the distinct baskets (one row per token set)
+    # are checkpointed, then pairs, single-token counts and the total read them.
+    ensure_checkpoint_dir(raw.sparkSession)
+    baskets = basket_counts(raw).checkpoint(eager=True)
     n_tok = F.size("tokens")
     # Tokens are distinct and sorted, so i < j gives each unordered pair once with a < b.
     pairs = F.flatten(

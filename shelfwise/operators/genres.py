@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.tokens import exact_tokens, raw_pieces, stripped_pieces
+from shelfwise.storage import ensure_checkpoint_dir
 
 EXACT = "exact"
 SUBSTRING = "substring"
@@ -103,6 +104,11 @@ def token_rollup(
     if match == EXACT:
         expanded = by_text.select(F.explode(exact_tokens("_text")).alias(token_name), *carried)
     elif match == SUBSTRING:
+        # The vocabulary and the candidates both come from the per-text
+        # aggregate (one row per distinct genre text and key); checkpointing
+        # it keeps the source data to a single pass.
+        ensure_checkpoint_dir(df.sparkSession)
+        by_text = by_text.checkpoint(eager=True)
         vocabulary = by_text.select(F.explode(stripped_pieces("_text")).alias(token_name)).distinct()
         candidates = substring_candidates(by_text, "_text", token_name)
         # A text can hold the same substring twice; count it once per text.

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from shelfwise.functions.numbers import decimal_text
 from shelfwise.functions.tokens import exact_tokens
+from shelfwise.storage import ensure_checkpoint_dir
 
 
 def hll_rsd(relative_error: float, confidence_sigmas: float = 2.0) -> float:
@@ -122,11 +123,14 @@ def heavy_hitters(
             T.StructField("rows", T.LongType()),
         ]
     )
-    partial = df.select(column).mapInPandas(_summaries(column, k), schema)
+    # The data is read once: the per-partition summaries (at most k + 1 rows
+    # each) are checkpointed, and both the total and the merge read them.
+    ensure_checkpoint_dir(df.sparkSession)
+    partial = df.select(column).mapInPandas(_summaries(column, k), schema).checkpoint(eager=True)
     merged = partial.groupBy("is_total", "item").agg(
         F.sum("estimate").alias("estimate"), F.sum("rows").alias("rows")
     )
-    total = merged.where(F.col("is_total")).agg(F.sum("rows")).scalar()
+    total = partial.where(F.col("is_total")).agg(F.sum("rows")).scalar()
     threshold = (min_share - epsilon) * total
     return merged.where(~F.col("is_total") & (F.col("estimate") >= threshold)).select(
         F.col("item").alias(column), F.col("estimate").cast("bigint").alias("lines_estimate")
