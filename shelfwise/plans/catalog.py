@@ -318,3 +318,35 @@ FROM (SELECT DISTINCT id, data FROM game_catalog) AS d,
                      CAST(d.data.positive AS DOUBLE) / (d.data.positive + d.data.negative) AS share)
 WHERE positive IS NOT NULL AND negative IS NOT NULL AND positive + negative >= 500
 ORDER BY rank LIMIT 100"""
+
+
+_LEAVES = [
+    ("id", "id", "string"),
+    ("data.appid", "data.appid", "bigint"),
+    ("data.categories", "data.categories", "array<string>"),
+    ("data.ccu", "data.ccu", "bigint"),
+    ("data.discount", "data.discount", "string"),
+    ("data.genre", "data.genre", "string"),
+    ("data.languages", "data.languages", "string"),
+    ("data.name", "data.name", "string"),
+    ("data.negative", "data.negative", "bigint"),
+    ("data.platforms.linux", "data.platforms.linux", "boolean"),
+    ("data.platforms.mac", "data.platforms.mac", "boolean"),
+    ("data.platforms.windows", "data.platforms.windows", "boolean"),
+    ("data.positive", "data.positive", "bigint"),
+    ("data.price", "data.price", "string"),
+    ("data.publisher", "data.publisher", "string"),
+    ("data.release_date", "data.release_date", "string"),
+    ("data.required_age", "data.required_age", "string"),
+    ("data.type", "data.type", "string"),
+]
+
+PROFILE_CATALOG_LEAVES_SQL = "\nUNION ALL ".join(
+    f"SELECT '{path}' AS path, '{dtype}' AS data_type, count({expr}) AS non_null, "
+    f"count(*) - count({expr}) AS nulls FROM game_catalog"
+    for path, expr, dtype in _LEAVES
+)
+
+FLATTEN_LEAVES_SQL = "SELECT " + ", ".join(
+    f"{expr} AS {path.replace('.', '_')}" for path, expr, _ in _LEAVES
+) + " FROM game_catalog"

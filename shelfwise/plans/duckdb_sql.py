@@ -57,3 +57,27 @@ FLAT = (
     "data.positive AS positive, data.negative AS negative, data.languages AS languages, "
     f"data.discount AS discount, {release('data.release_date')} AS release_date"
 )
+
+
+def json_text(doc: str, path: str) -> str:
+    """A JSON text field: strings as they are, numbers as their text, other types NULL."""
+    return (
+        f"CASE WHEN json_type({doc}, '{path}') = 'VARCHAR' THEN json_extract_string({doc}, '{path}') "
+        f"WHEN json_type({doc}, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+        f"THEN CAST(json_extract({doc}, '{path}') AS VARCHAR) END"
+    )
+
+
+def json_bigint(doc: str, path: str) -> str:
+    """A JSON integer field; any other type gives NULL."""
+    return (
+        f"CASE WHEN json_type({doc}, '{path}') IN ('BIGINT', 'UBIGINT') "
+        f"THEN TRY_CAST(json_extract({doc}, '{path}') AS BIGINT) END"
+    )
+
+
+FEED_DOCS = """
+SELECT feed_offset, received_at, payload,
+       CASE WHEN json_valid(payload) AND json_type(CAST(payload AS JSON)) = 'OBJECT'
+            THEN CAST(payload AS JSON) END AS j
+FROM catalog_feed"""

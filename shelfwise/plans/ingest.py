@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import history, nested, quality
-from shelfwise.plans.duckdb_sql import FLAT, num, release, strip
+from shelfwise.plans.duckdb_sql import FEED_DOCS, FLAT, json_bigint, json_text, num, release, strip
 from shelfwise.schema import FLAT_COLUMNS
 from shelfwise.sources.feed import feed_records, parse_feed
 from shelfwise.sources.tables import read_catalog, read_feed
@@ -114,3 +114,50 @@ WITH r AS (SELECT id, data, count(*) OVER (PARTITION BY id, data) AS copies FROM
    WHERE data IS NOT NULL AND (data.publisher IS NULL OR {strip('data.publisher')} = '')
   UNION ALL SELECT id, 'repeated_record' FROM r WHERE data IS NOT NULL AND copies > 1)
 SELECT id, rule, count(*) AS rows FROM f GROUP BY id, rule"""
+
+SCAN_FEED_WITH_SCHEMA_SQL = f"""
+WITH f AS ({FEED_DOCS})
+SELECT feed_offset, j IS NOT NULL AS parsed, {json_text('j', '$.id')} AS id,
+       {json_text('j', '$.fetched_at')} AS fetched_at_text, {json_bigint('j', '$.data.appid')} AS app_id,
+       {json_text('j', '$.data.publisher')} AS publisher, {json_text('j', '$.data.price')} AS price,
+       {json_bigint('j', '$.data.positive')} AS positive
+FROM f"""
+
+_VERSION_FIELDS = [
+    "app_id", "name", "genre", "price", "publisher", "type", "required_age",
+    "positive", "negative", "languages", "discount", "release_date",
+]
+
+
+def _feed_sql() -> str:
+    from shelfwise.plans.streams import CATALOG_FEED_INGEST_STREAM_SQL
+
+    return CATALOG_FEED_INGEST_STREAM_SQL
+
+
+CATALOG_FEED_UPSERT_SQL = f"""
+WITH feed AS (SELECT * FROM ({_feed_sql()})),
+     base AS (SELECT DISTINCT {FLAT} FROM game_catalog),
+     v AS (SELECT id, {", ".join(_VERSION_FIELDS)}, CAST(NULL AS TIMESTAMPTZ) AS fetched_at,
+                  CAST(NULL AS BIGINT) AS feed_offset FROM base
+           UNION ALL
+           SELECT id, {", ".join(_VERSION_FIELDS)}, fetched_at, feed_offset FROM feed),
+     r AS (SELECT *, row_number() OVER (
+              PARTITION BY id ORDER BY fetched_at DESC NULLS LAST, feed_offset DESC NULLS LAST,
+              positive DESC NULLS LAST, negative DESC NULLS LAST,
+              {", ".join(f"{c} DESC NULLS LAST" for c in _VERSION_FIELDS if c not in ("positive", "negative"))}) AS rn
+           FROM v)
+SELECT id, {", ".join(_VERSION_FIELDS)}, fetched_at FROM r WHERE rn = 1"""
+
+FEED_PRICE_CHANGE_LOG_SQL = f"""
+WITH feed AS (SELECT * FROM ({_feed_sql()})),
+     variants AS (SELECT id, count(*) AS n, any_value(data.price) AS price
+                  FROM (SELECT DISTINCT id, data FROM game_catalog) GROUP BY id),
+     v AS (SELECT id, 0 AS stage, CAST(NULL AS TIMESTAMPTZ) AS fetched_at, CAST(NULL AS BIGINT) AS feed_offset, price
+           FROM variants WHERE n = 1
+           UNION ALL
+           SELECT id, 1, fetched_at, feed_offset, price FROM feed WHERE fetched_at IS NOT NULL),
+     o AS (SELECT *, lag(price) OVER w AS old_price, lag(stage) OVER w AS prev_stage
+           FROM v WINDOW w AS (PARTITION BY id ORDER BY stage, fetched_at, feed_offset))
+SELECT id, fetched_at AS changed_at, old_price, price AS new_price
+FROM o WHERE prev_stage IS NOT NULL AND old_price IS DISTINCT FROM price"""

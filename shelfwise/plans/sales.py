@@ -167,3 +167,19 @@ COUNTRY_SALES_SUMMARY_SQL = """
 SELECT Country, count(DISTINCT InvoiceNo) AS invoices, count(DISTINCT CustomerID) AS customers,
        count(*) AS lines, sum(Quantity * UnitPrice) AS revenue
 FROM invoice_lines GROUP BY Country"""
+
+
+def _describe_sql() -> str:
+    numeric = {"Quantity", "UnitPrice", "CustomerID"}
+    parts = []
+    for col in ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"]:
+        mean = f"avg({col})" if col in numeric else "CAST(NULL AS DOUBLE)"
+        sd = f"stddev_samp({col})" if col in numeric else "CAST(NULL AS DOUBLE)"
+        parts.append(
+            f"SELECT '{col}' AS column_name, count({col}) AS n, {mean} AS mean, {sd} AS stddev, "
+            f"CAST(min({col}) AS VARCHAR) AS min, CAST(max({col}) AS VARCHAR) AS max FROM invoice_lines"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+DESCRIBE_INVOICE_COLUMNS_SQL = _describe_sql()

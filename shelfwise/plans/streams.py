@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.plans.duckdb_sql import invoice_time
+from shelfwise.plans.duckdb_sql import FEED_DOCS, invoice_time, json_bigint, json_text, release
 from shelfwise.streaming import jobs
 from shelfwise.storage import new_output_dir
 
@@ -53,3 +53,18 @@ SELECT CAST({invoice_time('InvoiceDate')} AS DATE) AS day, StockCode, CAST(sum(Q
 FROM invoice_lines
 WHERE Quantity IS NOT NULL AND UnitPrice IS NOT NULL AND ({invoice_time('InvoiceDate')}) IS NOT NULL
 GROUP BY 1, 2"""
+
+
+_TEXT_FIELDS = ["name", "genre", "price", "publisher", "type", "required_age"]
+
+CATALOG_FEED_INGEST_STREAM_SQL = f"""
+WITH f AS ({FEED_DOCS}),
+     r AS (SELECT feed_offset, received_at, j, {json_text('j', '$.id')} AS id FROM f WHERE j IS NOT NULL)
+SELECT feed_offset, received_at, id,
+       TRY_CAST({json_text('j', '$.fetched_at')} AS TIMESTAMPTZ) AS fetched_at,
+       {json_bigint('j', '$.data.appid')} AS app_id,
+       {", ".join(f"{json_text('j', '$.data.' + c)} AS {c}" for c in _TEXT_FIELDS)},
+       {json_bigint('j', '$.data.positive')} AS positive, {json_bigint('j', '$.data.negative')} AS negative,
+       {json_text('j', '$.data.languages')} AS languages, {json_text('j', '$.data.discount')} AS discount,
+       {release(json_text('j', '$.data.release_date'))} AS release_date
+FROM r WHERE id IS NOT NULL AND id <> '' AND json_type(j, '$.data') = 'OBJECT'"""
