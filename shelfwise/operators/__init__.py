@@ -11,5 +11,6 @@
 * ``sketches``  - bounded-error estimates in one pass.
 * ``baskets``   - genre co-occurrence and frequent genre sets.
 * ``history``   - merging re-scraped versions and tracking price changes.
+* ``sequences`` - previous row and running totals per key, split across tasks for hot keys.
 * ``models``    - popularity, sales and segment models.
 """

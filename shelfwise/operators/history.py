@@ -8,11 +8,11 @@ and the result does not depend on the order in which feed rows arrived.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.sequences import previous_in_order
 from shelfwise.schema import FLAT_COLUMNS
-from shelfwise.storage import ensure_checkpoint_dir
 
 VERSION_COLUMNS = FLAT_COLUMNS + ["fetched_at", "feed_offset"]
 
@@ -59,51 +59,6 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     )
 
 
-def previous_in_order(
-    df: DataFrame, key: str, order: list[str], carry: list[str], partitions: int | None = None
-) -> DataFrame:
-    """Each row plus the ``carry`` columns of the row before it with the same ``key``.
-
-    Rows are ordered by ``order`` within a key (ascending, NULLs first). The
-    output adds ``has_prev`` and ``prev_<column>`` for each carried column.
-
-    Unlike a window partitioned by key, this never puts all rows of one key
-    in one task. The rows are range-partitioned on (key, order...), so a key
-    with a huge number of rows spans several partitions. The data is then
-    checkpointed to the shared folder, which fixes each row's partition.
-    Within a partition the previous row comes from a window over that
-    partition alone. The first row of a partition takes the last row of the
-    nearest earlier non-empty partition, from a table of at most one row per
-    partition.
-    """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [key, *order]
-    ranged = df.repartitionByRange(n, *sort_cols).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
-    within = Window.partitionBy("_part").orderBy(*sort_cols)
-    tagged = ranged.select(
-        "*",
-        F.row_number().over(within).alias("_pos"),
-        *[F.lag(c).over(within).alias(f"_lag_{c}") for c in [key, *carry]],
-    )
-    last = ranged.groupBy("_part").agg(F.max(F.struct(*sort_cols, *carry)).alias("_last"))
-    # At most one row per partition: numbering them in one window is bounded by n.
-    boundary = last.select("_part", F.lag("_last").over(Window.orderBy("_part")).alias("_before"))
-    joined = tagged.join(F.broadcast(boundary), "_part", "left")
-    first = F.col("_pos") == 1
-
-    def prev(c: str):
-        return F.when(first, F.col("_before").getField(c)).otherwise(F.col(f"_lag_{c}"))
-
-    has_prev = F.coalesce(prev(key) == F.col(key), F.lit(False))
-    return joined.select(
-        *df.columns,
-        has_prev.alias("has_prev"),
-        *[F.when(has_prev, prev(c)).alias(f"prev_{c}") for c in carry],
-    )
-
-
 def price_change_log(raw: DataFrame, records: DataFrame, partitions: int | None = None) -> DataFrame:
     """Every change of price text between consecutive versions of an id.
 

@@ -17,6 +17,7 @@ from shelfwise.functions.dates import parse_release_date
 from shelfwise.functions.numbers import DECIMAL_SHAPE, decimal_text
 from shelfwise.functions.tokens import exact_tokens, strip_space
 from shelfwise.operators.genres import EXACT, token_rollup
+from shelfwise.operators.sequences import running_total
 
 
 def _data() -> Column:
@@ -205,31 +206,25 @@ def price_distribution(raw: DataFrame) -> DataFrame:
     return token_rollup(priced, _field("genre"), {"n": F.count(F.lit(1))}, EXACT, keys={"price": price})
 
 
-def genre_price_stats(raw: DataFrame) -> DataFrame:
+def genre_price_stats(raw: DataFrame, partitions: int | None = None) -> DataFrame:
     """Exact minimum, median and maximum price per genre token.
 
-    Works on the (token, price, rows) distribution: a running count per token
-    over its distinct prices finds the middle positions. Per-token work is
-    bounded by the distinct prices, not by the rows.
+    Works on the (token, price, rows) distribution. A running count over each
+    token's prices in order finds the one or two middle positions. The
+    running count is computed with range partitioning (``running_total``),
+    so a token carried by a large share of titles is spread over many tasks.
     """
     dist = price_distribution(raw)
-    by_price = Window.partitionBy("genre").orderBy("price").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy("genre")
-    ranked = dist.select(
-        "genre",
-        "price",
-        F.sum("n").over(by_price).alias("upto"),
-        (F.sum("n").over(by_price) - F.col("n")).alias("before"),
-        F.sum("n").over(whole).alias("total"),
-    )
-    lo = F.floor((F.col("total") + 1) / 2)
-    hi = F.floor(F.col("total") / 2) + 1
+    ranked = running_total(dist, "genre", ["price"], "n", partitions)
+    before = F.col("running") - F.col("n")
+    lo = F.floor((F.col("key_total") + 1) / 2)
+    hi = F.floor(F.col("key_total") / 2) + 1
 
-    def at(pos: Column) -> Column:
-        return F.min(F.when((F.col("before") < pos) & (F.col("upto") >= pos), F.col("price")))
+    def at(pos):
+        return F.min(F.when((before < pos) & (F.col("running") >= pos), F.col("price")))
 
     return ranked.groupBy("genre").agg(
-        F.max("total").cast("bigint").alias("n"),
+        F.max("key_total").cast("bigint").alias("n"),
         F.min("price").alias("min_price"),
         ((at(lo) + at(hi)) / 2).cast("double").alias("median_price"),
         F.max("price").alias("max_price"),

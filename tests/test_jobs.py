@@ -365,7 +365,7 @@ def test_previous_in_order_splits_a_hot_key(spark):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
 
-    from shelfwise.operators.history import previous_in_order
+    from shelfwise.operators.sequences import previous_in_order
 
     # Made-up sequence: key 'hot' holds most rows, so with 4 range partitions it spans several.
     rows = [("hot", i % 7, i, f"v{i % 3}") for i in range(400)] + [(f"k{j}", 0, j, "x") for j in range(50)]
@@ -380,3 +380,18 @@ def test_previous_in_order_splits_a_hot_key(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     parts = df.repartitionByRange(4, "k", "a", "b").where("k = 'hot'").select(F.spark_partition_id()).distinct().count()
     assert parts > 1
+
+
+def test_running_total_splits_a_hot_key(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from shelfwise.operators.sequences import running_total
+
+    # Made-up weights: key 'hot' holds most rows, so with 4 range partitions it spans several.
+    rows = [("hot", float(i), i % 5 + 1) for i in range(300)] + [(f"k{j}", float(j), 2) for j in range(40)]
+    df = spark.createDataFrame(rows, "k string, p double, n int")
+    got = running_total(df, "k", ["p"], "n", partitions=4)
+    w = Window.partitionBy("k").orderBy("p").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.select("*", F.sum("n").over(w).alias("running"), F.sum("n").over(Window.partitionBy("k")).alias("key_total"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
