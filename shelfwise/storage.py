@@ -18,23 +18,31 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written tables."""
+    """The shared folder for checkpoints and written tables.
+
+    Taken from ``spark.checkpoint.dir``, else from the checkpoint folder the
+    SparkContext was given. In local mode with neither, a fresh temporary
+    folder becomes the context's checkpoint folder; on a cluster the job
+    stops and asks for the setting.
+    """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             f"Set {CHECKPOINT_KEY} to a folder every executor can reach; "
             "jobs write their tables and checkpoints there."
         )
-    root = tempfile.mkdtemp(prefix="shelfwise-")
-    spark.conf.set(CHECKPOINT_KEY, root)
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwise-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point the SparkContext's checkpoint folder at the shared folder if unset."""
+    """Make sure the SparkContext checkpoints into the shared folder; return that folder."""
     root = shared_root(spark)
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
