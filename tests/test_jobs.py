@@ -395,3 +395,50 @@ def test_running_total_splits_a_hot_key(spark):
     w = Window.partitionBy("k").orderBy("p").rowsBetween(Window.unboundedPreceding, 0)
     want = df.select("*", F.sum("n").over(w).alias("running"), F.sum("n").over(Window.partitionBy("k")).alias("key_total"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def _planted_catalog(spark, small_dir):
+    """The small catalog with reviews, prices and platforms rewritten into two clear niches.
+
+    Made up for the tests: titles whose genre has 'Indie' become cheap,
+    Windows-only and barely reviewed; all others become expensive, on every
+    platform and heavily reviewed.
+    """
+    from pyspark.sql import functions as F
+
+    from shelfwise.sources.tables import read_catalog
+
+    raw = read_catalog(spark, small_dir).where(F.col("data").isNotNull())
+    indie = F.coalesce(F.col("data.genre").contains("Indie"), F.lit(False))
+    platforms = F.struct(
+        (~indie).alias("linux"), (~indie).alias("mac"), F.lit(True).alias("windows")
+    )
+    return raw.withColumn(
+        "data",
+        F.col("data")
+        .withField("positive", F.when(indie, F.lit(3)).otherwise(F.lit(30000)).cast("bigint"))
+        .withField("negative", F.lit(1).cast("bigint"))
+        .withField("price", F.when(indie, F.lit("199")).otherwise(F.lit("5999")))
+        .withField("platforms", platforms),
+    )
+
+
+def test_popularity_model_finds_a_planted_factor(spark, small_dir):
+    from shelfwise.operators import models
+
+    rows = models.popularity_factor_model(_planted_catalog(spark, small_dir)).collect()
+    top = min(rows, key=lambda r: r.rank)
+    assert rows[0].test_r2 > 0.5
+    assert top.feature in {"genre=Indie", "log_price", "mac", "linux"}
+
+
+def test_segments_separate_planted_niches(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from shelfwise.operators import models
+
+    raw = _planted_catalog(spark, small_dir)
+    segments = models.title_segments(raw, k=2).collect()
+    indie_rows = raw.where(F.coalesce(F.col("data.genre").contains("Indie"), F.lit(False))).count()
+    assert sorted(r.titles for r in segments) == sorted([indie_rows, raw.count() - indie_rows])
+    assert sorted(round(r.mac_share, 6) for r in segments) == [0.0, 1.0]
