@@ -60,6 +60,7 @@ def is_adult_label(label: Column) -> Column:
 
 
 def is_discounted(discount: Column) -> Column:
+    """Discount text read as a number is above zero (NULL and words are not)."""
     return F.coalesce(decimal_text(discount) > 0, F.lit(False))
 
 

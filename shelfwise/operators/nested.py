@@ -80,6 +80,7 @@ def leaf_fields(schema: T.StructType, prefix: tuple[str, ...] = ()) -> list[tupl
 
 
 def leaf_column(parts: tuple[str, ...]) -> Column:
+    """The column for a leaf given as path parts."""
     column = F.col(f"`{parts[0]}`")
     for part in parts[1:]:
         column = column.getField(part)

@@ -29,6 +29,7 @@ def hll_rsd(relative_error: float, confidence_sigmas: float = 2.0) -> float:
 
 
 def approx_distinct(column: Column, relative_error: float = 0.02) -> Column:
+    """HyperLogLog++ distinct count sized for the given relative error."""
     return F.approx_count_distinct(column, rsd=hll_rsd(relative_error)).cast("bigint")
 
 

@@ -21,6 +21,7 @@ from shelfwise.storage import new_output_dir
 
 
 def flat_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw catalog of a data folder, flattened."""
     return nested.flatten_catalog(read_catalog(spark, data_dir))
 
 
@@ -64,18 +65,22 @@ def flatten_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per title and store-category entry."""
     return nested.explode_categories(read_catalog(spark, data_dir))
 
 
 def split_genre_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per comma piece of each title's genre text, spaces and empty pieces kept."""
     return genre_ops.split_genre_tokens(read_catalog(spark, data_dir))
 
 
 def genre_token_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct genre tokens after stripping white space, the empty token included."""
     return genre_ops.token_vocabulary(read_catalog(spark, data_dir))
 
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct ids, genre texts, age labels and publishers, NULL counted as a value."""
     return profiling.distinct_count(
         read_catalog(spark, data_dir),
         {"ids": "id", "genres": "data.genre", "age_labels": "data.required_age", "publishers": "data.publisher"},
@@ -83,58 +88,72 @@ def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_age_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct raw age label."""
     return profiling.distinct_values(read_catalog(spark, data_dir), "data.required_age")
 
 
 def category_assignment_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The total number of store-category entries over all titles."""
     return market.category_assignment_count(read_catalog(spark, data_dir))
 
 
 def distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct store-category value."""
     return market.distinct_categories(read_catalog(spark, data_dir))
 
 
 def platform_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles available on Windows, Mac and Linux."""
     return market.platform_counts(read_catalog(spark, data_dir))
 
 
 def catalog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures: distinct titles, titles per platform, adult titles and distinct age labels."""
     return market.catalog_summary(read_catalog(spark, data_dir))
 
 
 def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures plus the discounted share and the 16+ and 18+ counts, in one pass."""
     return market.market_overview(read_catalog(spark, data_dir))
 
 
 def count_by_required_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles per raw age label, label descending as text."""
     return market.count_by_required_age(read_catalog(spark, data_dir))
 
 
 def count_by_language_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles per whole language-list text, largest first."""
     return market.count_by_language_set(read_catalog(spark, data_dir))
 
 
 def count_by_release_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles per parsed release day."""
     return market.count_by_release_date(flat_catalog(spark, data_dir))
 
 
 def discount_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discounted rows, distinct titles and the discounted percentage."""
     return market.discount_share(read_catalog(spark, data_dir))
 
 
 def count_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles per exact numeric price, rarest first."""
     return market.count_by_price(read_catalog(spark, data_dir))
 
 
 def top_titles_by_positive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 titles with the most positive reviews."""
     return market.top_titles(read_catalog(spark, data_dir), k=15)
 
 
 def top_publishers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 publishers with the most titles."""
     return market.top_publishers(read_catalog(spark, data_dir), k=100)
 
 
 def top_genre_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 most frequent whole genre texts."""
     return market.top_genre_combinations(read_catalog(spark, data_dir), k=50)
 
 
@@ -153,29 +172,35 @@ def titles_on_platform(spark: SparkSession, data_dir: str, platform: str = "linu
 
 
 def adult_titles_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat catalog rows whose age label is not one of the child labels."""
     return filters.filter_adult(flat_catalog(spark, data_dir))
 
 
 def discounted_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat catalog rows whose discount is above zero."""
     return filters.filter_discounted(flat_catalog(spark, data_dir))
 
 
 def titles_with_genre_substring(spark: SparkSession, data_dir: str, text: str = "RPG") -> DataFrame:
+    """Flat catalog rows whose genre text contains 'RPG' (case-sensitive)."""
     return filters.filter_contains(flat_catalog(spark, data_dir), "genre", text)
 
 
 def genre_titles_on_platform(
     spark: SparkSession, data_dir: str, genre: str = "Strategy", platform: str = "mac"
 ) -> DataFrame:
+    """Raw records whose genre contains 'Strategy' and which run on Mac, as id and app id."""
     raw = filters.filter_genre_on_platform(read_catalog(spark, data_dir), genre, platform)
     return raw.select("id", F.col("data").getField("appid").alias("app_id"))
 
 
 def profile_catalog_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type and fill count of every leaf field of the raw catalog."""
     return profiling.profile_leaves(read_catalog(spark, data_dir))
 
 
 def review_share_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 best-rated titles by share of positive reviews, among titles with 500+ reviews."""
     return market.review_share_ranking(read_catalog(spark, data_dir), min_reviews=500, k=100)
 
 

@@ -16,6 +16,7 @@ CHILD_LABELS = "('0', '3', '5', '6', '7+', '8', '9', '10', '12', '13', '14')"
 
 
 def strip(x: str) -> str:
+    """Text without Unicode white space at either end."""
     return f"regexp_replace({x}, '^{WS}+|{WS}+$', '', 'g')"
 
 
@@ -30,6 +31,7 @@ def tokens(x: str) -> str:
 
 
 def release(x: str) -> str:
+    """A year/month/day release date naming a real day, else NULL."""
     return (
         f"CASE WHEN regexp_full_match({x}, '[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}}') "
         f"THEN try_strptime({x}, '%Y/%m/%d') END"
@@ -37,6 +39,7 @@ def release(x: str) -> str:
 
 
 def invoice_time(x: str) -> str:
+    """A month/day/year hour:minute invoice time naming a real moment, else NULL."""
     return (
         f"CASE WHEN regexp_full_match({x}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{1,2}}') "
         f"THEN try_strptime({x}, '%m/%d/%Y %H:%M') END"
@@ -44,10 +47,12 @@ def invoice_time(x: str) -> str:
 
 
 def num(x: str) -> str:
+    """Text read as a plain decimal number, else NULL."""
     return f"CASE WHEN regexp_full_match({x}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST({x} AS DOUBLE) END"
 
 
 def age(x: str) -> str:
+    """The number written by the leading digits of an age label, else NULL."""
     return f"CASE WHEN regexp_matches({x}, '^[0-9]') THEN TRY_CAST(regexp_extract({x}, '^[0-9]+') AS DOUBLE) END"
 
 

@@ -13,26 +13,32 @@ from shelfwise.sources.tables import read_catalog
 
 
 def count_named_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles whose genre text contains each of six named genres."""
     return genres.count_named_genres(read_catalog(spark, data_dir))
 
 
 def count_by_genre_substring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles per genre token, a title counting for every token its genre text contains."""
     return genres.count_by_genre(read_catalog(spark, data_dir), genres.SUBSTRING)
 
 
 def count_by_genre_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles per genre token, a title counting once for each of its own tokens."""
     return genres.count_by_genre(read_catalog(spark, data_dir), genres.EXACT)
 
 
 def genre_review_ratio_substring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre token (substring matching): review totals and their ratio."""
     return genres.genre_review_ratio(read_catalog(spark, data_dir), genres.SUBSTRING)
 
 
 def genre_review_ratio_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre token (exact matching): review totals and their ratio."""
     return genres.genre_review_ratio(read_catalog(spark, data_dir), genres.EXACT)
 
 
 def genre_platform_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre token (substring matching): titles on Windows, Linux and Mac."""
     return genres.genre_platform_counts(read_catalog(spark, data_dir), genres.SUBSTRING)
 
 
@@ -42,54 +48,67 @@ def genre_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def releases_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles per release year; unparsed dates form the NULL year."""
     return insights.releases_per_year(read_catalog(spark, data_dir))
 
 
 def releases_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Releases before, during and after 2020-2021, with releases per year."""
     return insights.releases_by_period(read_catalog(spark, data_dir), start=2020, end=2021)
 
 
 def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles per 500-unit price band, free titles apart, with each band's share."""
     return insights.price_histogram(read_catalog(spark, data_dir), width=500)
 
 
 def count_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles per single supported language."""
     return insights.count_by_language(read_catalog(spark, data_dir))
 
 
 def age_gate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles restricted to 16+ and 18+ by the leading number of their age label."""
     return insights.age_gate_counts(read_catalog(spark, data_dir))
 
 
 def publisher_favorite_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each publisher's most frequent genre token and its share of the publisher's titles."""
     return insights.publisher_favorite_genre(read_catalog(spark, data_dir), min_titles=1)
 
 
 def genre_revenue_proxy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre tokens ranked by price times review count, a stand-in for revenue."""
     return insights.genre_revenue_proxy(read_catalog(spark, data_dir))
 
 
 def genre_platform_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more or less often each genre token is on each platform than titles overall."""
     return insights.genre_platform_lift(read_catalog(spark, data_dir))
 
 
 def genre_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Releases per genre token and year."""
     return insights.genre_year_trend(read_catalog(spark, data_dir))
 
 
 def discount_share_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre token: titles, discounted titles and the discounted percentage."""
     return insights.discount_share_by_genre(read_catalog(spark, data_dir))
 
 
 def genre_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact minimum, median and maximum price per genre token."""
     return insights.genre_price_stats(read_catalog(spark, data_dir))
 
 
 def publisher_portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per publisher: titles, review totals, release span and genre breadth."""
     return insights.publisher_portfolio_summary(read_catalog(spark, data_dir))
 
 
 def publisher_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishers written several ways that differ only in case or edge white space."""
     return insights.publisher_name_variants(read_catalog(spark, data_dir))
 
 

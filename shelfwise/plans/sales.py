@@ -53,6 +53,7 @@ def clean_invoices(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataF
 
 
 def invoice_cleaning(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Profile, keep positive lines, parse dates, publish the cleaned lines and both profiles."""
     return clean_invoices(spark, read_invoices(spark, data_dir), out_dir or new_output_dir(spark, "invoice-cleaning"))
 
 
@@ -78,22 +79,27 @@ def invoice_line_dedup(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def genre_sales_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre token: units, net revenue, lines and titles sold."""
     return sales.genre_sales_revenue(read_invoices(spark, data_dir), read_catalog(spark, data_dir))
 
 
 def title_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 catalog titles with the highest net revenue, with units and distinct buyers."""
     return sales.title_sales_ranking(read_invoices(spark, data_dir), read_catalog(spark, data_dir), k=100)
 
 
 def monthly_genre_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net revenue and units per month and genre token."""
     return sales.monthly_genre_sales(read_invoices(spark, data_dir), read_catalog(spark, data_dir))
 
 
 def cancellation_rate_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalog title: units sold, units cancelled and the cancelled share."""
     return sales.cancellation_rate_by_title(read_invoices(spark, data_dir), read_catalog(spark, data_dir))
 
 
 def country_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country: invoices, buyers, lines and net revenue."""
     return sales.country_sales_summary(read_invoices(spark, data_dir))
 
 

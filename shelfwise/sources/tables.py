@@ -15,10 +15,12 @@ from shelfwise.storage import join
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """The Parquet path of a named table in a data folder."""
     return join(data_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> DataFrame:
+    """A named table of a data folder, with an optional declared schema."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

@@ -92,6 +92,7 @@ def read_feed_records(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_feed_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All feed rows quarantined so far by ``start_feed_ingest``."""
     return spark.read.parquet(join(out_dir, "quarantine")).select("feed_offset", "received_at", "payload")
 
 
@@ -126,6 +127,7 @@ def start_invoice_dedup(
 
 
 def read_dedup_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All distinct lines appended so far by ``start_invoice_dedup``."""
     return spark.read.schema(INVOICE_SCHEMA).parquet(join(out_dir, "lines"))
 
 
@@ -133,6 +135,7 @@ def read_dedup_lines(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def write_revenue_updates(updates_path: str):
+    """foreachBatch handler: the groups one micro-batch changed, in their own folder."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The folder name carries the batch id; readers see it as the ``batch`` column.
         batch.write.mode("overwrite").parquet(join(updates_path, f"batch={batch_id}"))
