@@ -331,8 +331,10 @@ def test_sales_model_learns_a_planted_signal(spark, small_dir):
 
 def test_popularity_model_ranks_every_feature(spark, small_dir):
     rows = analytics.popularity_factor_model(spark, small_dir).collect()
-    assert sorted(r.rank for r in rows) == list(range(1, len(rows) + 1))
-    assert {"log_price", "windows", "release_year"} <= {r.feature for r in rows}
+    for target in ("reviews", "players"):
+        mine = [r for r in rows if r.target == target]
+        assert sorted(r.rank for r in mine) == list(range(1, len(mine) + 1))
+        assert {"log_price", "windows", "release_year"} <= {r.feature for r in mine}
 
 
 def test_segments_cover_every_record(spark, small_dir):
@@ -426,7 +428,7 @@ def _planted_catalog(spark, small_dir):
 def test_popularity_model_finds_a_planted_factor(spark, small_dir):
     from shelfwise.operators import models
 
-    rows = models.popularity_factor_model(_planted_catalog(spark, small_dir)).collect()
+    rows = models.popularity_factor_model(_planted_catalog(spark, small_dir), targets=("reviews",)).collect()
     top = min(rows, key=lambda r: r.rank)
     assert rows[0].test_r2 > 0.5
     assert top.feature in {"genre=Indie", "log_price", "mac", "linux"}
