@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,15 +73,29 @@ def misra_gries_counters(epsilon: float) -> int:
 
 
 def _summaries(column: str, k: int):
-    """Per partition: at most k Misra-Gries counters, plus one row holding the row count."""
+    """Per partition: at most k Misra-Gries counters, plus one row holding the row count.
+
+    The returned function refers to nothing but pandas, so it is shipped to
+    the Python workers whole and runs even where this package is not installed.
+    """
 
     def summarize(batches):
-        counts: pd.Series | None = None
+        import pandas as pd
+
+        def prune(counts):
+            # Misra-Gries reduction: keep at most k counters, lowering all by the (k+1)-th largest.
+            if len(counts) <= k:
+                return counts
+            cut = counts.nlargest(k + 1).iloc[-1]
+            kept = counts - cut
+            return kept[kept > 0]
+
+        counts = None
         rows = 0
         for batch in batches:
             rows += len(batch)
             vc = batch[column].value_counts(dropna=False)
-            counts = _prune(vc if counts is None else counts.add(vc, fill_value=0), k)
+            counts = prune(vc if counts is None else counts.add(vc, fill_value=0))
         items = counts if counts is not None else pd.Series(dtype="int64")
         yield pd.DataFrame(
             {
@@ -96,15 +109,6 @@ def _summaries(column: str, k: int):
     return summarize
 
 
-def _prune(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction: keep at most k counters, lowering all by the (k+1)-th largest."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
 def heavy_hitters(
     df: DataFrame, column: str, min_share: float = 0.01, epsilon: float = 0.001
 ) -> DataFrame:
