@@ -98,15 +98,15 @@ def tag_invoices(lines: DataFrame, raw: DataFrame) -> DataFrame:
 
     Whether a stock code is in the catalog is decided once per distinct stock
     code (a join of two de-duplicated key sets). Lines then join that small
-    verdict table; adaptive execution splits the partition of a hot stock
+    known-codes table; adaptive execution splits the partition of a hot stock
     code if one holds a large share of the lines.
     """
     codes = lines.select("StockCode").distinct()
     ids = raw.select(F.col("id").alias("StockCode")).where(F.col("StockCode").isNotNull()).distinct()
-    verdict = codes.join(ids.withColumn("known", F.lit(True)), "StockCode", "left").select(
+    known_codes = codes.join(ids.withColumn("known", F.lit(True)), "StockCode", "left").select(
         "StockCode", F.coalesce(F.col("known"), F.lit(False)).alias("known")
     )
-    joined = lines.join(verdict, "StockCode", "left")
+    joined = lines.join(known_codes, "StockCode", "left")
     qty, price = F.col("Quantity"), F.col("UnitPrice")
     rules = [
         ("quantity_not_positive", qty.isNull() | (qty <= 0)),
