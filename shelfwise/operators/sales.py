@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.dates import parse_invoice_time
+from shelfwise.functions.dates import parse_invoice_time, parse_release_date
+from shelfwise.functions.tokens import strip_space
 from shelfwise.operators.genres import title_tokens
 
 
@@ -36,6 +37,11 @@ def _sales_measures() -> list[Column]:
     ]
 
 
+def _per_title(lines: DataFrame) -> DataFrame:
+    """Counted lines aggregated per stock code (as ``id``): units, revenue and lines."""
+    return counted_lines(lines).groupBy("StockCode").agg(*_sales_measures()).withColumnRenamed("StockCode", "id")
+
+
 def catalog_ids(raw: DataFrame) -> DataFrame:
     """Distinct non-NULL catalog ids."""
     return raw.select("id").where(F.col("id").isNotNull()).distinct()
@@ -43,10 +49,7 @@ def catalog_ids(raw: DataFrame) -> DataFrame:
 
 def genre_sales_revenue(lines: DataFrame, raw: DataFrame) -> DataFrame:
     """Per genre token: units, net revenue, counted lines and distinct titles sold."""
-    per_title = (
-        counted_lines(lines).groupBy("StockCode").agg(*_sales_measures()).withColumnRenamed("StockCode", "id")
-    )
-    joined = per_title.join(title_tokens(raw), "id")
+    joined = _per_title(lines).join(title_tokens(raw), "id")
     return joined.groupBy("genre").agg(
         F.sum("units").cast("bigint").alias("units"),
         F.sum("revenue").cast("double").alias("revenue"),
@@ -116,3 +119,54 @@ def country_sales_summary(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("lines"),
         F.sum(F.col("Quantity") * F.col("UnitPrice")).cast("double").alias("revenue"),
     )
+
+
+def publisher_sales_ranking(lines: DataFrame, raw: DataFrame, k: int = 100) -> DataFrame:
+    """The k publishers with the highest net revenue, with titles sold, units and lines.
+
+    A title belongs to every distinct named publisher among its catalog rows
+    (like genre tokens), so its sales count fully for each of them.
+    """
+    publisher = F.col("data").getField("publisher")
+    title_publishers = (
+        raw.select("id", publisher.alias("publisher"))
+        .where(F.col("publisher").isNotNull() & (strip_space(F.col("publisher")) != ""))
+        .distinct()
+    )
+    per_publisher = _per_title(lines).join(title_publishers, "id").groupBy("publisher").agg(
+        F.count(F.lit(1)).cast("bigint").alias("titles"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.sum("revenue").cast("double").alias("revenue"),
+        F.sum("lines").cast("bigint").alias("lines"),
+    )
+    order = [F.col("revenue").desc_nulls_last(), F.col("publisher").asc()]
+    top = per_publisher.orderBy(*order).limit(k)
+    # At most k rows reach the numbering window.
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        "publisher",
+        "titles",
+        "units",
+        "revenue",
+        "lines",
+    )
+
+
+def sales_by_release_year(lines: DataFrame, raw: DataFrame) -> DataFrame:
+    """Net revenue, units and titles sold per release year of the title.
+
+    A title counts for each distinct release year among its catalog rows;
+    titles whose date does not parse form the NULL year.
+    """
+    year = F.year(parse_release_date(F.col("data").getField("release_date"))).cast("int")
+    title_years = raw.select("id", year.alias("release_year")).distinct()
+    return (
+        _per_title(lines)
+        .join(title_years, "id")
+        .groupBy("release_year")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("titles"),
+            F.sum("units").cast("bigint").alias("units"),
+            F.sum("revenue").cast("double").alias("revenue"),
+        )
+    )

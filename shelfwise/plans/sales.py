@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import parse_invoice_time
 from shelfwise.operators import filters, profiling, quality, sales
-from shelfwise.plans.duckdb_sql import invoice_time, strip, tokens
+from shelfwise.plans.duckdb_sql import invoice_time, release, strip, tokens
 from shelfwise.schema import INVOICE_COLUMNS
 from shelfwise.sources.tables import read_catalog, read_invoices
 from shelfwise.storage import join, new_output_dir
@@ -103,6 +103,16 @@ def country_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.country_sales_summary(read_invoices(spark, data_dir))
 
 
+def publisher_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 publishers with the highest net revenue, with titles sold, units and lines."""
+    return sales.publisher_sales_ranking(read_invoices(spark, data_dir), read_catalog(spark, data_dir), k=100)
+
+
+def sales_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net revenue, units and titles sold per release year of the title."""
+    return sales.sales_by_release_year(read_invoices(spark, data_dir), read_catalog(spark, data_dir))
+
+
 # Reference SQL (DuckDB, over views named after the tables).
 
 _LINES = "InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country"
@@ -174,6 +184,27 @@ SELECT Country, count(DISTINCT InvoiceNo) AS invoices, count(DISTINCT CustomerID
        count(*) AS lines, sum(Quantity * UnitPrice) AS revenue
 FROM invoice_lines GROUP BY Country"""
 
+_PER_TITLE = """
+per_title AS (SELECT StockCode AS id, sum(Quantity) AS units, sum(Quantity * UnitPrice) AS revenue, count(*) AS lines
+              FROM invoice_lines WHERE Quantity IS NOT NULL AND UnitPrice IS NOT NULL GROUP BY StockCode)"""
+
+PUBLISHER_SALES_RANKING_SQL = f"""
+WITH {_PER_TITLE},
+     tp AS (SELECT DISTINCT id, data.publisher AS publisher FROM game_catalog
+            WHERE data.publisher IS NOT NULL AND {strip('data.publisher')} <> ''),
+     per AS (SELECT publisher, count(*) AS titles, CAST(sum(units) AS BIGINT) AS units, sum(revenue) AS revenue,
+                    CAST(sum(lines) AS BIGINT) AS lines
+             FROM per_title JOIN tp USING (id) GROUP BY publisher)
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC NULLS LAST, publisher) AS INTEGER) AS rank,
+       publisher, titles, units, revenue, lines
+FROM per ORDER BY rank LIMIT 100"""
+
+SALES_BY_RELEASE_YEAR_SQL = f"""
+WITH {_PER_TITLE},
+     ty AS (SELECT DISTINCT id, CAST(year({release('data.release_date')}) AS INTEGER) AS release_year FROM game_catalog)
+SELECT release_year, count(*) AS titles, CAST(sum(units) AS BIGINT) AS units, sum(revenue) AS revenue
+FROM per_title JOIN ty USING (id) GROUP BY release_year"""
+
 
 def _describe_sql() -> str:
     numeric = {"Quantity", "UnitPrice", "CustomerID"}

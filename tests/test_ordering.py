@@ -17,6 +17,7 @@ ORDERED = [
     (catalog.top_titles_by_positive, catalog.TOP_TITLES_BY_POSITIVE_SQL),
     (catalog.review_share_ranking, catalog.REVIEW_SHARE_RANKING_SQL),
     (sales.title_sales_ranking, sales.TITLE_SALES_RANKING_SQL),
+    (sales.publisher_sales_ranking, sales.PUBLISHER_SALES_RANKING_SQL),
 ]
 
 
