@@ -43,3 +43,17 @@ def test_validation_publishes_quarantine_and_clean(spark, small_dir, tmp_out):
     assert clean.where("copies > 1").count() == 0
     assert quarantined.selectExpr("sum(copies)").first()[0] + clean.count() == read_catalog(spark, small_dir).count()
     assert failures.count() > 0
+
+
+def test_command_line_runs_a_job(spark, small_dir, tmp_out):
+    from shelfwise.__main__ import main
+
+    target = os.path.join(tmp_out, "report")
+    assert main(["genres.genre_report", small_dir, target]) == 0
+    assert spark.read.parquet(target).count() == catalog_genre_report_rows(spark, small_dir)
+
+
+def catalog_genre_report_rows(spark, small_dir) -> int:
+    from shelfwise.plans import genres
+
+    return genres.genre_report(spark, small_dir).count()
