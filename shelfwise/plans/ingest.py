@@ -56,23 +56,45 @@ def scan_feed_with_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_feed(read_feed(spark, data_dir))
 
 
-def merge_feed(spark: SparkSession, table_path: str, records: DataFrame) -> DataFrame:
+ID_BUCKETS = 64
+
+
+def id_bucket(buckets: int = ID_BUCKETS):
+    """Hash bucket of a title id; the merged catalog table is partitioned by it."""
+    return F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
+
+
+def merge_feed(spark: SparkSession, table_path: str, records: DataFrame, buckets: int = ID_BUCKETS) -> DataFrame:
     """Merge parsed feed records into the flat catalog table at ``table_path``, in place.
 
     Each id keeps its most recently fetched version (see
-    ``history.latest_versions``). The merged result is checkpointed to the
-    shared folder before the table is overwritten, so the overwrite never
-    reads the files it replaces. Merging the same records again changes
-    nothing.
+    ``history.latest_versions``). The table is partitioned by a hash bucket of
+    the id. A merge reads only the buckets its feed records touch and
+    rewrites only those, through dynamic partition overwrite. A table
+    without buckets (a plain flat catalog) is rewritten once into that
+    layout. The merged rows are checkpointed to the shared folder before
+    anything is overwritten, so the write never reads the files it replaces.
+    Merging the same records again changes nothing.
     """
     ensure_checkpoint_dir(spark)
+    feed = history.feed_versions(records).withColumn("bucket", id_bucket(buckets))
     current = spark.read.parquet(table_path)
-    if "fetched_at" in current.columns:
-        base = current.select(*history.VERSION_COLUMNS)
+    if "bucket" in current.columns:
+        # At most ``buckets`` values: the partitions this merge touches.
+        touched = [r.bucket for r in feed.select("bucket").distinct().collect()]
+        base = current.where(F.col("bucket").isin(touched)).select(*history.VERSION_COLUMNS)
+        mode = "dynamic"
     else:
         base = history.base_versions(current)
-    merged = history.latest_versions(base.unionByName(history.feed_versions(records))).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(table_path)
+        mode = "static"
+    merged = history.latest_versions(base.unionByName(feed.drop("bucket")))
+    merged = merged.withColumn("bucket", id_bucket(buckets)).checkpoint(eager=True)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", mode)
+        .partitionBy("bucket")
+        .parquet(table_path)
+    )
     return spark.read.parquet(table_path)
 
 

@@ -444,3 +444,24 @@ def test_segments_separate_planted_niches(spark, small_dir):
     indie_rows = raw.where(F.coalesce(F.col("data.genre").contains("Indie"), F.lit(False))).count()
     assert sorted(r.titles for r in segments) == sorted([indie_rows, raw.count() - indie_rows])
     assert sorted(round(r.mac_share, 6) for r in segments) == [0.0, 1.0]
+
+
+def test_feed_merged_in_two_parts_equals_one_merge(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from shelfwise.operators import nested
+    from shelfwise.plans.ingest import merge_feed
+    from shelfwise.schema import FLAT_COLUMNS
+    from shelfwise.sources.tables import read_catalog
+
+    records = feed_records(read_feed(spark, small_dir))
+    half = records.agg(F.percentile_approx("feed_offset", 0.5)).first()[0]
+    results = []
+    for name, batches in (("once", [records]), ("twice", [records.where(F.col("feed_offset") <= half),
+                                                          records.where(F.col("feed_offset") > half)])):
+        table = str(tmp_path / name)
+        nested.flatten_catalog(read_catalog(spark, small_dir)).write.parquet(table)
+        for batch in batches:
+            merged = merge_feed(spark, table, batch)
+        results.append(sorted(map(tuple, merged.select(*FLAT_COLUMNS, "fetched_at").collect()), key=repr))
+    assert results[0] == results[1]
