@@ -7,20 +7,20 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions._util import as_col
 
-# Release dates: 4-digit year, then month and day of one or two digits, '/' between.
-RELEASE_DATE_SHAPE = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$"
+# Release dates: 4-digit year from 0001, then month and day of one or two digits, '/' between.
+RELEASE_DATE_SHAPE = r"^(?!0000/)[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$"
 
-# Invoice times: month/day/year hour:minute, no leading zeros required, 24-hour clock.
-INVOICE_TIME_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}$"
+# Invoice times: month/day/year hour:minute, no leading zeros required, 24-hour clock, year from 0001.
+INVOICE_TIME_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000 )[0-9]{4} [0-9]{1,2}:[0-9]{1,2}$"
 
 
 def parse_release_date(column) -> Column:
     """Midnight (session time zone) of a ``year/month/day`` release date, else NULL.
 
-    The shape check rejects partial dates, other formats, two-digit years and
-    surrounding spaces; ``try_to_date`` then rejects days that do not exist
-    (``2021/2/29``). Going through a date keeps the result at midnight whatever
-    the session time zone.
+    The shape check rejects partial dates, other formats, two-digit years,
+    the year 0000 and surrounding spaces; ``try_to_date`` then rejects days
+    that do not exist (``2021/2/29``). Going through a date keeps the result
+    at midnight whatever the session time zone.
     """
     text = as_col(column)
     parsed = F.try_to_date(text, "y/M/d")

@@ -33,7 +33,7 @@ def tokens(x: str) -> str:
 def release(x: str) -> str:
     """A year/month/day release date naming a real day, else NULL."""
     return (
-        f"CASE WHEN regexp_full_match({x}, '[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}}') "
+        f"CASE WHEN regexp_full_match({x}, '[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}}') AND NOT starts_with({x}, '0000/') "
         f"THEN try_strptime({x}, '%Y/%m/%d') END"
     )
 
@@ -42,7 +42,7 @@ def invoice_time(x: str) -> str:
     """A month/day/year hour:minute invoice time naming a real moment, else NULL."""
     return (
         f"CASE WHEN regexp_full_match({x}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{1,2}}') "
-        f"THEN try_strptime({x}, '%m/%d/%Y %H:%M') END"
+        f"AND NOT contains({x}, '/0000 ') THEN try_strptime({x}, '%m/%d/%Y %H:%M') END"
     )
 
 
