@@ -18,6 +18,7 @@ from shelfwise.functions.numbers import DECIMAL_SHAPE, decimal_text
 from shelfwise.functions.tokens import exact_tokens, strip_space
 from shelfwise.operators.genres import EXACT, token_rollup
 from shelfwise.operators.sequences import running_total
+from shelfwise.storage import ensure_checkpoint_dir
 
 
 def _data() -> Column:
@@ -97,16 +98,23 @@ def _named_publisher(raw: DataFrame) -> tuple[DataFrame, Column]:
 def publisher_favorite_genre(raw: DataFrame, min_titles: int = 1) -> DataFrame:
     """Each publisher's most frequent genre token and its share of the publisher's rows.
 
-    Ties go to the first token by name. Counting goes through
-    (publisher, genre text) partial aggregates, so a publisher holding a large
-    share of the catalog never gathers its rows in one task. The window then
-    ranks at most one row per token of each publisher.
+    Ties go to the first token by name. Rows are counted once per distinct
+    (publisher, genre text), with map-side combining. That small aggregate
+    is checkpointed, and both the publisher totals and the per-token counts
+    come from it, so the catalog is read once and a publisher holding a
+    large share of the catalog never gathers its rows in one task. The
+    window then ranks at most one row per token of each publisher.
     """
     named, publisher = _named_publisher(raw)
-    totals = named.groupBy(publisher.alias("publisher")).agg(F.count(F.lit(1)).alias("rows"))
-    totals = totals.where(F.col("rows") >= min_titles)
+    ensure_checkpoint_dir(raw.sparkSession)
+    pairs = (
+        named.groupBy(publisher.alias("publisher"), _field("genre").alias("g"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .checkpoint(eager=True)
+    )
+    totals = pairs.groupBy("publisher").agg(F.sum("rows").alias("rows")).where(F.col("rows") >= min_titles)
     per_token = token_rollup(
-        named, _field("genre"), {"n": F.count(F.lit(1))}, EXACT, keys={"publisher": publisher}
+        pairs, F.col("g"), {"n": F.sum("rows")}, EXACT, keys={"publisher": F.col("publisher")}
     )
     best = Window.partitionBy("publisher").orderBy(F.col("n").desc(), F.col("genre").asc())
     top = per_token.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") == 1)
@@ -150,19 +158,25 @@ def _flag(name: str) -> Column:
 def genre_platform_lift(raw: DataFrame) -> DataFrame:
     """Per token and platform: token rows on it, their share, and lift over all titles.
 
-    lift = (token share on the platform) / (share of all rows on it). The
-    base shares are a three-row table joined on the platform name.
+    lift = (token share on the platform) / (share of all rows on it). Rows
+    are first counted per distinct genre text (NULL included) and
+    checkpointed. The per-token counts and the three base shares both come
+    from that aggregate, so the catalog is read once. The base shares are a
+    three-row table joined on the platform name.
     """
+    ensure_checkpoint_dir(raw.sparkSession)
+    by_text = (
+        raw.groupBy(_field("genre").alias("g"))
+        .agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(_flag(p)).alias(p) for p in PLATFORMS])
+        .checkpoint(eager=True)
+    )
     per_token = token_rollup(
-        raw,
-        _field("genre"),
-        {"rows": F.count(F.lit(1)), **{p: F.count_if(_flag(p)) for p in PLATFORMS}},
-        EXACT,
+        by_text, F.col("g"), {"rows": F.sum("rows"), **{p: F.sum(p) for p in PLATFORMS}}, EXACT
     )
     long = per_token.unpivot(["genre", "rows"], list(PLATFORMS), "platform", "n")
-    base = raw.agg(
-        F.count(F.lit(1)).alias("all_rows"), *[F.count_if(_flag(p)).alias(p) for p in PLATFORMS]
-    ).unpivot(["all_rows"], list(PLATFORMS), "platform", "on_platform")
+    base = by_text.agg(F.sum("rows").alias("all_rows"), *[F.sum(p).alias(p) for p in PLATFORMS]).unpivot(
+        ["all_rows"], list(PLATFORMS), "platform", "on_platform"
+    )
     base = base.select("platform", (F.col("on_platform") / F.col("all_rows")).alias("base_share"))
     share = F.col("n") / F.col("rows")
     return long.join(F.broadcast(base), "platform").select(
