@@ -302,24 +302,31 @@ def platform_share_by_release_year(raw: DataFrame) -> DataFrame:
 def genre_language_coverage(raw: DataFrame, top_languages: int = 10) -> DataFrame:
     """Per genre token and each of the most listed languages: titles supporting it and their share.
 
-    Rows are first counted per (genre text, language text), so the token-by-
-    language expansion runs once per distinct pair of lists, not per title.
-    The top languages are a k-row table (ties by name), joined by equality.
+    Rows are first counted per (genre text, language text) over the whole
+    catalog and checkpointed. The token-by-language expansion then runs once
+    per distinct pair of lists, not per title, and the catalog is read once.
+    The top languages (rows listing them, ties by name) are a k-row table
+    joined by equality.
     """
-    genre, languages = _field("genre"), _field("languages")
-    pairs = raw.where(genre.isNotNull()).groupBy(genre.alias("g"), languages.alias("l")).agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-    per_genre = pairs.select(F.explode(exact_tokens("g")).alias("genre"), "rows").groupBy("genre").agg(
-        F.sum("rows").alias("genre_titles")
+    ensure_checkpoint_dir(raw.sparkSession)
+    pairs = (
+        raw.groupBy(_field("genre").alias("g"), _field("languages").alias("l"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .checkpoint(eager=True)
     )
     top = (
-        count_by_language(raw)
+        pairs.select(F.explode(exact_tokens("l")).alias("language"), "rows")
+        .groupBy("language")
+        .agg(F.sum("rows").alias("n"))
         .orderBy(F.col("n").desc(), F.col("language").asc())
         .limit(top_languages)
         .select("language")
     )
-    per_pair = pairs.select(F.explode(exact_tokens("g")).alias("genre"), "l", "rows").select(
+    genred = pairs.where(F.col("g").isNotNull())
+    per_genre = genred.select(F.explode(exact_tokens("g")).alias("genre"), "rows").groupBy("genre").agg(
+        F.sum("rows").alias("genre_titles")
+    )
+    per_pair = genred.select(F.explode(exact_tokens("g")).alias("genre"), "l", "rows").select(
         "genre", F.explode(exact_tokens("l")).alias("language"), "rows"
     )
     counted = per_pair.join(F.broadcast(top), "language").groupBy("genre", "language").agg(F.sum("rows").alias("n"))
