@@ -98,12 +98,21 @@ def merge_feed(spark: SparkSession, table_path: str, records: DataFrame, buckets
     return spark.read.parquet(table_path)
 
 
+def create_version_table(raw: DataFrame, table_path: str, buckets: int = ID_BUCKETS) -> None:
+    """Write the flat catalog as a version table: exact repeats collapsed, partitioned by id bucket.
+
+    Feed merges into such a table rewrite only the buckets they touch.
+    """
+    versions = history.base_versions(nested.flatten_catalog(raw)).withColumn("bucket", id_bucket(buckets))
+    versions.write.partitionBy("bucket").parquet(table_path)
+
+
 def catalog_feed_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest the catalog, then merge the parsed feed into the flat table in place."""
     out_dir = out_dir or new_output_dir(spark, "catalog-upsert")
     table = join(out_dir, "flat")
     if not path_exists(spark, table):
-        nested.flatten_catalog(read_catalog(spark, data_dir)).write.parquet(table)
+        create_version_table(read_catalog(spark, data_dir), table)
     merged = merge_feed(spark, table, feed_records(read_feed(spark, data_dir)))
     return merged.select(*FLAT_COLUMNS, "fetched_at")
 
