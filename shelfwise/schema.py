@@ -41,12 +41,24 @@ CATALOG_SCHEMA = T.StructType(
     [T.StructField("id", T.StringType()), T.StructField("data", RECORD_TYPE)]
 )
 
+# Text fields of a record. In feed payloads they are declared as VARIANT so
+# the parser can tell a JSON string or number (kept as text) from any other
+# JSON type (read as NULL); numeric fields keep their declared types.
+TEXT_FIELDS = ["discount", "genre", "languages", "name", "price", "publisher", "release_date", "required_age", "type"]
+
+FEED_RECORD_TYPE = T.StructType(
+    [
+        T.StructField(f.name, T.VariantType() if f.name in TEXT_FIELDS else f.dataType)
+        for f in RECORD_TYPE.fields
+    ]
+)
+
 # One feed payload: a catalog record plus the time the scraper fetched it.
 FEED_PAYLOAD_SCHEMA = T.StructType(
     [
-        T.StructField("id", T.StringType()),
-        T.StructField("fetched_at", T.StringType()),
-        T.StructField("data", RECORD_TYPE),
+        T.StructField("id", T.VariantType()),
+        T.StructField("fetched_at", T.VariantType()),
+        T.StructField("data", FEED_RECORD_TYPE),
     ]
 )
 

@@ -2,9 +2,10 @@
 
 ``from_json`` with a declared schema parses every payload in the JVM without an
 inference pass. It keeps partial results: a field of the wrong JSON type (a
-review count sent as a string) becomes NULL on its own, and a number sent for a
-text field (a price of 999) is kept as its text. The same expressions work on a
-batch DataFrame and on a stream.
+review count sent as a string) becomes NULL on its own. Text fields are
+declared as VARIANT, so a JSON string is kept, a number sent for a text field
+(a price of 999) is taken as its text, and an object, array or boolean gives
+NULL. The same expressions work on a batch DataFrame and on a stream.
 """
 
 from __future__ import annotations
@@ -13,13 +14,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import parse_release_date
-from shelfwise.schema import FEED_PAYLOAD_SCHEMA, FLAT_FIELDS
+from shelfwise.schema import FEED_PAYLOAD_SCHEMA, FLAT_FIELDS, TEXT_FIELDS
+
+# JSON value types that a text field accepts (numbers are taken as their text).
+_TEXT_TYPES = ("STRING", "BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
 def _payload(column: str = "payload") -> Column:
     return F.from_json(F.col(column), FEED_PAYLOAD_SCHEMA)
 
 
+def json_text(value: Column) -> Column:
+    """A VARIANT field as text: strings as they are, numbers as their text, other types NULL."""
+    kind = F.schema_of_variant(value)
+    accepted = kind.isin(*_TEXT_TYPES) | kind.startswith("DECIMAL")
+    return F.when(accepted, F.try_variant_get(value, "$", "string"))
+
+
+def _field(data: Column, name: str) -> Column:
+    value = data.getField(name)
+    return json_text(value) if name in TEXT_FIELDS else value
+
+
 def is_json_object(column: str = "payload") -> Column:
     """True when the text is one well-formed JSON object (not an array, scalar or fragment)."""
     return F.coalesce(F.json_object_keys(F.col(column)).isNotNull(), F.lit(False))
@@ -36,12 +52,12 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     return feed.select(
         "feed_offset",
         parsed.alias("parsed"),
-        rec.getField("id").alias("id"),
-        rec.getField("fetched_at").alias("fetched_at_text"),
-        rec.getField("data").getField("appid").alias("app_id"),
-        rec.getField("data").getField("publisher").alias("publisher"),
-        rec.getField("data").getField("price").alias("price"),
-        rec.getField("data").getField("positive").alias("positive"),
+        json_text(rec.getField("id")).alias("id"),
+        json_text(rec.getField("fetched_at")).alias("fetched_at_text"),
+        _field(rec.getField("data"), "appid").alias("app_id"),
+        _field(rec.getField("data"), "publisher").alias("publisher"),
+        _field(rec.getField("data"), "price").alias("price"),
+        _field(rec.getField("data"), "positive").alias("positive"),
     )
 
 
@@ -56,16 +72,16 @@ def feed_records(feed: DataFrame) -> DataFrame:
     """
     rec = F.when(is_json_object(), _payload())
     data = rec.getField("data")
-    rec_id = rec.getField("id")
+    rec_id = json_text(rec.getField("id"))
     ok = F.coalesce(rec_id.isNotNull() & (rec_id != "") & data.isNotNull(), F.lit(False))
-    fields = [data.getField(src).alias(name) for name, src in FLAT_FIELDS]
+    fields = [_field(data, src).alias(name) for name, src in FLAT_FIELDS]
     return feed.select(
         "feed_offset",
         "received_at",
         "payload",
         ok.alias("ok"),
         rec_id.alias("id"),
-        F.try_to_timestamp(rec.getField("fetched_at")).alias("fetched_at"),
+        F.try_to_timestamp(json_text(rec.getField("fetched_at"))).alias("fetched_at"),
         *fields,
-        parse_release_date(data.getField("release_date")).alias("release_date"),
+        parse_release_date(_field(data, "release_date")).alias("release_date"),
     )

@@ -57,3 +57,34 @@ def catalog_genre_report_rows(spark, small_dir) -> int:
     from shelfwise.plans import genres
 
     return genres.genre_report(spark, small_dir).count()
+
+
+def test_feed_fields_of_the_wrong_json_type(spark):
+    from shelfwise.schema import FEED_SCHEMA
+    from shelfwise.sources.feed import feed_records, parse_feed
+
+    # Made-up feed payloads: numbers, objects, arrays and booleans sent for text
+    # fields, text sent for counts, truncated JSON, a bare null and a missing id.
+    payloads = [
+        '{"id": "1", "fetched_at": "2023-01-02T03:04:05+01:00", "data": {"name": {"a": 1}, "price": 999,'
+        ' "genre": true, "publisher": ["x"], "discount": 9.5, "positive": "12", "negative": 3, "appid": 1}}',
+        '{"id": 2, "data": {"name": "B", "price": "9.99", "positive": 7, "appid": "x"}}',
+        '{"id": "3", "data": nul',
+        "null",
+        '{"data": {"name": "no id"}}',
+        '{"id": "", "data": {}}',
+        '{"id": "7", "data": null, "developer": "x"}',
+    ]
+    feed = spark.createDataFrame(
+        [(i, None, p) for i, p in enumerate(payloads)], FEED_SCHEMA
+    )
+    parsed = {r.feed_offset: r for r in parse_feed(feed).collect()}
+    assert [parsed[i].parsed for i in range(7)] == [True, True, False, False, True, True, True]
+    first = parsed[0]
+    assert (first.id, first.price, first.positive, first.publisher, first.app_id) == ("1", "999", None, None, 1)
+    assert (parsed[1].id, parsed[1].price, parsed[1].positive, parsed[1].app_id) == ("2", "9.99", 7, None)
+    records = {r.feed_offset: r for r in feed_records(feed).collect()}
+    assert [i for i in range(7) if records[i].ok] == [0, 1]
+    rec = records[0]
+    assert (rec.name, rec.genre, rec.discount, rec.negative) == (None, None, "9.5", 3)
+    assert rec.fetched_at.isoformat() in ("2023-01-02T02:04:05",)
