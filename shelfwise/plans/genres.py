@@ -231,7 +231,8 @@ WITH t AS (SELECT unnest({tokens('data.genre')}) AS genre,
 SELECT genre, 'windows' AS platform, w AS n, CAST(w AS DOUBLE) / rows AS share,
        (CAST(w AS DOUBLE) / rows) / nullif((SELECT windows FROM base), 0) AS lift FROM per
 UNION ALL
-SELECT genre, 'mac', m, CAST(m AS DOUBLE) / rows, (CAST(m AS DOUBLE) / rows) / nullif((SELECT mac FROM base), 0) FROM per
+SELECT genre, 'mac', m, CAST(m AS DOUBLE) / rows,
+       (CAST(m AS DOUBLE) / rows) / nullif((SELECT mac FROM base), 0) FROM per
 UNION ALL
 SELECT genre, 'linux', l, CAST(l AS DOUBLE) / rows,
        (CAST(l AS DOUBLE) / rows) / nullif((SELECT linux FROM base), 0) FROM per"""

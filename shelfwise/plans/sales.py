@@ -209,7 +209,7 @@ FROM per_title JOIN ty USING (id) GROUP BY release_year"""
 def _describe_sql() -> str:
     numeric = {"Quantity", "UnitPrice", "CustomerID"}
     parts = []
-    for col in ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"]:
+    for col in INVOICE_COLUMNS:
         mean = f"avg({col})" if col in numeric else "CAST(NULL AS DOUBLE)"
         sd = f"stddev_samp({col})" if col in numeric else "CAST(NULL AS DOUBLE)"
         parts.append(

@@ -349,8 +349,13 @@ def test_frequent_sets_match_brute_force(spark, small_dir, min_support):
     from shelfwise.sources.tables import read_catalog
     from itertools import combinations
 
-    got = {tuple(r.tokens): r.n for r in baskets.genre_frequent_sets(read_catalog(spark, small_dir), min_support).collect()}
-    _, rows = duck_rows(small_dir, f"SELECT {__import__('shelfwise.plans.duckdb_sql', fromlist=['tokens']).tokens('data.genre')} FROM game_catalog WHERE data.genre IS NOT NULL")
+    from shelfwise.plans.duckdb_sql import tokens
+
+    sets = baskets.genre_frequent_sets(read_catalog(spark, small_dir), min_support).collect()
+    got = {tuple(r.tokens): r.n for r in sets}
+    _, rows = duck_rows(
+        small_dir, f"SELECT {tokens('data.genre')} FROM game_catalog WHERE data.genre IS NOT NULL"
+    )
     baskets_ = [set(r[0]) for r in rows if r[0]]
     total = len(baskets_)
     counts: dict[tuple, int] = {}

@@ -14,7 +14,8 @@ from tests.compare import assert_same
 
 
 def test_inferred_json_schema_matches_declared_leaves(spark, small_dir, tmp_out):
-    got = {r.path: r.data_type for r in catalog.scan_catalog_json_inferred(spark, small_dir, os.path.join(tmp_out, "json")).collect()}
+    listed = catalog.scan_catalog_json_inferred(spark, small_dir, os.path.join(tmp_out, "json")).collect()
+    got = {r.path: r.data_type for r in listed}
     declared = dict(leaf_types(spark.createDataFrame([], CATALOG_SCHEMA)))
     assert got == declared and len(got) == 18
 
