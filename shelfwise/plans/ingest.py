@@ -90,7 +90,8 @@ def merge_feed(spark: SparkSession, table_path: str, records: DataFrame, buckets
     merged = history.latest_versions(base.unionByName(feed.drop("bucket")))
     merged = merged.withColumn("bucket", id_bucket(buckets)).checkpoint(eager=True)
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", "bucket")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
         .partitionBy("bucket")
         .parquet(table_path)
@@ -104,7 +105,8 @@ def create_version_table(raw: DataFrame, table_path: str, buckets: int = ID_BUCK
     Feed merges into such a table rewrite only the buckets they touch.
     """
     versions = history.base_versions(nested.flatten_catalog(raw)).withColumn("bucket", id_bucket(buckets))
-    versions.write.partitionBy("bucket").parquet(table_path)
+    # Rebalancing by bucket writes few files per bucket; adaptive execution splits a large bucket.
+    versions.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(table_path)
 
 
 def catalog_feed_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
