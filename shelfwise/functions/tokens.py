@@ -11,14 +11,25 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions._util import as_col
 
-# Unicode white space at either end of a piece ((?U) makes \s Unicode-aware, so
-# tabs and no-break spaces are stripped as well as plain spaces).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The characters with the Unicode White_Space property: tab, line feed, vertical
+# tab, form feed, carriage return, space, next line, no-break space, ogham
+# space mark, the spaces from en quad to hair space, line separator,
+# paragraph separator, narrow no-break space, medium mathematical space and
+# ideographic space.
+UNICODE_WHITE_SPACE = (
+    "\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_space(column) -> Column:
-    """Text with Unicode white space removed from both ends."""
-    return F.regexp_replace(as_col(column), _EDGE_SPACE, "")
+    """Text with Unicode white space removed from both ends.
+
+    ``btrim`` with the White_Space characters runs in generated code, several
+    times faster than a Unicode-aware regular expression.
+    """
+    return F.btrim(as_col(column), F.lit(UNICODE_WHITE_SPACE))
 
 
 def raw_pieces(column, sep: str = ",") -> Column:
