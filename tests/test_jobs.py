@@ -470,3 +470,32 @@ def test_feed_merged_in_two_parts_equals_one_merge(spark, small_dir, tmp_path):
             merged = merge_feed(spark, table, batch)
         results.append(sorted(map(tuple, merged.select(*FLAT_COLUMNS, "fetched_at").collect()), key=repr))
     assert results[0] == results[1]
+
+
+def test_merge_rewrites_only_touched_buckets(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from shelfwise.plans.ingest import create_version_table, id_bucket, merge_feed
+    from shelfwise.sources.tables import read_catalog
+
+    table = str(tmp_path / "versions")
+    create_version_table(read_catalog(spark, small_dir), table)
+
+    def files():
+        out = {}
+        for root, _, names in os.walk(table):
+            for name in names:
+                if name.endswith(".parquet"):
+                    path = os.path.join(root, name)
+                    out[path] = os.stat(path).st_mtime_ns
+        return out
+
+    before = files()
+    few = feed_records(read_feed(spark, small_dir)).where("ok").orderBy("feed_offset").limit(3)
+    touched = {f"bucket={r.b}" for r in few.select(id_bucket().alias("b")).collect()}
+    merge_feed(spark, table, few)
+    after = files()
+    untouched = {p: t for p, t in before.items() if os.path.basename(os.path.dirname(p)) not in touched}
+    assert untouched and all(after.get(p) == t for p, t in untouched.items())
+    assert {os.path.basename(os.path.dirname(p)) for p in set(after) - set(before)} <= touched
+    assert spark.read.parquet(table).where(F.col("fetched_at").isNotNull()).count() >= 1
