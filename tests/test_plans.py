@@ -48,3 +48,17 @@ def test_sales_aggregate_before_the_catalog_join(spark, small_dir):
 def test_no_python_evaluation(spark, small_dir, job):
     plan = executed_plan(job(spark, small_dir))
     assert "Python" not in plan and "CartesianProduct" not in plan
+
+
+@pytest.mark.parametrize(
+    "job,pushed",
+    [
+        (catalog.titles_on_platform, "EqualTo(data.platforms.linux,true)"),
+        (catalog.genre_titles_on_platform, "EqualTo(data.platforms.mac,true)"),
+        (catalog.adult_titles_by_label, "Not(In(data.required_age"),
+        (sales.positive_invoice_lines, "GreaterThan(Quantity,0)"),
+    ],
+)
+def test_filters_reach_the_scan(spark, small_dir, job, pushed):
+    scans = [line for line in executed_plan(job(spark, small_dir)).splitlines() if "PushedFilters" in line]
+    assert any(pushed in line[line.index("PushedFilters"):] for line in scans)
