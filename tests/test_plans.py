@@ -60,5 +60,11 @@ def test_no_python_evaluation(spark, small_dir, job):
     ],
 )
 def test_filters_reach_the_scan(spark, small_dir, job, pushed):
-    scans = [line for line in executed_plan(job(spark, small_dir)).splitlines() if "PushedFilters" in line]
+    # Plan text cuts long filter lists short unless the metadata limit is raised.
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        plan = executed_plan(job(spark, small_dir))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    scans = [line for line in plan.splitlines() if "PushedFilters" in line]
     assert any(pushed in line[line.index("PushedFilters"):] for line in scans)
