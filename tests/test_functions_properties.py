@@ -124,3 +124,34 @@ def test_tokens_and_strip(spark, values):
 @given(st.lists(st.one_of(ODD, st.from_regex(r"[0-9]{1,4}\+?", fullmatch=True)), min_size=30, max_size=30))
 def test_leading_age(spark, values):
     assert evaluate(spark, values, leading_age) == [py_age(v) for v in values]
+
+
+GENRE_WORDS = ["Action", "Action RPG", "RPG", "Indie", "indie", "Ac", "", " ", "RPGRPG", "Adventure"]
+GENRE_TEXT = st.lists(
+    st.tuples(st.sampled_from(GENRE_WORDS), st.sampled_from(["", " ", " ", "\t"])), max_size=4
+).map(lambda parts: ",".join(pad + word + pad for word, pad in parts))
+
+
+def py_genre_counts(texts, substring):
+    counts = {}
+    present = [t for t in texts if t is not None]
+    if substring:
+        vocab = {py_strip(piece) for t in present for piece in t.split(",")}
+        for token in vocab:
+            counts[token] = sum(1 for t in present if token in t)
+    else:
+        for t in present:
+            for token in py_tokens(t):
+                counts[token] = counts.get(token, 0) + 1
+    return counts
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), GENRE_TEXT), min_size=1, max_size=25))
+def test_genre_matching_against_brute_force(spark, texts):
+    from shelfwise.operators import genres
+
+    df = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "id string, genre string")
+    for mode, substring in ((genres.SUBSTRING, True), (genres.EXACT, False)):
+        got = {r.genre: r.n for r in genres.count_by_genre(df, mode).collect()}
+        assert got == py_genre_counts(texts, substring)
