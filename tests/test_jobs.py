@@ -499,3 +499,26 @@ def test_merge_rewrites_only_touched_buckets(spark, small_dir, tmp_path):
     assert untouched and all(after.get(p) == t for p, t in untouched.items())
     assert {os.path.basename(os.path.dirname(p)) for p in set(after) - set(before)} <= touched
     assert spark.read.parquet(table).where(F.col("fetched_at").isNotNull()).count() >= 1
+
+
+def test_heavy_hitters_bounds_under_heavy_pruning(spark):
+    import random
+
+    from shelfwise.operators.sketches import heavy_hitters
+
+    # Made-up item stream: a few planted heavy items among 30,000 light ones, spread over 8 partitions.
+    rng = random.Random(3)
+    heavy = {"h1": 0.2, "h2": 0.05, "h3": 0.012, "h4": 0.0095, "h5": 0.008}
+    n = 120_000
+    items = [name for name, share in heavy.items() for _ in range(int(share * n))]
+    items += [f"light{rng.randrange(30_000)}" for _ in range(n - len(items))]
+    rng.shuffle(items)
+    df = spark.createDataFrame([(i,) for i in items], "item string").repartition(8)
+    got = {r.item: r.lines_estimate for r in heavy_hitters(df, "item", min_share=0.01, epsilon=0.001).collect()}
+    exact = {}
+    for i in items:
+        exact[i] = exact.get(i, 0) + 1
+    total = len(items)
+    assert {"h1", "h2", "h3"} <= set(got)
+    assert all(exact[i] >= 0.009 * total for i in got)
+    assert all(exact[i] - 0.001 * total <= est <= exact[i] for i, est in got.items())
