@@ -4,9 +4,10 @@ Every job reads a folder of Parquet files as a stream (new files are picked up
 as they land), keeps its progress in a checkpoint folder, and writes its
 output idempotently:
 
-* ``foreachBatch`` jobs write each micro-batch to its own ``batch=<id>``
-  folder with overwrite. A micro-batch replayed after a failure rewrites the
-  same folder instead of appending twice.
+* ``foreachBatch`` jobs either write each micro-batch to its own
+  ``batch=<id>`` folder with overwrite, or replace the rows the batch changed
+  in a table partitioned by month. Either way, a micro-batch replayed after a
+  failure leaves the same result instead of counting twice.
 * File sinks record committed batches in their own log, which gives
   exactly-once output by construction.
 
@@ -23,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwise.functions.dates import parse_invoice_time
 from shelfwise.schema import FEED_SCHEMA, INVOICE_COLUMNS, INVOICE_SCHEMA, FLAT_FIELDS
 from shelfwise.sources.feed import feed_records
-from shelfwise.storage import join
+from shelfwise.storage import ensure_checkpoint_dir, join, path_exists
 
 FEED_RECORD_COLUMNS = (
     ["feed_offset", "received_at", "id", "fetched_at"] + [name for name, _ in FLAT_FIELDS] + ["release_date"]
@@ -134,11 +135,37 @@ def read_dedup_lines(spark: SparkSession, out_dir: str) -> DataFrame:
 # --- daily revenue per stock code ----------------------------------------------------------
 
 
-def write_revenue_updates(updates_path: str):
-    """foreachBatch handler: the groups one micro-batch changed, in their own folder."""
+def write_revenue_updates(table_path: str):
+    """foreachBatch handler: fold the groups one micro-batch changed into the result table.
+
+    The table is partitioned by month. In update mode a batch carries the
+    full running totals of every (day, stock code) it changed, so those rows
+    replace the stored ones. Only the touched months are read and rewritten
+    (dynamic partition overwrite). The merged rows are checkpointed first,
+    so the write never reads the files it replaces, and replaying a batch
+    after a failure gives the same table.
+    """
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # The folder name carries the batch id; readers see it as the ``batch`` column.
-        batch.write.mode("overwrite").parquet(join(updates_path, f"batch={batch_id}"))
+        spark = batch.sparkSession
+        ensure_checkpoint_dir(spark)
+        changed = batch.withColumn("month", F.trunc("day", "month")).checkpoint(eager=True)
+        # Months touched by one micro-batch: bounded by the span of dates it covers.
+        months = [r.month for r in changed.select("month").distinct().collect()]
+        if not months:
+            return
+        merged = changed
+        if path_exists(spark, table_path):
+            stored = spark.read.parquet(table_path).where(F.col("month").isin(months))
+            kept = stored.join(changed.select("day", "StockCode"), ["day", "StockCode"], "left_anti")
+            merged = kept.select(*changed.columns).unionByName(changed).checkpoint(eager=True)
+        (
+            merged.hint("rebalance", "month")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("month")
+            .parquet(table_path)
+        )
 
     return handle
 
@@ -155,9 +182,8 @@ def start_invoice_revenue(
 
     The aggregation keeps one state row per (day, stock code) and has no
     watermark, so a line arriving days late still updates its day. Each
-    micro-batch emits only the groups it changed (update mode). The current
-    result is the latest emitted row of every group (see
-    ``read_invoice_revenue``).
+    micro-batch emits only the groups it changed (update mode), and those
+    replace their rows in the result table under ``out_dir/revenue``.
     """
     stream = read_stream(spark, source_dir, INVOICE_SCHEMA, file_name, max_files)
     counted = stream.where(F.col("Quantity").isNotNull() & F.col("UnitPrice").isNotNull()).withColumn(
@@ -174,16 +200,12 @@ def start_invoice_revenue(
     )
     writer = (
         daily.writeStream.outputMode("update")
-        .foreachBatch(write_revenue_updates(join(out_dir, "updates")))
+        .foreachBatch(write_revenue_updates(join(out_dir, "revenue")))
         .option("checkpointLocation", join(out_dir, "checkpoint"))
     )
     return _trigger(writer, available_now).start()
 
 
 def read_invoice_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current daily revenue table: the newest emitted row of each (day, stock code)."""
-    updates = spark.read.parquet(join(out_dir, "updates"))
-    latest = updates.groupBy("day", "StockCode").agg(
-        F.max(F.struct(F.col("batch"), F.col("units"), F.col("revenue"), F.col("lines"))).alias("v")
-    )
-    return latest.select("day", "StockCode", "v.units", "v.revenue", "v.lines")
+    """The current daily revenue table kept by ``start_invoice_revenue``."""
+    return spark.read.parquet(join(out_dir, "revenue")).select("day", "StockCode", "units", "revenue", "lines")
