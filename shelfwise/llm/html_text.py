@@ -19,12 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)",
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)",
     re.DOTALL,
 )
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 _HIDING = re.compile(
-    r"(?:^|[\s\"'/])hidden(?=[\s=/]|\Z)|\bstyle\s*=\s*(?:\"[^\"]*|'[^']*|\S*)(?:display\s*:\s*none|visibility\s*:\s*hidden)",
+    r"(?:^|[\s\"'/])hidden(?=[\s=/]|\Z)"
+    r"|\bstyle\s*=\s*(?:\"[^\"]*|'[^']*|\S*)(?:display\s*:\s*none|visibility\s*:\s*hidden)",
     re.IGNORECASE,
 )
 _START = re.compile(r"\bstart\s*=\s*[\"']?(\d{1,9})", re.IGNORECASE)

@@ -127,7 +127,7 @@ def _agreeing(one: str, other: str) -> Column:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Numbers of the lines to delete: ``doc_id``, ``text_hash``, ``repeats``; other documents are left out.
+    """Numbers of the lines to delete: ``doc_id``, ``text_hash``, ``repeats``; texts without any are left out.
 
     The first occurrence is the one with the smallest ``doc_id``, then the smallest
     line number. Rows that repeat an id and its text count as one document.
@@ -139,7 +139,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         found.groupBy("mark")
         .agg(F.min(F.struct(place.alias("place"), "above", "below")).alias("first"), F.count("*").alias("n"))
         .where("n > 1")
-        .select("mark", "first.place", F.col("first.above").alias("first_above"), F.col("first.below").alias("first_below"))
+        .select("mark", "first.*")
+        .withColumnsRenamed({"above": "first_above", "below": "first_below"})
         .checkpoint()
     )
     later = found.join(firsts, "mark").where(place != F.col("place"))

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.components import connected_components
+from shelfwise.llm.components import connected_components, merge_labels
 from shelfwise.llm.rows import join_rows
 from shelfwise.storage import ensure_checkpoint_dir
 
@@ -114,25 +114,14 @@ def _tile_pairs(tiles: DataFrame, max_distance: int) -> DataFrame:
     ]
     own = tiles.select(F.col("tile").alias("b"), F.explode("counts").alias("count"))
     offsets = F.array(*(F.lit(step) for step in reach))
-    near = own.select(F.col("b").alias("a"), F.explode(F.transform(offsets, lambda step: step + F.col("count"))).alias("count"))
+    counts = F.explode(F.transform(offsets, lambda step: step + F.col("count"))).alias("count")
+    near = own.select(F.col("b").alias("a"), counts)
     return near.distinct().join(own, "count").where("a <= b").select("a", "b").distinct()
 
 
-def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Join the groups of ``left[i]`` and ``right[i]``; a node's label is its group's smallest node."""
-    while True:
-        low = np.minimum(labels[left], labels[right])
-        high = np.maximum(labels[left], labels[right])
-        apart = low != high
-        if not apart.any():
-            return labels
-        left, right = left[apart], right[apart]
-        np.minimum.at(labels, high[apart], low[apart])
-        while not np.array_equal(labels, labels[labels]):
-            labels = labels[labels]
-
-
-def tile_links(left: np.ndarray, right: np.ndarray, max_distance: int, strip: int = 64) -> tuple[np.ndarray, np.ndarray]:
+def tile_links(
+    left: np.ndarray, right: np.ndarray, max_distance: int, strip: int = 64
+) -> tuple[np.ndarray, np.ndarray]:
     """A spanning forest of the links between two tiles sorted by the upper half's population count."""
     nodes = np.concatenate([left, right])
     labels = np.arange(len(nodes))
@@ -161,10 +150,12 @@ def fingerprint_links(marks: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for left, right in zip(batch.column(0), batch.column(1)):
-                sides = [np.frombuffer(side.as_py(), np.uint64) for side in (left, right)]
-                ends = tile_links(*sides, max_distance)
-                yield pa.RecordBatch.from_arrays([pa.array(end.view(np.int64)) for end in ends], ["a", "b"])
+            links = [np.empty((2, 0), np.uint64)]
+            for pair in zip(batch.column(0), batch.column(1)):
+                sides = [np.frombuffer(side.as_py(), np.uint64) for side in pair]
+                links.append(np.stack(tile_links(*sides, max_distance)))
+            ends = np.concatenate(links, axis=1).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(ends[0]), pa.array(ends[1])], ["a", "b"])
 
     ensure_checkpoint_dir(marks.sparkSession)
     tiles = _tiles(marks).checkpoint()

@@ -74,7 +74,7 @@ def _thresholds(sized: DataFrame, budgets: dict[str | None, float]) -> dict[str
     open_ranges = {source: (0, budget) for source, budget in budgets.items()}
     for level in range(1, PLACE_BITS // LEVEL_BITS + 1):
         width = PLACE_BITS - level * LEVEL_BITS
-        starts = _source_table(spark, {s: (start, left) for s, (start, left) in open_ranges.items()}, "start bigint, budget double")
+        starts = _source_table(spark, open_ranges, "start bigint, budget double")
         same_source = sized["source"].eqNullSafe(starts["source"])
         inside = (F.col("place") >= F.col("start")) & (F.col("place") < F.col("start") + (1 << (width + LEVEL_BITS)))
         buckets = (
