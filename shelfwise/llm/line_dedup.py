@@ -14,9 +14,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from shelfwise.llm.blocks import byte_classes, stretch_hashes, stretches, text_blocks
 from shelfwise.llm.rows import join_rows
@@ -154,17 +156,28 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     )
 
 
+def _without_lines(texts: pd.Series, repeats: pd.Series) -> pd.Series:
+    def shorten(text: str, gone: set[int]) -> str:
+        kept, number = [], 0
+        for line in text.split("\n"):
+            has_word = bool(line.strip(WHITE_SPACE))
+            if not (has_word and number in gone):
+                kept.append(line)
+            number += has_word
+        return "\n".join(kept)
+
+    return pd.Series(
+        [text if gone is None else shorten(text, set(gone)) for text, gone in zip(texts, repeats)], dtype=object
+    )
+
+
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """Delete repeated lines from ``text``; all columns and rows of ``docs`` stay.
 
     A text of which nothing was new becomes empty, NULL stays NULL, and texts
     without repeats are returned as they are.
     """
-    joined = join_rows(docs, repeated_lines(docs), "left").select("doc", "repeats", F.split("doc.text", "\n").alias("lines"))
-    every = F.sequence(F.lit(0), F.size("lines") - 1)
-    has_word = lambda at: F.length(F.translate(F.get("lines", at), WHITE_SPACE, "")) > 0
-    numbered = joined.withColumn("worded", F.when(F.col("repeats").isNotNull(), F.filter(every, has_word)))
-    gone = F.transform("repeats", lambda number: F.get("worded", number.cast("int")))
-    kept = F.transform(F.array_except(every, gone), lambda at: F.get("lines", at))
-    text = F.when(F.col("repeats").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n"))
-    return numbered.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
+    # Declared non-deterministic so that filters on the new text do not compute it again.
+    without_lines = F.pandas_udf(_without_lines, StringType()).asNondeterministic()
+    joined = join_rows(docs, repeated_lines(docs), "left").withColumn("text", without_lines("doc.text", "repeats"))
+    return joined.select(F.col("doc").withField("text", F.col("text")).alias("doc")).select("doc.*")
