@@ -143,7 +143,7 @@ def train(vectors: np.ndarray, labels: np.ndarray) -> Network:
         constant = np.full(1, 0.0 if not len(labels) else 30.0 if labels[0] else -30.0)
         return Network(np.zeros(size), np.ones(size), (into, np.zeros(HIDDEN), 0 * out, constant))
     held = np.arange(len(labels)) % 5 == 4
-    mean, spread = vectors[~held].mean(axis=0), vectors[~held].std(axis=0) + 1e-6
+    mean, spread = vectors[~held].mean(axis=0), np.maximum(vectors[~held].std(axis=0), 1e-3)
     inputs, targets = (vectors[~held] - mean) / spread, labels[~held]
     weights = [into, np.zeros(HIDDEN), out, np.zeros(1)]
     slopes, squares = ([np.zeros_like(part) for part in weights] for _ in range(2))
@@ -153,7 +153,8 @@ def train(vectors: np.ndarray, labels: np.ndarray) -> Network:
         back = np.outer(error, weights[2]) * (1 - hidden**2)
         gradients = [inputs.T @ back, back.sum(axis=0), hidden.T @ error, error.sum(keepdims=True)]
         for part, gradient, slope, square in zip(weights, gradients, slopes, squares):
-            slope += 0.1 * (gradient + 1e-4 * part - slope)
+            gradient = gradient + 1e-4 * part
+            slope += 0.1 * (gradient - slope)
             square += 0.001 * (gradient**2 - square)
             part -= 0.02 * (slope / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
     network = Network(mean, spread, tuple(weights))
