@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from shelfwise.functions._util import as_col
 
 # Release dates: 4-digit year from 0001, then month and day of one or two digits, '/' between.
-RELEASE_DATE_SHAPE = r"^(?!0000/)[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$"
+RELEASE_DATE_SHAPE = r"^(?!0000/)[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}\z"
 
 # Invoice times: month/day/year hour:minute, no leading zeros required, 24-hour clock, year from 0001.
-INVOICE_TIME_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000 )[0-9]{4} [0-9]{1,2}:[0-9]{1,2}$"
+INVOICE_TIME_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000 )[0-9]{4} [0-9]{1,2}:[0-9]{1,2}\z"
 
 
 def parse_release_date(column) -> Column:

@@ -67,7 +67,7 @@ def genre_pair_cooccurrence(raw: DataFrame) -> DataFrame:
             "genre_b",
             F.col("n").cast("bigint").alias("n"),
             (F.col("n") / total).cast("double").alias("support"),
-            (F.col("n") * total / (F.col("n_a") * F.col("n_b"))).cast("double").alias("lift"),
+            (F.col("n") / F.col("n_a").cast("double") * total / F.col("n_b")).cast("double").alias("lift"),
         )
     )
 

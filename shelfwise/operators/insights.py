@@ -127,8 +127,8 @@ def publisher_favorite_genre(raw: DataFrame, min_titles: int = 1) -> DataFrame:
 
 
 def _money(text: Column) -> Column:
-    """Price text as an exact decimal (no binary rounding) in its own units."""
-    return F.when(text.rlike(DECIMAL_SHAPE), text.try_cast("decimal(20,4)"))
+    """Price text as an exact decimal (no binary rounding) in its own units, up to ten decimals."""
+    return F.when(text.rlike(DECIMAL_SHAPE), text.try_cast("decimal(24,10)"))
 
 
 def genre_revenue_proxy(raw: DataFrame) -> DataFrame:
@@ -137,7 +137,7 @@ def genre_revenue_proxy(raw: DataFrame) -> DataFrame:
     The catalog has no sales, so reviews stand in for units sold. Sums are
     exact decimals until the final cast; a title counts fully in each token.
     """
-    reviews = (_field("positive") + _field("negative")).cast("decimal(20,0)")
+    reviews = (_field("positive") + _field("negative")).cast("decimal(13,0)")
     out = token_rollup(
         raw,
         _field("genre"),
@@ -300,13 +300,13 @@ def platform_share_by_release_year(raw: DataFrame) -> DataFrame:
 
 
 def genre_language_coverage(raw: DataFrame, top_languages: int = 10) -> DataFrame:
-    """Per genre token and each of the most listed languages: titles supporting it and their share.
+    """Per genre token and each of the most listed languages: titles supporting it (0 if none) and their share.
 
     Rows are first counted per (genre text, language text) over the whole
     catalog and checkpointed. The token-by-language expansion then runs once
     per distinct pair of lists, not per title, and the catalog is read once.
-    The top languages (rows listing them, ties by name) are a k-row table
-    joined by equality.
+    The top languages (rows listing them, ties by name) are at most
+    ``top_languages`` values, held by the driver.
     """
     ensure_checkpoint_dir(raw.sparkSession)
     pairs = (
@@ -320,8 +320,8 @@ def genre_language_coverage(raw: DataFrame, top_languages: int = 10) -> DataFram
         .agg(F.sum("rows").alias("n"))
         .orderBy(F.col("n").desc(), F.col("language").asc())
         .limit(top_languages)
-        .select("language")
     )
+    languages = F.array(*(F.lit(row.language) for row in top.collect())).cast("array<string>")
     genred = pairs.where(F.col("g").isNotNull())
     per_genre = genred.select(F.explode(exact_tokens("g")).alias("genre"), "rows").groupBy("genre").agg(
         F.sum("rows").alias("genre_titles")
@@ -329,10 +329,13 @@ def genre_language_coverage(raw: DataFrame, top_languages: int = 10) -> DataFram
     per_pair = genred.select(F.explode(exact_tokens("g")).alias("genre"), "l", "rows").select(
         "genre", F.explode(exact_tokens("l")).alias("language"), "rows"
     )
-    counted = per_pair.join(F.broadcast(top), "language").groupBy("genre", "language").agg(F.sum("rows").alias("n"))
-    return counted.join(per_genre, "genre").select(
+    counted = per_pair.where(F.array_contains(languages, F.col("language")))
+    counted = counted.groupBy("genre", "language").agg(F.sum("rows").alias("n"))
+    every = per_genre.select("genre", "genre_titles", F.explode(languages).alias("language"))
+    titles = F.coalesce("n", F.lit(0))
+    return every.join(counted, ["genre", "language"], "left").select(
         "genre",
         "language",
-        F.col("n").cast("bigint").alias("n"),
-        (F.col("n") / F.col("genre_titles")).cast("double").alias("share"),
+        titles.cast("bigint").alias("n"),
+        (titles / F.col("genre_titles")).cast("double").alias("share"),
     )

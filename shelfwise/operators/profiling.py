@@ -18,7 +18,8 @@ _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.D
 
 def distinct_with_null(column: Column) -> Column:
     """Exact count of distinct values, NULL counted as one value when present."""
-    return (F.count_distinct(column) + F.max(F.when(column.isNull(), 1).otherwise(0))).cast("bigint")
+    null_seen = F.coalesce(F.max(F.when(column.isNull(), 1).otherwise(0)), F.lit(0))
+    return (F.count_distinct(column) + null_seen).cast("bigint")
 
 
 def distinct_count(df: DataFrame, paths: dict[str, str]) -> DataFrame:
@@ -35,7 +36,7 @@ def plain_text(column: Column, data_type: T.DataType) -> Column:
     """A value as text; floating-point numbers never in exponent form."""
     if isinstance(data_type, (T.FloatType, T.DoubleType)):
         text = column.cast("string")
-        plain = column.cast("decimal(38,18)").cast("string")
+        plain = F.format_string("%.330f", column.cast("double"))
         plain = F.regexp_replace(plain, r"(\.[0-9]*?)0+$", "$1")
         plain = F.regexp_replace(plain, r"\.$", ".0")
         return F.when(text.contains("E"), plain).otherwise(text)

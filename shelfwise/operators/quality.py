@@ -67,7 +67,7 @@ def tag_catalog(raw: DataFrame) -> DataFrame:
             & field("release_date").isNotNull()
             & (~field("release_date").rlike(RELEASE_DATE_SHAPE) | parse_release_date(field("release_date")).isNull()),
         ),
-        ("price_invalid", present & field("price").isNotNull() & ~field("price").rlike(r"^[0-9]+$")),
+        ("price_invalid", present & field("price").isNotNull() & ~field("price").rlike(r"^[0-9]+\z")),
         (
             "discount_invalid",
             present & field("discount").isNotNull() & ~F.coalesce(discount.between(0, 100), F.lit(False)),
@@ -76,7 +76,7 @@ def tag_catalog(raw: DataFrame) -> DataFrame:
             "age_invalid",
             present
             & field("required_age").isNotNull()
-            & (~field("required_age").rlike(r"^[0-9]+\+?$") | (age_digits.try_cast("double") > 99)),
+            & (~field("required_age").rlike(r"^[0-9]+\+?\z") | (age_digits.try_cast("double") > 99)),
         ),
         ("publisher_blank", present & (field("publisher").isNull() | (strip_space(field("publisher")) == ""))),
         ("repeated_record", present & (F.col("copies") > 1)),
@@ -96,17 +96,12 @@ def catalog_rule_failures(tagged: DataFrame) -> DataFrame:
 def tag_invoices(lines: DataFrame, raw: DataFrame) -> DataFrame:
     """Invoice lines plus ``failed_rules``.
 
-    Whether a stock code is in the catalog is decided once per distinct stock
-    code (a join of two de-duplicated key sets). Lines then join that small
-    known-codes table; adaptive execution splits the partition of a hot stock
-    code if one holds a large share of the lines.
+    Lines join the distinct catalog ids directly, so they are read once and
+    adaptive execution can split the partition of a stock code that holds a
+    large share of them.
     """
-    codes = lines.select("StockCode").distinct()
     ids = raw.select(F.col("id").alias("StockCode")).where(F.col("StockCode").isNotNull()).distinct()
-    known_codes = codes.join(ids.withColumn("known", F.lit(True)), "StockCode", "left").select(
-        "StockCode", F.coalesce(F.col("known"), F.lit(False)).alias("known")
-    )
-    joined = lines.join(known_codes, "StockCode", "left")
+    joined = lines.join(ids.withColumn("known", F.lit(True)), "StockCode", "left")
     qty, price = F.col("Quantity"), F.col("UnitPrice")
     rules = [
         ("quantity_not_positive", qty.isNull() | (qty <= 0)),

@@ -291,7 +291,7 @@ WITH g AS (SELECT row_number() OVER () AS rid, {tokens('data.genre')} AS gt, {to
              GROUP BY language ORDER BY count(*) DESC, language LIMIT 10),
      gl AS (SELECT rid, unnest(gt) AS genre FROM g),
      ll AS (SELECT rid, unnest(lt) AS language FROM g WHERE lt IS NOT NULL),
-     totals AS (SELECT genre, count(*) AS genre_titles FROM gl GROUP BY genre)
-SELECT gl.genre, ll.language, count(*) AS n, CAST(count(*) AS DOUBLE) / max(t.genre_titles) AS share
-FROM gl JOIN ll USING (rid) JOIN top USING (language) JOIN totals t ON t.genre = gl.genre
-GROUP BY gl.genre, ll.language"""
+     totals AS (SELECT genre, count(*) AS genre_titles FROM gl GROUP BY genre),
+     counts AS (SELECT genre, language, count(*) AS n FROM gl JOIN ll USING (rid) GROUP BY genre, language)
+SELECT t.genre, top.language, coalesce(c.n, 0) AS n, CAST(coalesce(c.n, 0) AS DOUBLE) / t.genre_titles AS share
+FROM totals t CROSS JOIN top LEFT JOIN counts c ON c.genre = t.genre AND c.language = top.language"""

@@ -1,17 +1,20 @@
 """Parsing the JSON text of the re-scrape feed with a declared schema.
 
-``from_json`` with a declared schema parses every payload in the JVM without an
-inference pass. It keeps partial results: a field of the wrong JSON type (a
-review count sent as a string) becomes NULL on its own. Text fields are
-declared as VARIANT, so a JSON string is kept, a number sent for a text field
-(a price of 999) is taken as its text, and an object, array or boolean gives
-NULL. The same expressions work on a batch DataFrame and on a stream.
+Each payload is parsed into struct columns in a first step and its fields are
+taken from them in a second, so the number of parses does not grow with the
+fields. ``from_json`` keeps partial results: a field of the wrong JSON type (a
+review count sent as a string) becomes NULL on its own. Text fields are parsed
+twice, as VARIANT for their JSON type and as STRING for their text: a string is
+kept, a number sent for a text field (a price of 10.0) is taken as written, and
+an object, array or boolean gives NULL. The same expressions work on a batch
+DataFrame and on a stream.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwise.functions.dates import parse_release_date
 from shelfwise.schema import FEED_PAYLOAD_SCHEMA, FLAT_FIELDS, TEXT_FIELDS
@@ -19,45 +22,65 @@ from shelfwise.schema import FEED_PAYLOAD_SCHEMA, FLAT_FIELDS, TEXT_FIELDS
 # JSON value types that a text field accepts (numbers are taken as their text).
 _TEXT_TYPES = ("STRING", "BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
+# ISO-8601 date and time with a zone.
+_ZONED_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
 
-def _payload(column: str = "payload") -> Column:
-    return F.from_json(F.col(column), FEED_PAYLOAD_SCHEMA)
 
+def _text_schema(schema: T.StructType) -> T.StructType:
+    """The text fields of a schema, declared as strings."""
+    fields = []
+    for field in schema.fields:
+        if isinstance(field.dataType, T.VariantType):
+            fields.append(T.StructField(field.name, T.StringType()))
+        elif isinstance(field.dataType, T.StructType) and _text_schema(field.dataType).fields:
+            fields.append(T.StructField(field.name, _text_schema(field.dataType)))
+    return T.StructType(fields)
 
-def json_text(value: Column) -> Column:
-    """A VARIANT field as text: strings as they are, numbers as their text, other types NULL."""
-    kind = F.schema_of_variant(value)
-    accepted = kind.isin(*_TEXT_TYPES) | kind.startswith("DECIMAL")
-    return F.when(accepted, F.try_variant_get(value, "$", "string"))
 
+def is_json_object(column: str = "payload") -> Column:
+    """True when the text is one well-formed JSON object and nothing else."""
+    text = F.col(column)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    strict = F.try_parse_json(text).isNotNull()
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone & strict, F.lit(False))
 
-def _field(data: Column, name: str) -> Column:
-    value = data.getField(name)
-    return json_text(value) if name in TEXT_FIELDS else value
 
+def _with_payload(feed: DataFrame) -> DataFrame:
+    """Add ``parsed``, ``record`` (declared types) and ``texts`` (text fields as written)."""
+    return feed.select(
+        *(name for name in ("feed_offset", "received_at", "payload") if name in feed.columns),
+        is_json_object().alias("parsed"),
+        F.from_json("payload", FEED_PAYLOAD_SCHEMA).alias("record"),
+        F.from_json("payload", _text_schema(FEED_PAYLOAD_SCHEMA)).alias("texts"),
+    )
 
-def is_json_object(column: str = "payload") -> Column:
-    """True when the text is one well-formed JSON object (not an array, scalar or fragment)."""
-    return F.coalesce(F.json_object_keys(F.col(column)).isNotNull(), F.lit(False))
+
+def _text(path: str) -> Column:
+    kind = F.schema_of_variant(F.col(f"record.{path}"))
+    accepted = kind.isin(*_TEXT_TYPES) | kind.startswith("DECIMAL")
+    return F.when(F.col("parsed") & accepted, F.col(f"texts.{path}"))
+
+
+def _field(name: str) -> Column:
+    return _text(f"data.{name}") if name in TEXT_FIELDS else F.when(F.col("parsed"), F.col(f"record.data.{name}"))
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
     """One row per feed row: whether it parsed, and the payload's declared fields.
 
-    ``parsed`` is false for text that is not a JSON object (truncated JSON,
-    empty text, ``null``); then every field is NULL. Unknown fields are ignored.
+    ``parsed`` is false for text that is not one JSON object (truncated JSON, text
+    after the object, empty text, ``null``); then every field is NULL. Unknown
+    fields are ignored.
     """
-    parsed = is_json_object()
-    rec = F.when(parsed, _payload())
-    return feed.select(
+    return _with_payload(feed).select(
         "feed_offset",
-        parsed.alias("parsed"),
-        json_text(rec.getField("id")).alias("id"),
-        json_text(rec.getField("fetched_at")).alias("fetched_at_text"),
-        _field(rec.getField("data"), "appid").alias("app_id"),
-        _field(rec.getField("data"), "publisher").alias("publisher"),
-        _field(rec.getField("data"), "price").alias("price"),
-        _field(rec.getField("data"), "positive").alias("positive"),
+        "parsed",
+        _text("id").alias("id"),
+        _text("fetched_at").alias("fetched_at_text"),
+        _field("appid").alias("app_id"),
+        _field("publisher").alias("publisher"),
+        _field("price").alias("price"),
+        _field("positive").alias("positive"),
     )
 
 
@@ -65,23 +88,20 @@ def feed_records(feed: DataFrame) -> DataFrame:
     """Split the feed into flat parsed records and a quarantine flag.
 
     Returns the feed columns plus ``ok`` (payload is an object with a
-    non-empty id and a data object), ``id``, ``fetched_at`` (the ISO-8601 text
-    with its zone as a timestamp, NULL if unparseable) and the flat catalog
-    fields. Callers keep ``ok`` rows as records and send the rest, with their
+    non-empty id and a data object), ``id``, ``fetched_at`` (ISO-8601 text with a
+    zone as a timestamp, NULL for other text) and the flat catalog fields.
+    Callers keep ``ok`` rows as records and send the rest, with their
     ``feed_offset`` and ``payload``, to quarantine.
     """
-    rec = F.when(is_json_object(), _payload())
-    data = rec.getField("data")
-    rec_id = json_text(rec.getField("id"))
-    ok = F.coalesce(rec_id.isNotNull() & (rec_id != "") & data.isNotNull(), F.lit(False))
-    fields = [_field(data, src).alias(name) for name, src in FLAT_FIELDS]
-    return feed.select(
+    ok = F.coalesce(F.col("parsed") & (_text("id") != "") & F.col("record.data").isNotNull(), F.lit(False))
+    fetched_at = _text("fetched_at")
+    return _with_payload(feed).select(
         "feed_offset",
         "received_at",
         "payload",
         ok.alias("ok"),
-        rec_id.alias("id"),
-        F.try_to_timestamp(json_text(rec.getField("fetched_at"))).alias("fetched_at"),
-        *fields,
-        parse_release_date(_field(data, "release_date")).alias("release_date"),
+        _text("id").alias("id"),
+        F.when(fetched_at.rlike(_ZONED_TIME), F.try_to_timestamp(fetched_at)).alias("fetched_at"),
+        *(_field(source).alias(name) for name, source in FLAT_FIELDS),
+        parse_release_date(_field("release_date")).alias("release_date"),
     )

@@ -74,9 +74,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(conf).exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is an existing folder."""
+    if not path_exists(spark, path):
+        return False
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory()
+
+
 __all__ = [
     "CHECKPOINT_KEY",
     "ensure_checkpoint_dir",
+    "is_folder",
     "join",
     "local_path",
     "new_output_dir",

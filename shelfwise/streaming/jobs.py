@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwise.functions.dates import parse_invoice_time
 from shelfwise.schema import FEED_SCHEMA, INVOICE_COLUMNS, INVOICE_SCHEMA, FLAT_FIELDS
 from shelfwise.sources.feed import feed_records
-from shelfwise.storage import ensure_checkpoint_dir, join, path_exists
+from shelfwise.storage import ensure_checkpoint_dir, is_folder, join, path_exists
 
 FEED_RECORD_COLUMNS = (
     ["feed_offset", "received_at", "id", "fetched_at"] + [name for name, _ in FLAT_FIELDS] + ["release_date"]
@@ -32,8 +32,10 @@ FEED_RECORD_COLUMNS = (
 
 
 def read_stream(spark: SparkSession, folder: str, schema, file_name: str | None = None, max_files: int | None = None):
-    """A stream over the Parquet files of a folder (optionally only files named ``file_name``)."""
+    """A stream over the Parquet files of a folder, or over its table ``file_name``, a file or a folder of them."""
     reader = spark.readStream.schema(schema)
+    if file_name and is_folder(spark, join(folder, file_name)):
+        folder, file_name = join(folder, file_name), None
     if file_name:
         reader = reader.option("pathGlobFilter", file_name)
     if max_files:
@@ -88,7 +90,9 @@ def start_feed_ingest(
 
 
 def read_feed_records(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All records appended so far by ``start_feed_ingest``."""
+    """All records appended so far by ``start_feed_ingest``; no rows before the first batch."""
+    if not path_exists(spark, join(out_dir, "records")):
+        return feed_records(spark.createDataFrame([], FEED_SCHEMA)).select(*FEED_RECORD_COLUMNS)
     return spark.read.parquet(join(out_dir, "records")).select(*FEED_RECORD_COLUMNS)
 
 
@@ -207,5 +211,7 @@ def start_invoice_revenue(
 
 
 def read_invoice_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current daily revenue table kept by ``start_invoice_revenue``."""
+    """The current daily revenue table kept by ``start_invoice_revenue``; no rows until a line counts."""
+    if not path_exists(spark, join(out_dir, "revenue")):
+        return spark.createDataFrame([], "day date, StockCode string, units bigint, revenue double, lines bigint")
     return spark.read.parquet(join(out_dir, "revenue")).select("day", "StockCode", "units", "revenue", "lines")
