@@ -133,14 +133,24 @@ def count_sequences(docs: DataFrame) -> DataFrame:
 
 
 def learn_languages(docs: DataFrame) -> LanguageFilters:
-    """Learn every language in ``lang`` from all rows of ``docs`` (``text`` and ``lang``) that have one."""
+    """Learn every language in ``lang`` from all rows of ``docs`` (``text`` and ``lang``) that have one.
+
+    The driver gets the common sequences only, at most ``1 / MIN_SHARE`` for each language.
+    """
     ensure_checkpoint_dir(docs.sparkSession)
     counts = count_sequences(docs).checkpoint()
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    common = counts.join(totals, "lang").where(F.col("n") >= MIN_SHARE * F.col("total"))
-    found = common.groupBy("lang", "total").agg(F.collect_list("code").alias("codes")).collect()
-    found.sort(key=lambda row: (-row["total"], row["lang"]))
-    return LanguageFilters.build({row["lang"]: np.array(row["codes"], np.uint64) for row in found})
+    totals = {
+        row["lang"]: row["total"] for row in counts.groupBy("lang").agg(F.sum("n").alias("total")).collect()
+    }
+    if not totals:
+        return LanguageFilters.build({})
+    known = docs.sparkSession.createDataFrame(list(totals.items()), "lang string, total bigint")
+    frequent = counts.join(F.broadcast(known), "lang").where(F.col("n") >= MIN_SHARE * F.col("total"))
+    common = frequent.select("lang", "code").toPandas().groupby("lang")["code"]
+    ordered = sorted(totals, key=lambda lang: (-totals[lang], lang))
+    none = np.empty(0, np.uint64)
+    codes = {lang: own.to_numpy(np.uint64) for lang, own in common}
+    return LanguageFilters.build({lang: codes.get(lang, none) for lang in ordered})
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
