@@ -152,6 +152,38 @@ def publisher_sales_ranking(lines: DataFrame, raw: DataFrame, k: int = 100) -> D
     )
 
 
+def publisher_sales_concentration(lines: DataFrame, raw: DataFrame, k: int = 100) -> DataFrame:
+    """Share of each month's net revenue held by the k publishers with the highest revenue in it.
+
+    Each title counts for one publisher, the first by code point among its catalog
+    rows. Lines are summed by month and title before the join. ``share`` is NULL
+    unless the month's revenue is above 0, and can exceed 1 when the cancellations
+    of other publishers outweigh their sales.
+    """
+    publisher = F.col("data").getField("publisher")
+    owners = raw.where(strip_space(publisher) != "").groupBy("id").agg(F.min(publisher).alias("publisher"))
+    month = F.trunc(F.to_date(parse_invoice_time("InvoiceDate")), "month")
+    counted = lines.select("StockCode", month.alias("month"), (F.col("Quantity") * F.col("UnitPrice")).alias("value"))
+    monthly = (
+        counted.where(F.col("month").isNotNull() & F.col("value").isNotNull())
+        .groupBy("month", F.col("StockCode").alias("id"))
+        .agg(F.sum("value").alias("value"))
+    )
+    earned = monthly.join(owners, "id").groupBy("month", "publisher").agg(F.sum("value").alias("value"))
+    rank = F.row_number().over(Window.partitionBy("month").orderBy(F.col("value").desc(), "publisher"))
+    revenue, top = F.sum("value"), F.sum(F.when(F.col("rank") <= k, F.col("value")))
+    return (
+        earned.withColumn("rank", rank)
+        .groupBy("month")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("publishers"),
+            revenue.cast("double").alias("revenue"),
+            top.cast("double").alias("top_revenue"),
+            F.when(revenue > 0, top / revenue).cast("double").alias("share"),
+        )
+    )
+
+
 def sales_by_release_year(lines: DataFrame, raw: DataFrame) -> DataFrame:
     """Net revenue, units and titles sold per release year of the title.
 

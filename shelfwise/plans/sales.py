@@ -108,6 +108,11 @@ def publisher_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.publisher_sales_ranking(read_invoices(spark, data_dir), read_catalog(spark, data_dir), k=100)
 
 
+def publisher_sales_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the share of net revenue held by its 100 highest-earning publishers."""
+    return sales.publisher_sales_concentration(read_invoices(spark, data_dir), read_catalog(spark, data_dir))
+
+
 def sales_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net revenue, units and titles sold per release year of the title."""
     return sales.sales_by_release_year(read_invoices(spark, data_dir), read_catalog(spark, data_dir))
@@ -199,6 +204,19 @@ SELECT CAST(row_number() OVER (ORDER BY revenue DESC NULLS LAST, publisher) AS I
        publisher, titles, units, revenue, lines
 FROM per ORDER BY rank LIMIT 100"""
 
+PUBLISHER_SALES_CONCENTRATION_SQL = f"""
+WITH owners AS (SELECT id, min(data.publisher) AS publisher FROM game_catalog
+                WHERE {strip('data.publisher')} <> '' GROUP BY id),
+     earned AS (SELECT CAST(date_trunc('month', {invoice_time('InvoiceDate')}) AS DATE) AS month, publisher,
+                       sum(Quantity * UnitPrice) AS value
+                FROM invoice_lines JOIN owners ON owners.id = StockCode
+                WHERE Quantity IS NOT NULL AND UnitPrice IS NOT NULL AND ({invoice_time('InvoiceDate')}) IS NOT NULL
+                GROUP BY 1, 2),
+     ranked AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY value DESC, publisher) AS r FROM earned)
+SELECT month, count(*) AS publishers, sum(value) AS revenue, sum(value) FILTER (r <= 100) AS top_revenue,
+       CASE WHEN sum(value) > 0 THEN sum(value) FILTER (r <= 100) / sum(value) END AS share
+FROM ranked GROUP BY month"""
+
 SALES_BY_RELEASE_YEAR_SQL = f"""
 WITH {_PER_TITLE},
      ty AS (SELECT DISTINCT id, CAST(year({release('data.release_date')}) AS INTEGER) AS release_year FROM game_catalog)
