@@ -110,7 +110,9 @@ def token_rollup(
         ensure_checkpoint_dir(df.sparkSession)
         by_text = by_text.checkpoint(eager=True)
         vocabulary = by_text.select(F.explode(stripped_pieces("_text")).alias(token_name)).distinct()
-        candidates = substring_candidates(by_text, "_text", token_name)
+        # As many values as the longest token has characters, at most.
+        lengths = [r.n for r in vocabulary.select(F.length(token_name).alias("n")).distinct().collect() if r.n]
+        candidates = substring_candidates(by_text, "_text", token_name, lengths)
         # A text can hold the same substring twice; count it once per text.
         matched = candidates.join(vocabulary, token_name).dropDuplicates([token_name, "_text", *keys])
         expanded = matched.select(token_name, *carried)
@@ -119,25 +121,24 @@ def token_rollup(
     return expanded.groupBy(token_name, *keys).agg(*[F.sum(name).alias(name) for name in partials])
 
 
-def substring_candidates(df: DataFrame, text: str, name: str) -> DataFrame:
-    """Every substring of every comma piece of ``text``, plus the empty string, one row each.
+def substring_candidates(df: DataFrame, text: str, name: str, lengths: list[int]) -> DataFrame:
+    """The substrings of the given lengths of every comma piece of ``text``, plus the empty string, one row each.
 
-    Built with chained generators (explode of a sequence of start positions,
-    then of end positions), which Spark compiles to code, rather than nested
-    array lambdas. A substring found in two places of a text gives two rows;
-    callers that count texts remove such repeats after the vocabulary join.
+    Built with chained generators (explode of the lengths, then of a sequence of
+    start positions), which Spark compiles to code, rather than nested array
+    lambdas. A substring found in two places of a text gives two rows; callers
+    that count texts remove such repeats after the vocabulary join.
     """
     others = [c for c in df.columns if c != text]
-    piece = F.col("_piece")
-    n = F.length(piece)
-    pieces = df.select(text, *others, F.explode(raw_pieces(text)).alias("_piece"))
-    starts = pieces.select("*", F.explode(F.sequence(F.lit(1), F.greatest(n, F.lit(1)))).alias("_i"))
-    ends = starts.select("*", F.explode(F.sequence(F.col("_i"), F.greatest(n, F.col("_i")))).alias("_j"))
-    subs = ends.select(
-        F.expr("substring(_piece, _i, _j - _i + 1)").alias(name), text, *others
-    )
     empty = df.select(F.lit("").alias(name), text, *others)
-    return subs.unionByName(empty)
+    if not lengths:
+        return empty
+    pieces = df.select(text, *others, F.explode(raw_pieces(text)).alias("_piece"))
+    sized = pieces.select("*", F.explode(F.array(*map(F.lit, sorted(lengths)))).alias("_n"))
+    fitting = sized.where(F.col("_n") <= F.length("_piece"))
+    last = F.greatest(F.length("_piece") - F.col("_n") + 1, F.lit(1))
+    starts = fitting.select("*", F.explode(F.sequence(F.lit(1), last)).alias("_i"))
+    return starts.select(F.substring("_piece", F.col("_i"), F.col("_n")).alias(name), text, *others).unionByName(empty)
 
 
 def _flag(name: str) -> Column:

@@ -204,16 +204,13 @@ def review_share_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.review_share_ranking(read_catalog(spark, data_dir), min_reviews=500, k=100)
 
 
-def scan_catalog_json_inferred(spark: SparkSession, data_dir: str, json_dir: str | None = None) -> DataFrame:
-    """Write the catalog as JSON Lines, read it back with an inferred schema, list leaf types.
+def exported_leaf_types(spark: SparkSession, path: str) -> DataFrame:
+    """Infer the schema of a JSON Lines export of the catalog and list its leaf types.
 
     Inference reads every record, and the listing comes from a profile of
-    the JSON table that was read back, so every record is scanned again.
+    the table, so every record is scanned again.
     """
-    target = json_dir or new_output_dir(spark, "catalog-json")
-    write_json_lines(read_catalog(spark, data_dir), target)
-    inferred = scan_json_inferred(spark, target)
-    return profiling.profile_leaves(inferred).select("path", "data_type")
+    return profiling.profile_leaves(scan_json_inferred(spark, path)).select("path", "data_type")
 
 
 # Reference SQL (DuckDB, over views named after the tables).

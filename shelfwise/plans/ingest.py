@@ -1,20 +1,23 @@
 """Catalog ingestion, validation and feed merging: jobs that publish tables.
 
-The flat catalog written by ``catalog_ingest`` is the table that
-``catalog_feed_upsert`` later merges re-scraped versions into.
+``catalog_ingest`` writes flat tables once. ``catalog_feed_upsert`` keeps a table of
+the latest version of each title and merges re-scraped versions into it.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import history, nested, quality
 from shelfwise.plans.duckdb_sql import FEED_DOCS, FLAT, json_bigint, json_text, num, release, strip
+from shelfwise.published import PublishedTable
 from shelfwise.schema import FLAT_COLUMNS
 from shelfwise.sources.feed import feed_records, parse_feed
 from shelfwise.sources.tables import read_catalog, read_feed
-from shelfwise.storage import ensure_checkpoint_dir, join, new_output_dir, path_exists
+from shelfwise.storage import join, new_output_dir
 
 
 def ingest_catalog(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
@@ -56,64 +59,54 @@ def scan_feed_with_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_feed(read_feed(spark, data_dir))
 
 
-ID_BUCKETS = 64
+#: The merged catalog has one id bucket for so many titles, and never fewer than the minimum.
+TITLES_PER_BUCKET = 20_000_000
+MIN_BUCKETS = 16
 
 
-def id_bucket(buckets: int = ID_BUCKETS):
+def id_bucket(buckets: int):
     """Hash bucket of a title id; the merged catalog table is partitioned by it."""
     return F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
 
 
-def merge_feed(spark: SparkSession, table_path: str, records: DataFrame, buckets: int = ID_BUCKETS) -> DataFrame:
-    """Merge parsed feed records into the flat catalog table at ``table_path``, in place.
+def create_version_table(raw: DataFrame, table_path: str, buckets: int | None = None) -> None:
+    """Publish the flat catalog as a version table: exact repeats collapsed, partitioned by id bucket.
 
-    Each id keeps its most recently fetched version (see
-    ``history.latest_versions``). The table is partitioned by a hash bucket of
-    the id. A merge reads only the buckets its feed records touch and
-    rewrites only those, through dynamic partition overwrite. A table
-    without buckets (a plain flat catalog) is rewritten once into that
-    layout. The merged rows are checkpointed to the shared folder before
-    anything is overwritten, so the write never reads the files it replaces.
-    Merging the same records again changes nothing.
+    The number of buckets follows the catalog's size unless it is given, and is
+    stored with the table.
     """
-    ensure_checkpoint_dir(spark)
-    feed = history.feed_versions(records).withColumn("bucket", id_bucket(buckets))
-    current = spark.read.parquet(table_path)
-    if "bucket" in current.columns:
-        # At most ``buckets`` values: the partitions this merge touches.
-        touched = [r.bucket for r in feed.select("bucket").distinct().collect()]
-        base = current.where(F.col("bucket").isin(touched)).select(*history.VERSION_COLUMNS)
-        mode = "dynamic"
-    else:
-        base = history.base_versions(current)
-        mode = "static"
-    merged = history.latest_versions(base.unionByName(feed.drop("bucket")))
-    merged = merged.withColumn("bucket", id_bucket(buckets)).checkpoint(eager=True)
-    (
-        merged.hint("rebalance", "bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", mode)
-        .partitionBy("bucket")
-        .parquet(table_path)
-    )
-    return spark.read.parquet(table_path)
+    buckets = buckets or max(MIN_BUCKETS, math.ceil(raw.count() / TITLES_PER_BUCKET))
+    versions = history.base_versions(nested.flatten_catalog(raw)).withColumn("bucket", id_bucket(buckets))
+    PublishedTable(table_path).publish(versions, "bucket", {"buckets": buckets})
 
 
-def create_version_table(raw: DataFrame, table_path: str, buckets: int = ID_BUCKETS) -> None:
-    """Write the flat catalog as a version table: exact repeats collapsed, partitioned by id bucket.
+def merge_feed(spark: SparkSession, table_path: str, records: DataFrame) -> DataFrame:
+    """Merge parsed feed records into the version table at ``table_path``; return the merged table.
 
-    Feed merges into such a table rewrite only the buckets they touch.
+    Each id keeps its most recently fetched version (see
+    ``history.latest_versions``). Only the id buckets that the feed touches are
+    read and written anew, and readers switch to them at once (see
+    ``PublishedTable``). Merging the same records again changes nothing.
     """
-    versions = history.base_versions(nested.flatten_catalog(raw)).withColumn("bucket", id_bucket(buckets))
-    # Rebalancing by bucket writes few files per bucket; adaptive execution splits a large bucket.
-    versions.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(table_path)
+    table = PublishedTable(table_path)
+    bucket = id_bucket(table.settings(spark)["buckets"])
+    feed = history.feed_versions(records).withColumn("bucket", bucket).persist()
+    try:
+        # As many values as the table has buckets, at most.
+        touched = [r.bucket for r in feed.select("bucket").distinct().collect()]
+        if touched:
+            base = table.read(spark).where(F.col("bucket").isin(touched))
+            merged = history.latest_versions(base.unionByName(feed).drop("bucket"))
+            table.publish(merged.withColumn("bucket", bucket), "bucket")
+    finally:
+        feed.unpersist()
+    return table.read(spark)
 
 
 def catalog_feed_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ingest the catalog, then merge the parsed feed into the flat table in place."""
-    out_dir = out_dir or new_output_dir(spark, "catalog-upsert")
-    table = join(out_dir, "flat")
-    if not path_exists(spark, table):
+    """Publish the catalog as a version table unless it is there, then merge the parsed feed into it."""
+    table = join(out_dir or new_output_dir(spark, "catalog-upsert"), "versions")
+    if not PublishedTable(table).exists(spark):
         create_version_table(read_catalog(spark, data_dir), table)
     merged = merge_feed(spark, table, feed_records(read_feed(spark, data_dir)))
     return merged.select(*FLAT_COLUMNS, "fetched_at")

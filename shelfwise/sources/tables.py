@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.schema import CATALOG_SCHEMA, FEED_SCHEMA, INVOICE_SCHEMA
-from shelfwise.storage import join
+from shelfwise.sources.json_files import scan_json_options
+from shelfwise.storage import join, path_exists
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,7 +29,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> Da
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw nested catalog: ``id`` and the ``data`` record."""
+    """The raw nested catalog: ``id`` and the ``data`` record.
+
+    A folder without ``game_catalog.parquet`` may hold the store's own export
+    instead: ``game_catalog.json``, JSON Lines in a file or a folder of files.
+    """
+    exported = join(data_dir, "game_catalog.json")
+    if not path_exists(spark, table_path(data_dir, "game_catalog")) and path_exists(spark, exported):
+        return scan_json_options(spark, exported, schema=CATALOG_SCHEMA)
     return read_table(spark, data_dir, "game_catalog", CATALOG_SCHEMA)
 
 

@@ -66,29 +66,58 @@ def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for a path (any scheme), and the path as it takes it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, through Hadoop's file system (works for any scheme)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(conf).exists(hpath)
+    """Whether a path exists."""
+    files, hpath = _file_system(spark, path)
+    return files.exists(hpath)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a path is an existing folder."""
-    if not path_exists(spark, path):
-        return False
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory()
+    files, hpath = _file_system(spark, path)
+    return files.exists(hpath) and files.getFileStatus(hpath).isDirectory()
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it does not exist."""
+    files, hpath = _file_system(spark, folder)
+    return [status.getPath().getName() for status in files.listStatus(hpath)] if files.exists(hpath) else []
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that appears whole or not at all; an existing file is an error."""
+    folder, _, name = path.rpartition("/")
+    files, target = _file_system(spark, path)
+    _, aside = _file_system(spark, join(folder, f".{name}.{uuid.uuid4().hex}"))
+    stream = files.create(aside)
+    stream.write(bytearray(text, "utf-8"))
+    stream.close()
+    if files.exists(target) or not files.rename(aside, target):
+        raise FileExistsError(f"{path} exists: another job wrote it")
+
+
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller made itself."""
+    files, hpath = _file_system(spark, path)
+    files.delete(hpath, True)
 
 
 __all__ = [
     "CHECKPOINT_KEY",
+    "delete_path",
     "ensure_checkpoint_dir",
+    "file_names",
     "is_folder",
     "join",
     "local_path",
     "new_output_dir",
     "path_exists",
     "shared_root",
+    "write_new_text",
 ]

@@ -4,12 +4,13 @@ Every job reads a folder of Parquet files as a stream (new files are picked up
 as they land), keeps its progress in a checkpoint folder, and writes its
 output idempotently:
 
-* ``foreachBatch`` jobs either write each micro-batch to its own
-  ``batch=<id>`` folder with overwrite, or replace the rows the batch changed
-  in a table partitioned by month. Either way, a micro-batch replayed after a
-  failure leaves the same result instead of counting twice.
-* File sinks record committed batches in their own log, which gives
-  exactly-once output by construction.
+* Jobs that append write each micro-batch to its own ``batch=<id>`` folder with
+  overwrite.
+* The revenue job replaces the rows a batch changed and publishes the touched
+  months as one new version of its table.
+
+Either way, a micro-batch replayed after a failure leaves the same result
+instead of counting twice.
 
 A stopped job started again with the same checkpoint resumes after the last
 committed batch, with no loss and no duplicate.
@@ -20,16 +21,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from shelfwise.functions.dates import parse_invoice_time
+from shelfwise.published import PublishedTable
 from shelfwise.schema import FEED_SCHEMA, INVOICE_COLUMNS, INVOICE_SCHEMA, FLAT_FIELDS
 from shelfwise.sources.feed import feed_records
-from shelfwise.storage import ensure_checkpoint_dir, is_folder, join, path_exists
+from shelfwise.storage import is_folder, join, path_exists
 
 FEED_RECORD_COLUMNS = (
     ["feed_offset", "received_at", "id", "fetched_at"] + [name for name, _ in FLAT_FIELDS] + ["release_date"]
 )
 
+# A stored invoice line: its columns, then those that name its folder.
+STORED_LINE_SCHEMA = StructType([*INVOICE_SCHEMA.fields]).add("batch", "long").add("month", "date")
+
 
 def read_stream(spark: SparkSession, folder: str, schema, file_name: str | None = None, max_files: int | None = None):
     """A stream over the Parquet files of a folder, or over its table ``file_name``, a file or a folder of them."""
@@ -104,6 +110,36 @@ def read_feed_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 # --- invoice de-duplication ---------------------------------------------------------------
 
 
+def write_new_lines(lines_path: str):
+    """foreachBatch handler: append the lines of one micro-batch that no earlier one held.
+
+    Lines are stored by micro-batch and invoice month. Copies agree in their date
+    text, so only the stored months that the batch touches are searched for them.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        month = F.trunc(F.to_date(parse_invoice_time("InvoiceDate")), "month")
+        lines = batch.dropDuplicates(INVOICE_COLUMNS).withColumn("month", month).persist()
+        try:
+            fresh = lines
+            if path_exists(batch.sparkSession, lines_path):
+                # Months touched by one micro-batch: bounded by the span of dates it covers.
+                months = [r.month for r in lines.select("month").distinct().collect()]
+                touched = F.col("month").isin([m for m in months if m is not None])
+                if None in months:
+                    touched = touched | F.col("month").isNull()
+                stored = batch.sparkSession.read.schema(STORED_LINE_SCHEMA).parquet(lines_path)
+                known = stored.where((F.col("batch") < batch_id) & touched).select(*lines.columns)
+                fresh = lines.subtract(known)
+            fresh.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(
+                join(lines_path, f"batch={batch_id}")
+            )
+        finally:
+            lines.unpersist()
+
+    return handle
+
+
 def start_invoice_dedup(
     spark: SparkSession,
     source_dir: str,
@@ -114,26 +150,21 @@ def start_invoice_dedup(
 ) -> StreamingQuery:
     """Append each distinct invoice line once, however far apart its copies arrive.
 
-    ``dropDuplicates`` without a watermark remembers every line seen, so a
-    copy arriving months later is still dropped. That state grows with the
-    number of distinct lines; run it on the RocksDB state store
-    (``spark.sql.streaming.stateStore.providerClass``) so it lives on local
-    disk and in checkpoints rather than in executor memory.
+    The lines under ``out_dir/lines`` are themselves the memory of what has been
+    seen, so the stream holds no state that grows with them.
     """
     stream = read_stream(spark, source_dir, INVOICE_SCHEMA, file_name, max_files)
-    distinct = stream.dropDuplicates(INVOICE_COLUMNS)
-    writer = (
-        distinct.writeStream.format("parquet")
-        .option("path", join(out_dir, "lines"))
-        .option("checkpointLocation", join(out_dir, "checkpoint"))
-        .outputMode("append")
+    writer = stream.writeStream.foreachBatch(write_new_lines(join(out_dir, "lines"))).option(
+        "checkpointLocation", join(out_dir, "checkpoint")
     )
     return _trigger(writer, available_now).start()
 
 
 def read_dedup_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All distinct lines appended so far by ``start_invoice_dedup``."""
-    return spark.read.schema(INVOICE_SCHEMA).parquet(join(out_dir, "lines"))
+    """All distinct lines appended so far by ``start_invoice_dedup``; no rows before the first batch."""
+    if not path_exists(spark, join(out_dir, "lines")):
+        return spark.createDataFrame([], INVOICE_SCHEMA)
+    return spark.read.schema(STORED_LINE_SCHEMA).parquet(join(out_dir, "lines")).select(*INVOICE_COLUMNS)
 
 
 # --- daily revenue per stock code ----------------------------------------------------------
@@ -144,32 +175,30 @@ def write_revenue_updates(table_path: str):
 
     The table is partitioned by month. In update mode a batch carries the
     full running totals of every (day, stock code) it changed, so those rows
-    replace the stored ones. Only the touched months are read and rewritten
-    (dynamic partition overwrite). The merged rows are checkpointed first,
-    so the write never reads the files it replaces, and replaying a batch
-    after a failure gives the same table.
+    replace the stored ones, and only the touched months are read and written
+    anew. They are published together (see ``PublishedTable``): a batch that
+    stops half-way leaves the table as it was, and replaying one gives the same
+    table.
     """
+    table = PublishedTable(table_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ensure_checkpoint_dir(spark)
-        changed = batch.withColumn("month", F.trunc("day", "month")).checkpoint(eager=True)
-        # Months touched by one micro-batch: bounded by the span of dates it covers.
-        months = [r.month for r in changed.select("month").distinct().collect()]
-        if not months:
-            return
-        merged = changed
-        if path_exists(spark, table_path):
-            stored = spark.read.parquet(table_path).where(F.col("month").isin(months))
-            kept = stored.join(changed.select("day", "StockCode"), ["day", "StockCode"], "left_anti")
-            merged = kept.select(*changed.columns).unionByName(changed).checkpoint(eager=True)
-        (
-            merged.hint("rebalance", "month")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month")
-            .parquet(table_path)
-        )
+        changed = batch.withColumn("month", F.trunc("day", "month")).persist()
+        try:
+            # Months touched by one micro-batch: bounded by the span of dates it covers.
+            months = [r.month for r in changed.select("month").distinct().collect()]
+            if not months:
+                return
+            merged = changed
+            if table.exists(spark):
+                stored = table.read(spark).where(F.col("month").isin(months)).alias("stored")
+                same_group = F.expr("stored.day = changed.day AND stored.StockCode <=> changed.StockCode")
+                kept = stored.join(changed.alias("changed"), same_group, "left_anti")
+                merged = kept.unionByName(changed)
+            table.publish(merged, "month")
+        finally:
+            changed.unpersist()
 
     return handle
 
@@ -212,6 +241,7 @@ def start_invoice_revenue(
 
 def read_invoice_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current daily revenue table kept by ``start_invoice_revenue``; no rows until a line counts."""
-    if not path_exists(spark, join(out_dir, "revenue")):
+    table = PublishedTable(join(out_dir, "revenue"))
+    if not table.exists(spark):
         return spark.createDataFrame([], "day date, StockCode string, units bigint, revenue double, lines bigint")
-    return spark.read.parquet(join(out_dir, "revenue")).select("day", "StockCode", "units", "revenue", "lines")
+    return table.read(spark).select("day", "StockCode", "units", "revenue", "lines")

@@ -454,8 +454,7 @@ def test_segments_separate_planted_niches(spark, small_dir):
 def test_feed_merged_in_two_parts_equals_one_merge(spark, small_dir, tmp_path):
     from pyspark.sql import functions as F
 
-    from shelfwise.operators import nested
-    from shelfwise.plans.ingest import merge_feed
+    from shelfwise.plans.ingest import create_version_table, merge_feed
     from shelfwise.schema import FLAT_COLUMNS
     from shelfwise.sources.tables import read_catalog
 
@@ -465,7 +464,7 @@ def test_feed_merged_in_two_parts_equals_one_merge(spark, small_dir, tmp_path):
     for name, batches in (("once", [records]), ("twice", [records.where(F.col("feed_offset") <= half),
                                                           records.where(F.col("feed_offset") > half)])):
         table = str(tmp_path / name)
-        nested.flatten_catalog(read_catalog(spark, small_dir)).write.parquet(table)
+        create_version_table(read_catalog(spark, small_dir), table)
         for batch in batches:
             merged = merge_feed(spark, table, batch)
         results.append(sorted(map(tuple, merged.select(*FLAT_COLUMNS, "fetched_at").collect()), key=repr))
@@ -479,7 +478,7 @@ def test_merge_rewrites_only_touched_buckets(spark, small_dir, tmp_path):
     from shelfwise.sources.tables import read_catalog
 
     table = str(tmp_path / "versions")
-    create_version_table(read_catalog(spark, small_dir), table)
+    create_version_table(read_catalog(spark, small_dir), table, buckets=64)
 
     def files():
         out = {}
@@ -492,13 +491,13 @@ def test_merge_rewrites_only_touched_buckets(spark, small_dir, tmp_path):
 
     before = files()
     few = feed_records(read_feed(spark, small_dir)).where("ok").orderBy("feed_offset").limit(3)
-    touched = {f"bucket={r.b}" for r in few.select(id_bucket().alias("b")).collect()}
-    merge_feed(spark, table, few)
+    touched = {f"bucket={r.b}" for r in few.select(id_bucket(64).alias("b")).collect()}
+    merged = merge_feed(spark, table, few)
     after = files()
     untouched = {p: t for p, t in before.items() if os.path.basename(os.path.dirname(p)) not in touched}
     assert untouched and all(after.get(p) == t for p, t in untouched.items())
     assert {os.path.basename(os.path.dirname(p)) for p in set(after) - set(before)} <= touched
-    assert spark.read.parquet(table).where(F.col("fetched_at").isNotNull()).count() >= 1
+    assert merged.where(F.col("fetched_at").isNotNull()).count() >= 1
 
 
 def test_heavy_hitters_bounds_under_heavy_pruning(spark):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from shelfwise.operators.profiling import leaf_types
-from shelfwise.plans import catalog, ingest
+from shelfwise.plans import catalog, genres, ingest
 from shelfwise.plans.catalog import EXPLODE_CATEGORIES_SQL, FLATTEN_CATALOG_SQL, PLATFORM_FLAGS_SQL
 from shelfwise.schema import CATALOG_SCHEMA
 from shelfwise.sources.json_files import scan_json_inferred, scan_json_options, write_json_lines
@@ -14,7 +14,9 @@ from tests.compare import assert_same
 
 
 def test_inferred_json_schema_matches_declared_leaves(spark, small_dir, tmp_out):
-    listed = catalog.scan_catalog_json_inferred(spark, small_dir, os.path.join(tmp_out, "json")).collect()
+    target = os.path.join(tmp_out, "json")
+    write_json_lines(read_catalog(spark, small_dir), target)
+    listed = catalog.exported_leaf_types(spark, target).collect()
     got = {r.path: r.data_type for r in listed}
     declared = dict(leaf_types(spark.createDataFrame([], CATALOG_SCHEMA)))
     assert got == declared and len(got) == 18
@@ -29,6 +31,11 @@ def test_declared_json_scan_is_an_exact_round_trip(spark, small_dir, tmp_out):
     assert scan_json_inferred(spark, target).count() == raw.count()
 
 
+def test_jobs_read_an_exported_catalog(spark, small_dir, tmp_out):
+    write_json_lines(read_catalog(spark, small_dir), os.path.join(tmp_out, "game_catalog.json"))
+    assert_same(genres.genre_report(spark, tmp_out), small_dir, genres.GENRE_REPORT_SQL)
+
+
 def test_ingest_publishes_flat_and_side_tables(spark, small_dir, tmp_out):
     flat = ingest.catalog_ingest(spark, small_dir, tmp_out)
     assert_same(flat, small_dir, FLATTEN_CATALOG_SQL)
