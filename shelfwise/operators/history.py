@@ -92,3 +92,36 @@ def price_change_log(raw: DataFrame, records: DataFrame, partitions: int | None
         F.col("prev_price").alias("old_price"),
         F.col("price").alias("new_price"),
     )
+
+
+def review_growth(records: DataFrame) -> DataFrame:
+    """Reviews gained per title and day between its first and last fetched version.
+
+    Takes parsed feed records. Versions without a fetch time or a review count are left
+    out, and of versions fetched at the same time the one delivered last counts. Titles
+    with a single version have no growth and give no row.
+    """
+    usable = records.where(F.col("ok") & F.col("fetched_at").isNotNull()).select(
+        "id", "fetched_at", "feed_offset", "name", (F.col("positive") + F.col("negative")).alias("reviews")
+    )
+    versions = (
+        usable.where(F.col("reviews").isNotNull())
+        .groupBy("id", "fetched_at")
+        .agg(F.max_by(F.struct("name", "reviews"), "feed_offset").alias("version"))
+    )
+    ends = versions.groupBy("id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("versions"),
+        F.min(F.struct("fetched_at", "version")).alias("first"),
+        F.max(F.struct("fetched_at", "version")).alias("last"),
+    )
+    days = (F.unix_micros("last.fetched_at") - F.unix_micros("first.fetched_at")) / 86_400_000_000
+    gained = F.col("last.version.reviews") - F.col("first.version.reviews")
+    return ends.where(F.col("versions") > 1).select(
+        "id",
+        F.col("last.version.name").alias("name"),
+        "versions",
+        F.col("first.fetched_at").alias("first_fetched"),
+        F.col("last.fetched_at").alias("last_fetched"),
+        gained.alias("reviews_gained"),
+        (gained / days).alias("gained_per_day"),
+    )

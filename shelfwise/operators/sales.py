@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.dates import parse_invoice_time, parse_release_date
 from shelfwise.functions.tokens import strip_space
 from shelfwise.operators.genres import title_tokens
+from shelfwise.storage import ensure_checkpoint_dir
 
 
 def is_cancellation(invoice_no: Column | None = None) -> Column:
@@ -202,3 +203,88 @@ def sales_by_release_year(lines: DataFrame, raw: DataFrame) -> DataFrame:
             F.sum("revenue").cast("double").alias("revenue"),
         )
     )
+
+
+def price_elasticity_by_title(lines: DataFrame, raw: DataFrame) -> DataFrame:
+    """How strongly each catalog title's sales react to its price.
+
+    Lines with a positive quantity and price are summed by title and calendar month.
+    ``elasticity`` is the slope of log units on log mean price over the title's months,
+    all weighing the same: -2 means that a price 1% lower goes with 2% more units. It is
+    NULL if the monthly prices are the same but for rounding error.
+    """
+    month = F.trunc(F.to_date(parse_invoice_time("InvoiceDate")), "month")
+    monthly = (
+        lines.where((F.col("Quantity") > 0) & (F.col("UnitPrice") > 0))
+        .withColumn("month", month)
+        .where(F.col("month").isNotNull())
+        .groupBy("StockCode", "month")
+        .agg(
+            F.sum("Quantity").alias("units"),
+            F.avg("UnitPrice").alias("price"),
+            F.min("UnitPrice").alias("lowest"),
+            F.max("UnitPrice").alias("highest"),
+        )
+    )
+    known = monthly.join(catalog_ids(raw).withColumnRenamed("id", "StockCode"), "StockCode", "left_semi")
+    price_moved = F.max("price") > F.min("price") * (1 + 1e-9)
+    return known.groupBy("StockCode").agg(
+        F.count(F.lit(1)).cast("bigint").alias("months"),
+        F.min("lowest").alias("min_price"),
+        F.max("highest").alias("max_price"),
+        F.when(price_moved, F.regr_slope(F.ln("units"), F.ln("price"))).alias("elasticity"),
+    )
+
+
+def sales_after_release(lines: DataFrame, raw: DataFrame) -> DataFrame:
+    """Units and revenue by months since release, over all titles that reached that age.
+
+    The sales period runs from the first to the last month in which any line is dated.
+    ``titles`` counts every title that has the age in some month of the period, sold or
+    not, so ``units_per_title`` is what a new title can expect. A title's release is its
+    earliest date in the catalog; lines from before the release month are left out.
+    Lines are summed by title and month before they meet the catalog.
+    """
+    ensure_checkpoint_dir(lines.sparkSession)
+
+    def month_number(time: Column) -> Column:
+        return F.year(time) * 12 + F.month(time)
+
+    counts = F.col("Quantity").isNotNull() & F.col("UnitPrice").isNotNull()
+    monthly = (
+        lines.withColumn("month", month_number(parse_invoice_time("InvoiceDate")))
+        .where(F.col("month").isNotNull())
+        .groupBy("StockCode", "month")
+        .agg(
+            F.sum(F.when(counts, F.col("Quantity"))).alias("units"),
+            F.sum(F.col("Quantity") * F.col("UnitPrice")).alias("revenue"),
+        )
+        .checkpoint()
+    )
+    released = month_number(parse_release_date(F.col("data").getField("release_date")))
+    titles = raw.groupBy("id").agg(F.min(released).alias("released")).where(F.col("released").isNotNull())
+    period = monthly.agg(F.min("month").alias("first"), F.max("month").alias("last"))
+    ages = F.sequence(F.greatest(F.col("first") - F.col("released"), F.lit(0)), F.col("last") - F.col("released"))
+    # One row per release month meets the single row of the period.
+    reached = (
+        titles.groupBy("released")
+        .agg(F.count(F.lit(1)).alias("titles"))
+        .join(F.broadcast(period), F.col("released") <= F.col("last"))
+        .select(F.explode(ages).alias("age"), "titles")
+        .groupBy("age")
+        .agg(F.sum("titles").alias("titles"))
+    )
+    sold = (
+        monthly.join(titles, monthly["StockCode"] == titles["id"])
+        .where(F.col("month") >= F.col("released"))
+        .groupBy((F.col("month") - F.col("released")).alias("age"))
+        .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+    )
+    units = F.coalesce("units", F.lit(0)).cast("bigint")
+    return reached.join(sold, "age", "left").select(
+        F.col("age").cast("int").alias("age"),
+        F.col("titles").cast("bigint").alias("titles"),
+        units.alias("units"),
+        F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
+        (units / F.col("titles")).alias("units_per_title"),
+    )

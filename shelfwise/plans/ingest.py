@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from shelfwise.operators import history, nested, quality
 from shelfwise.plans.duckdb_sql import FEED_DOCS, FLAT, json_bigint, json_text, num, release, strip
 from shelfwise.published import PublishedTable
-from shelfwise.schema import FLAT_COLUMNS
+from shelfwise.schema import CATALOG_SCHEMA, FLAT_COLUMNS
 from shelfwise.sources.feed import feed_records, parse_feed
-from shelfwise.sources.tables import read_catalog, read_feed
+from shelfwise.sources.json_files import broken_lines, scan_json_options
+from shelfwise.sources.tables import read_catalog, read_feed, table_path
 from shelfwise.storage import join, new_output_dir
 
 
@@ -39,6 +40,19 @@ def catalog_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return ingest_catalog(spark, read_catalog(spark, data_dir), out_dir or new_output_dir(spark, "catalog-ingest"))
 
 
+def catalog_json_ingest(spark: SparkSession, json_path: str, out_dir: str | None = None) -> DataFrame:
+    """Load a catalog delivered as JSON Lines; return it with one column per leaf field.
+
+    Writes ``game_catalog.parquet``, the nested table, so that every catalog job can
+    run on the output folder, and ``quarantine``, the text of broken lines.
+    """
+    out = out_dir or new_output_dir(spark, "catalog-json-ingest")
+    records = scan_json_options(spark, json_path, schema=CATALOG_SCHEMA)
+    records.write.parquet(table_path(out, "game_catalog"))
+    broken_lines(spark, json_path).write.parquet(join(out, "quarantine"))
+    return nested.flatten_leaves(read_catalog(spark, out))
+
+
 def catalog_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check every record against the field rules; publish quarantine and clean tables.
 
@@ -117,6 +131,11 @@ def feed_price_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.price_change_log(read_catalog(spark, data_dir), feed_records(read_feed(spark, data_dir)))
 
 
+def title_review_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews gained per title, in all and per day, between its first and last fetched version."""
+    return history.review_growth(feed_records(read_feed(spark, data_dir)))
+
+
 # Reference SQL (DuckDB, over views named after the tables).
 
 CATALOG_INGEST_SQL = f"SELECT {FLAT} FROM game_catalog"
@@ -187,3 +206,13 @@ WITH feed AS (SELECT * FROM ({_feed_sql()})),
            FROM v WINDOW w AS (PARTITION BY id ORDER BY stage, fetched_at, feed_offset))
 SELECT id, fetched_at AS changed_at, old_price, price AS new_price
 FROM o WHERE prev_stage IS NOT NULL AND old_price IS DISTINCT FROM price"""
+
+TITLE_REVIEW_GROWTH_SQL = f"""
+WITH v AS (SELECT id, fetched_at, max_by(name, feed_offset) AS name, max_by(positive + negative, feed_offset) AS reviews
+           FROM (SELECT * REPLACE (coalesce(name, chr(0)) AS name) FROM ({_feed_sql()}))
+           WHERE fetched_at IS NOT NULL AND positive IS NOT NULL AND negative IS NOT NULL GROUP BY ALL)
+SELECT id, nullif(max_by(name, fetched_at), chr(0)) AS name, count(*) AS versions, min(fetched_at) AS first_fetched,
+       max(fetched_at) AS last_fetched, CAST(max_by(reviews, fetched_at) - min_by(reviews, fetched_at) AS BIGINT)
+         AS reviews_gained,
+       reviews_gained * 86400e6 / (epoch_us(last_fetched) - epoch_us(first_fetched)) AS gained_per_day
+FROM v GROUP BY id HAVING count(*) > 1"""

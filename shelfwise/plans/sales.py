@@ -118,6 +118,16 @@ def sales_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.sales_by_release_year(read_invoices(spark, data_dir), read_catalog(spark, data_dir))
 
 
+def price_elasticity_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per title: months with sales, price range, and how strongly monthly units react to the price."""
+    return sales.price_elasticity_by_title(read_invoices(spark, data_dir), read_catalog(spark, data_dir))
+
+
+def sales_after_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per number of months since release: titles that old, their units and revenue, and units per title."""
+    return sales.sales_after_release(read_invoices(spark, data_dir), read_catalog(spark, data_dir))
+
+
 # Reference SQL (DuckDB, over views named after the tables).
 
 _LINES = "InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country"
@@ -223,6 +233,32 @@ WITH {_PER_TITLE},
 SELECT release_year, count(*) AS titles, CAST(sum(units) AS BIGINT) AS units, sum(revenue) AS revenue
 FROM per_title JOIN ty USING (id) GROUP BY release_year"""
 
+PRICE_ELASTICITY_BY_TITLE_SQL = f"""
+WITH m AS (SELECT StockCode, date_trunc('month', {invoice_time('InvoiceDate')}) AS month, sum(Quantity) AS units,
+                  avg(UnitPrice) AS price, min(UnitPrice) AS lowest, max(UnitPrice) AS highest
+           FROM invoice_lines
+           WHERE Quantity > 0 AND UnitPrice > 0 AND ({invoice_time('InvoiceDate')}) IS NOT NULL
+             AND StockCode IN (SELECT id FROM game_catalog)
+           GROUP BY 1, 2)
+SELECT StockCode, count(*) AS months, min(lowest) AS min_price, max(highest) AS max_price,
+       CASE WHEN max(price) > min(price) * (1 + 1e-9) THEN regr_slope(ln(units), ln(price)) END AS elasticity
+FROM m GROUP BY StockCode"""
+
+SALES_AFTER_RELEASE_SQL = f"""
+WITH t AS (SELECT id, min(date_trunc('month', {release('data.release_date')})) AS released FROM game_catalog
+           GROUP BY id HAVING min({release('data.release_date')}) IS NOT NULL),
+     l AS (SELECT *, date_trunc('month', {invoice_time('InvoiceDate')}) AS month FROM invoice_lines),
+     months AS (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month FROM l),
+     reached AS (SELECT datediff('month', released, month) AS age, count(DISTINCT id) AS titles
+                 FROM t JOIN months ON month >= released GROUP BY 1),
+     sold AS (SELECT datediff('month', released, month) AS age, sum(Quantity) AS units,
+                     sum(Quantity * UnitPrice) AS revenue
+              FROM l JOIN t ON StockCode = id AND month >= released
+              WHERE Quantity IS NOT NULL AND UnitPrice IS NOT NULL GROUP BY 1)
+SELECT CAST(age AS INTEGER) AS age, titles, CAST(coalesce(units, 0) AS BIGINT) AS units,
+       coalesce(revenue, 0) AS revenue, coalesce(units, 0) / titles AS units_per_title
+FROM reached LEFT JOIN sold USING (age)"""
+
 
 def _describe_sql() -> str:
     numeric = {"Quantity", "UnitPrice", "CustomerID"}

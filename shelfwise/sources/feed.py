@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from shelfwise.functions.dates import parse_release_date
 from shelfwise.schema import FEED_PAYLOAD_SCHEMA, FLAT_FIELDS, TEXT_FIELDS
+from shelfwise.sources.json_files import is_json_object
 
 # JSON value types that a text field accepts (numbers are taken as their text).
 _TEXT_TYPES = ("STRING", "BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
@@ -37,19 +38,11 @@ def _text_schema(schema: T.StructType) -> T.StructType:
     return T.StructType(fields)
 
 
-def is_json_object(column: str = "payload") -> Column:
-    """True when the text is one well-formed JSON object and nothing else."""
-    text = F.col(column)
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    strict = F.try_parse_json(text).isNotNull()
-    return F.coalesce(F.json_object_keys(text).isNotNull() & alone & strict, F.lit(False))
-
-
 def _with_payload(feed: DataFrame) -> DataFrame:
     """Add ``parsed``, ``record`` (declared types) and ``texts`` (text fields as written)."""
     return feed.select(
         *(name for name in ("feed_offset", "received_at", "payload") if name in feed.columns),
-        is_json_object().alias("parsed"),
+        is_json_object("payload").alias("parsed"),
         F.from_json("payload", FEED_PAYLOAD_SCHEMA).alias("record"),
         F.from_json("payload", _text_schema(FEED_PAYLOAD_SCHEMA)).alias("texts"),
     )

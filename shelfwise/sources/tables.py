@@ -32,7 +32,8 @@ def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw nested catalog: ``id`` and the ``data`` record.
 
     A folder without ``game_catalog.parquet`` may hold the store's own export
-    instead: ``game_catalog.json``, JSON Lines in a file or a folder of files.
+    instead: ``game_catalog.json``, JSON Lines in a file or a folder of files. Broken
+    lines of an export are left out.
     """
     exported = join(data_dir, "game_catalog.json")
     if not path_exists(spark, table_path(data_dir, "game_catalog")) and path_exists(spark, exported):

@@ -96,3 +96,17 @@ def test_feed_fields_of_the_wrong_json_type(spark):
     rec = records[0]
     assert (rec.name, rec.genre, rec.discount, rec.negative) == (None, None, "9.5", 3)
     assert rec.fetched_at.isoformat() in ("2023-01-02T02:04:05",)
+
+
+def test_json_catalog_is_loaded_and_broken_lines_kept_apart(spark, tmp_out):
+    # Made-up catalog lines: two records, truncated JSON, two objects in a line, text after one, an array.
+    broken = ['{"id": ', '{"id": "3"}{"id": "4"}', '{"id": "5"} x', "[1]"]
+    lines = ['{"id":"1","data":{"price":"0999","categories":[]}}', '{"id":"2"}', *broken]
+    export = os.path.join(tmp_out, "export")
+    spark.createDataFrame([(line,) for line in lines], "line string").write.text(export)
+    loaded = {row.id: row for row in ingest.catalog_json_ingest(spark, export, os.path.join(tmp_out, "loaded")).collect()}
+    assert set(loaded) == {"1", "2"} and loaded["2"].data_price is None
+    assert (loaded["1"].data_price, loaded["1"].data_categories) == ("0999", [])
+    quarantine = spark.read.parquet(os.path.join(tmp_out, "loaded", "quarantine")).collect()
+    assert sorted(row.line for row in quarantine) == sorted(broken)
+    assert catalog.platform_flags(spark, os.path.join(tmp_out, "loaded")).count() == 2
