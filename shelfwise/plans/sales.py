@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import parse_invoice_time
-from shelfwise.operators import filters, profiling, quality, sales
+from shelfwise.operators import audiences, filters, profiling, quality, sales
 from shelfwise.plans.duckdb_sql import invoice_time, release, strip, tokens
 from shelfwise.schema import INVOICE_COLUMNS
 from shelfwise.sources.tables import read_catalog, read_invoices
@@ -128,6 +128,11 @@ def sales_after_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.sales_after_release(read_invoices(spark, data_dir), read_catalog(spark, data_dir))
 
 
+def title_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per title, the 15 other titles that share most of its buyers."""
+    return audiences.title_audience_overlap(read_invoices(spark, data_dir), read_catalog(spark, data_dir))
+
+
 # Reference SQL (DuckDB, over views named after the tables).
 
 _LINES = "InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country"
@@ -259,6 +264,19 @@ SELECT CAST(age AS INTEGER) AS age, titles, CAST(coalesce(units, 0) AS BIGINT) A
        coalesce(revenue, 0) AS revenue, coalesce(units, 0) / titles AS units_per_title
 FROM reached LEFT JOIN sold USING (age)"""
 
+TITLE_AUDIENCE_OVERLAP_SQL = """
+WITH b AS (SELECT DISTINCT StockCode, CustomerID FROM invoice_lines
+           WHERE Quantity > 0 AND UnitPrice > 0 AND CustomerID IS NOT NULL
+             AND StockCode IN (SELECT id FROM game_catalog)),
+     n AS (SELECT StockCode, count(*) AS n FROM b GROUP BY 1),
+     s AS (SELECT x.StockCode, y.StockCode AS other_code, count(*) AS shared
+           FROM b x JOIN b y ON x.CustomerID = y.CustomerID AND x.StockCode <> y.StockCode GROUP BY ALL),
+     o AS (SELECT s.*, shared / (n.n + m.n - shared) AS overlap
+           FROM s JOIN n USING (StockCode) JOIN n m ON m.StockCode = other_code)
+SELECT StockCode, CAST(row_number() OVER w AS INTEGER) AS rank, other_code, shared, overlap
+FROM o WINDOW w AS (PARTITION BY StockCode ORDER BY overlap DESC, shared DESC, other_code)
+QUALIFY rank <= 15"""
+
 
 def _describe_sql() -> str:
     numeric = {"Quantity", "UnitPrice", "CustomerID"}
