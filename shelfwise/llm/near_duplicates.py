@@ -165,36 +165,45 @@ def fingerprint_links(marks: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
     return pairs.select("left", "right").mapInArrow(compare, "a bigint, b bigint")
 
 
+def _groups(marks: DataFrame, max_distance: int) -> tuple[DataFrame, DataFrame]:
+    """The ``root`` of each distinct fingerprint, and each root's ``first`` document: smallest id, then text hash."""
+    # An id that is NULL comes after all others.
+    place = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash")
+    distinct = marks.groupBy("fingerprint").agg(F.min(place).alias("first")).checkpoint()
+    roots = connected_components(fingerprint_links(distinct, max_distance))
+    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
+    ).checkpoint()
+    return rooted.select("fingerprint", "root"), rooted.groupBy("root").agg(F.min("first").alias("first")).checkpoint()
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns one
-    row per document: ``doc_id``, ``text_hash``, ``fingerprint`` (bigint) and
+    row per document: ``doc_id``, ``text_hash``, ``fingerprint`` (bigint),
     ``component_id``, the smallest ``doc_id`` of its group, NULL only if all of the
-    group's ids are. NULL and empty texts share fingerprint 0 and so one group.
+    group's ids are, and ``root``, a fingerprint of the group that no other group has,
+    also where ids repeat. NULL and empty texts share fingerprint 0 and so one group.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     marks = fingerprints(docs, shingle_words).checkpoint()
-    distinct = marks.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")).checkpoint()
-    roots = connected_components(fingerprint_links(distinct, max_distance))
-    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "smallest", F.coalesce("root", "fingerprint").alias("root")
-    ).checkpoint()
-    groups = rooted.groupBy("root").agg(F.min("smallest").alias("component_id")).checkpoint()
-    named = rooted.join(groups, "root").select("fingerprint", "component_id")
-    return marks.join(named, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
+    rooted, groups = _groups(marks, max_distance)
+    named = rooted.join(groups, "root").select("fingerprint", F.col("first.doc_id").alias("component_id"), "root")
+    return marks.join(named, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id", "root")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep one document of each group, the one with the smallest ``doc_id``.
+    """Keep one document of each group, the one with the smallest ``doc_id``, then the smallest text hash.
 
-    All columns of ``docs`` stay. Of rows that repeat the id kept, one stays.
+    All columns of ``docs`` stay. Ids may repeat or be NULL. Of rows that repeat the
+    id and text kept, one stays.
     """
-    groups = near_duplicates(docs, shingle_words, max_distance)
-    smallest = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = smallest.groupBy("doc_id").agg(F.min("text_hash").alias("text_hash"))
+    ensure_checkpoint_dir(docs.sparkSession)
+    _, groups = _groups(fingerprints(docs, shingle_words).checkpoint(), max_distance)
+    kept = groups.select("first.doc_id", "first.text_hash")
     return join_rows(docs, kept, "left_semi").dropDuplicates(["row_id", "row_hash"]).select("doc.*")

@@ -126,6 +126,15 @@ def test_links_connect_what_all_pairs_connect(spark):
         assert len(pairs) == len(set(group.values())) == len({root for _, root in pairs})
 
 
+def test_every_group_keeps_a_document_when_ids_repeat_or_are_null(spark):
+    texts = [sentence(seed) for seed in range(40, 46)]
+    ids = [None, None, 1, 1, 1, 2]
+    rows = [(doc_id, text) for doc_id, text in zip(ids, texts)] + [(7, texts[0]), (3, texts[2]), (None, texts[5])]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(row.text for row in kept) == sorted(texts)
+    assert {row.text: row.doc_id for row in kept} == dict(zip(texts, [7, None, 1, 1, 1, 2]))
+
+
 def test_contamination_matches_every_window(spark):
     items = [sentence(100 + n, 30) for n in range(6)] + ["short item here"]
     edits = random.Random(5)
