@@ -1,12 +1,8 @@
 """Delete lines that repeat earlier ones, within a document or across the corpus.
 
-Lines are hashed, and every stretch of lines with at least ``NOISE_WORDS`` words
-is a candidate fingerprint. Winnowing keeps the smallest hash of each window of
-``SURE_WORDS`` words, so repeats of that length always share a fingerprint and
-pages of many short lines give few. Each fingerprint is joined with its first
-occurrence in the corpus, the match is extended line by line in both directions,
-and all of it but the first occurrence goes. Every line deleted equals a line
-that stays, so no content is lost.
+Every line with a word is hashed, whatever its length. The first occurrence of
+each hash in the corpus is found by an aggregation and joined back, and all other
+occurrences go. Every line deleted equals a line that stays, so no content is lost.
 """
 
 from __future__ import annotations
@@ -16,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -25,16 +21,13 @@ from shelfwise.llm.rows import join_rows
 from shelfwise.llm.source_mixing import WHITE_SPACE
 from shelfwise.storage import ensure_checkpoint_dir
 
-NOISE_WORDS = 8
-SURE_WORDS = 16
 _IN_WORD = byte_classes(letters=1, digits=1, marks=1, other=1)
 _IN_WORD[[*range(9), *range(14, 32), 127]] = 1
 _NEWLINE = 10
-_CONTEXT = pa.list_(pa.int64())
 
 
-def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of each line with a word: its text's row, its hash without outer space, and its number of words."""
+def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of each line with a word: its text's row, and its hash without outer space."""
     starts, ends = stretches(_IN_WORD[data], offsets)
     breaks = np.flatnonzero(data == _NEWLINE)
     rows = np.searchsorted(offsets, starts, side="right") - 1
@@ -43,48 +36,11 @@ def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     new[1:-1] = (rows[1:] != rows[:-1]) | (breaks_before[1:] != breaks_before[:-1])
     edges = np.flatnonzero(new)
     first, last = edges[:-1], edges[1:] - 1
-    return rows[first], stretch_hashes(data, starts[first], ends[last]), np.diff(edges)
-
-
-def winnow(rows: np.ndarray, hashes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Choose fingerprints: first line, line after the last, and hash of each chosen stretch of lines."""
-    count = len(rows)
-    before = np.concatenate([[0], np.cumsum(words)])
-    text_end = np.searchsorted(rows, rows, side="right")
-    stops = np.searchsorted(before, before[:-1] + NOISE_WORDS)
-    starts = np.flatnonzero(stops <= text_end)
-    stops = np.minimum(stops, count)
-    stretch = np.full(count, np.iinfo(np.uint64).max, np.uint64)
-    stretch[starts] = stretch_hashes(hashes, starts, stops[starts])
-    chosen = starts.copy()
-    for step in range(1, SURE_WORDS):
-        other = np.minimum(starts + step, count - 1)
-        inside = (starts + step < text_end[starts]) & (before[stops[other]] - before[starts] <= SURE_WORDS)
-        better = inside & (stops[other] <= text_end[starts]) & (stretch[other] <= stretch[chosen])
-        if not inside.any():
-            break
-        chosen = np.where(better, other, chosen)
-    chosen = np.unique(chosen)
-    return chosen, stops[chosen], stretch[chosen]
-
-
-def _neighbours(
-    hashes: np.ndarray, rows: np.ndarray, words: np.ndarray, at: np.ndarray, owner: np.ndarray, step: int
-) -> pa.Array:
-    """Hashes of the lines next to ``at``, nearest first, as far as a window reaches."""
-    lists = []
-    for place, row in zip(at.tolist(), owner.tolist()):
-        near, reach = [], 0
-        while 0 <= place < len(rows) and rows[place] == row and reach < SURE_WORDS:
-            near.append(hashes[place])
-            reach += words[place]
-            place += step
-        lists.append(near)
-    return pa.array(lists, _CONTEXT)
+    return rows[first], stretch_hashes(data, starts[first], ends[last])
 
 
 def line_fingerprints(docs: DataFrame) -> DataFrame:
-    """Fingerprints of all texts, each with the lines it covers (``start`` to before ``stop``) and those around it.
+    """The hash (``mark``) of every line of all texts, with the line's number.
 
     Lines are numbered from 0; lines without a word do not count.
     """
@@ -92,42 +48,27 @@ def line_fingerprints(docs: DataFrame) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first_row, data, offsets in text_blocks(batch.column(2)):
-                rows, hashes, words = _lines(data, offsets)
+                rows, hashes = _lines(data, offsets)
                 if not len(rows):
                     continue
-                starts, stops, marks = winnow(rows, hashes, words)
-                signed = hashes.view(np.int64).tolist()
-                around = (signed, rows.tolist(), words.tolist())
-                owner = pa.array(first_row + rows[starts])
-                text_start = np.searchsorted(rows, rows[starts])
+                owner = pa.array(first_row + rows)
+                numbers = np.arange(len(rows)) - np.searchsorted(rows, rows)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(owner),
                         batch.column(1).take(owner),
-                        pa.array(marks.view(np.int64)),
-                        pa.array(starts - text_start),
-                        pa.array(stops - text_start),
-                        _neighbours(*around, starts - 1, rows[starts], -1),
-                        _neighbours(*around, stops, rows[starts], 1),
+                        pa.array(hashes.view(np.int64)),
+                        pa.array(numbers),
                     ],
-                    ["doc_id", "text_hash", "mark", "start", "stop", "above", "below"],
+                    ["doc_id", "text_hash", "mark", "line"],
                 )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
-        scan,
-        f"doc_id {id_type}, text_hash bigint, mark bigint, start bigint, stop bigint, "
-        "above array<bigint>, below array<bigint>",
+        scan, f"doc_id {id_type}, text_hash bigint, mark bigint, line bigint"
     )
 
 
-def _agreeing(one: str, other: str) -> Column:
-    """How many leading elements two arrays have in common."""
-    equal = F.zip_with(one, other, lambda left, right: F.coalesce(left == right, F.lit(False)))
-    first_difference = F.array_position(equal, F.lit(False)).cast("int")
-    return F.when(first_difference > 0, first_difference - 1).otherwise(F.size(equal))
-
-
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Numbers of the lines to delete: ``doc_id``, ``text_hash``, ``repeats``; texts without any are left out.
 
@@ -136,24 +77,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     found = line_fingerprints(docs).checkpoint()
-    place = F.struct("doc_id", "text_hash", "start")
+    place = F.struct("doc_id", "text_hash", "line")
     firsts = (
         found.groupBy("mark")
-        .agg(F.min(F.struct(place.alias("place"), "above", "below")).alias("first"), F.count("*").alias("n"))
+        .agg(F.min(place).alias("first"), F.count("*").alias("n"))
         .where("n > 1")
-        .select("mark", "first.*")
-        .withColumnsRenamed({"above": "first_above", "below": "first_below"})
+        .select("mark", "first")
         .checkpoint()
     )
-    later = found.join(firsts, "mark").where(place != F.col("place"))
-    lines = F.sequence(
-        F.col("start") - _agreeing("above", "first_above"), F.col("stop") - 1 + _agreeing("below", "first_below")
-    )
-    return (
-        later.select("doc_id", "text_hash", F.explode(lines).alias("line"))
-        .groupBy("doc_id", "text_hash")
-        .agg(F.collect_set("line").alias("repeats"))
-    )
+    later = found.join(firsts, "mark").where(place != F.col("first"))
+    return later.groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("repeats"))
 
 
 def _without_lines(texts: pd.Series, repeats: pd.Series) -> pd.Series:

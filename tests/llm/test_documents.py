@@ -166,7 +166,14 @@ def test_only_later_repeats_of_lines_go(spark):
     shared, other = sentence(7, 30), sentence(8, 10) + "\n\n" + sentence(9, 10)
     texts = [shared + "\nfirst", "second\n" + shared + "\nlast", other, "own\n" + other + "\nend", "first", "a\nb"]
     found = {row.doc_id: row.text for row in line_dedup.drop_repeated_lines(table(spark, texts)).collect()}
-    assert found == {0: texts[0], 1: "second\nlast", 2: other, 3: "own\n\nend", 4: "first", 5: "a\nb"}
+    assert found == {0: texts[0], 1: "second\nlast", 2: other, 3: "own\n\nend", 4: "", 5: "a\nb"}
+
+
+def test_repeated_lines_go_whatever_their_length_and_neighbours(spark):
+    lines = [sentence(30 + words, words) for words in (1, 2, 7, 8, 12, 15, 16)]
+    texts = ["\n".join(lines), *(f"before {n}\n {line}\nafter {n}" for n, line in enumerate(lines)), "x\ny\nx"]
+    found = {row.doc_id: row.text for row in line_dedup.drop_repeated_lines(table(spark, texts)).collect()}
+    assert found == {0: texts[0], 8: "x\ny"} | {n + 1: f"before {n}\nafter {n}" for n in range(len(lines))}
 
 
 def test_mix_meets_targets(spark):
