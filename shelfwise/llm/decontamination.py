@@ -5,13 +5,13 @@ words long as the item, has a weighted similarity of at least 0.8 with it: over
 five-word shingles, the sum of the smaller counts by the sum of the larger ones.
 Case and punctuation are ignored.
 
-Only windows that line up with the item at a shared shingle can get there, so
-only those are looked at. Each gets a SimHash fingerprint. An index over blocks
-of the fingerprints' bits finds every item within ``MAX_DISTANCE`` bits: if two
-fingerprints are that near, at least one block differs in no more than its share
-of them. The items found are then compared shingle by shingle. At a similarity
-of 0.8 fingerprints differ in about 10 of 64 bits; more than 23 are some four
-and a half standard deviations away.
+Only windows that hold enough shingles of items of their length can get there,
+wherever those stand, so only those are looked at. Each gets a SimHash
+fingerprint. An index over blocks of the fingerprints' bits finds every item
+within ``MAX_DISTANCE`` bits: if two fingerprints are that near, at least one
+block differs in no more than its share of them. The items found are then
+compared shingle by shingle. At a similarity of 0.8 fingerprints differ in about
+10 of 64 bits; more than 23 are some four and a half standard deviations away.
 """
 
 from __future__ import annotations
@@ -98,7 +98,7 @@ class Benchmark:
         self.shingles = [weighted_shingles(words) for words in passages]
         prints = [simhash(*shingles) for shingles in self.shingles]
         self.index = HammingIndex(np.array(prints, np.uint8).reshape(-1, INDEX_BYTES))
-        self._places = {}
+        self._lengths = {}
         for size in {min(SHINGLE_WORDS, len(words)) for words in passages}:
             found = [
                 (shingle_hashes(words, size), len(words))
@@ -106,17 +106,19 @@ class Benchmark:
                 if min(SHINGLE_WORDS, len(words)) == size
             ]
             hashes = np.concatenate([own for own, _ in found])
-            places = np.concatenate([np.arange(len(own)) for own, _ in found])
             lengths = np.concatenate([np.full(len(own), length) for own, length in found])
-            rows = np.unique(np.rec.fromarrays([hashes, places, lengths]))
+            rows = np.unique(np.rec.fromarrays([hashes, lengths]))
             maybe = np.zeros(1 << _FILTER_BITS, bool)
             maybe[(hashes >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)] = True
-            self._places[size] = (rows.f0.copy(), rows.f1.copy(), rows.f2.copy(), maybe)
+            self._lengths[size] = (rows.f0.copy(), rows.f1.copy(), maybe)
 
     def windows(self, words: np.ndarray, edges: np.ndarray) -> np.ndarray:
-        """Windows (text, first word, end) of item length that share a shingle with an item of that length."""
+        """Windows (text, first word, end) of item length with enough shingles of items of that length to match one.
+
+        A text shorter than the item is one window.
+        """
         found = [np.empty((3, 0), np.int64)]
-        for size, (hashes, places, lengths, maybe) in self._places.items():
+        for size, (hashes, lengths, maybe) in self._lengths.items():
             shingles = shingle_hashes(words, size)
             at = np.flatnonzero(maybe[(shingles >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)])
             text = np.searchsorted(edges, at, side="right") - 1
@@ -124,9 +126,26 @@ class Benchmark:
             low, high = (np.searchsorted(hashes, shingles[at], side=side) for side in ("left", "right"))
             repeat = high - low
             match = np.arange(repeat.sum()) - np.repeat(np.cumsum(repeat) - repeat - low, repeat)
-            at, text = np.repeat(at, repeat), np.repeat(text, repeat)
-            start = np.clip(at - places[match], edges[text], np.maximum(edges[text + 1] - lengths[match], edges[text]))
-            found.append(np.stack([text, start, np.minimum(start + lengths[match], edges[text + 1])]))
+            at, text, length = np.repeat(at, repeat), np.repeat(text, repeat), lengths[match]
+            order = np.lexsort((at, length))
+            at, text, length = at[order], text[order], length[order]
+            width = np.minimum(length, edges[text + 1] - edges[text])
+            # Two passages of a and b shingles that share s have similarity s / (a + b - s).
+            share = MIN_SIMILARITY / (1 + MIN_SIMILARITY)
+            needed = np.ceil(share * (width + length - 2 * size + 2) - 1e-6).astype(np.int64)
+            # Each window is found once, from the first shared shingle in it.
+            here = np.arange(len(at))
+            last = here + needed - 1
+            inside = last < len(at)
+            last = np.where(inside, last, here)
+            inside &= (text[last] == text) & (length[last] == length)
+            follows = np.zeros(len(at), bool)
+            follows[1:] = (text[1:] == text[:-1]) & (length[1:] == length[:-1])
+            lowest = np.maximum(edges[text], at[last] + size - width)
+            lowest = np.where(follows, np.maximum(lowest, at[here - 1] + 1), lowest)
+            count = np.where(inside, np.maximum(np.minimum(at, edges[text + 1] - width) - lowest + 1, 0), 0)
+            start = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - lowest, count)
+            found.append(np.stack([np.repeat(text, count), start, start + np.repeat(width, count)]))
         return np.unique(np.concatenate(found, axis=1), axis=1)
 
     def search(self, data: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], tuple[float, int, int]]:

@@ -144,6 +144,11 @@ def test_contamination_matches_every_window(spark):
         for _ in range(edits.randrange(3)):
             words[edits.randrange(len(words))] = "changed"
         texts.append(sentence(number, 20) + " " + " ".join(words).upper() + ", " + sentence(number + 500, 20))
+    items.append(sentence(110, 59))
+    words = items[-1].split()
+    for moved in (2, 9, 30, 50, 57):
+        texts.append(" ".join([sentence(moved, 20), *words[-moved:], *words[:-moved], sentence(moved + 500, 20)]))
+        texts.append(" ".join([*words[-moved:], *words[:-moved - 3]]))
     bench = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
     rows = decontamination.find_contamination(table(spark, texts), bench).collect()
     expected = set()
@@ -154,12 +159,12 @@ def test_contamination_matches_every_window(spark):
             size = min(5, len(own))
             shingles = lambda part: Counter(tuple(part[at : at + size]) for at in range(len(part) - size + 1))
             wanted = shingles(own)
-            for at in range(len(words) - len(own) + 1):
+            for at in range(max(len(words) - len(own), 0) + 1):
                 window = shingles(words[at : at + len(own)])
                 if (window & wanted).total() >= 0.8 * (window | wanted).total():
                     expected.add((doc, item))
     assert {(row.doc_id, row.item_id) for row in rows} == expected
-    assert expected
+    assert {item for _, item in expected} == set(range(len(items)))
 
 
 def test_only_later_repeats_of_lines_go(spark):
