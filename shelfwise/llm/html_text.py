@@ -24,12 +24,9 @@ _TAG = re.compile(
     re.DOTALL,
 )
 _SPACE = re.compile(r"[ \t\n\r\f]+")
-_HIDING = re.compile(
-    r"(?:^|[\s\"'/])hidden(?=[\s=/]|\Z)"
-    r"|\bstyle\s*=\s*(?:\"[^\"]*|'[^']*|\S*)(?:display\s*:\s*none|visibility\s*:\s*hidden)",
-    re.IGNORECASE,
-)
-_START = re.compile(r"\bstart\s*=\s*[\"']?(\d{1,9})", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s/>=][^\s/>=]*)(?:\s*=\s*(?:\"([^\"]*)\"?|'([^']*)'?|([^\s>\"'][^\s>]*)))?")
+_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([a-z-]+)", re.IGNORECASE)
+_NUMBER = re.compile(r"\s*(\d{1,9})")
 
 #: Elements without content or end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -58,10 +55,28 @@ IMPLIED_ENDS = {
     "option": ({"option"}, {"select", "table"}),
     "body": ({"head"}, set()),
 } | {group: (_ROW_GROUPS | {"tr", "caption"}, {"table"}) for group in _ROW_GROUPS}
+#: Elements that can stand in the head; any other ends it, unless one of the second kind lies between.
+_IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
+_HEAD_HOLDERS = frozenset({"noscript", "template"})
 _ENDS_P = (BLOCKS | PARAGRAPHS) - {"option", "legend", "html", "body"}
 _P_HOLDERS = frozenset({"td", "th", "caption", "table", "button"})
 
 
+def read_attributes(source: str) -> dict[str, str]:
+    """Names, in lower case, and values of a start tag's attributes; of repeated names the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(source):
+        found.setdefault(name.lower(), unescape("".join(values)))
+    return found
+
+
+def _hides(attributes: dict[str, str]) -> bool:
+    if "hidden" in attributes:
+        return True
+    style = {name.lower(): value.lower() for name, value in _DECLARATION.findall(attributes.get("style", ""))}
+    return style.get("display") == "none" or style.get("visibility") == "hidden"
+
+
 class Flow:
     """Lines of text under construction, for a page or for one table cell."""
 
@@ -190,7 +205,14 @@ class _Page:
                 return None
         return None
 
-    def start(self, name: str, attributes: str) -> None:
+    def end_head(self) -> None:
+        """End an open head, as what comes next cannot stand in it."""
+        if (at := self.find({"head"}, _HEAD_HOLDERS)) is not None:
+            self.close(at)
+
+    def start(self, name: str, source: str) -> None:
+        if name not in _IN_HEAD:
+            self.end_head()
         if name in _ENDS_P and (at := self.find({"p"}, _P_HOLDERS)) is not None:
             self.close(at)
         if name in IMPLIED_ENDS:
@@ -200,7 +222,8 @@ class _Page:
             if not self.hidden:
                 self.void(name)
             return
-        element = _Element(name, name in HIDDEN or bool(attributes and _HIDING.search(attributes)))
+        attributes = read_attributes(source) if source else {}
+        element = _Element(name, name in HIDDEN or _hides(attributes))
         self.open.append(element)
         self.counts[name] = self.counts.get(name, 0) + 1
         self.hidden += element.hides
@@ -214,7 +237,7 @@ class _Page:
         self.edge(name)
         if name in LISTS:
             if name == "ol":
-                given = _START.search(attributes)
+                given = _NUMBER.match(attributes.get("start", ""))
                 element.number = int(given[1]) if given else 1
             self.flow.indent += 1
         elif name == "li":
@@ -288,6 +311,8 @@ class _Page:
             table.rows[-1].append(lines)
 
     def text(self, text: str) -> None:
+        if self.open and self.open[-1].name == "head" and _SPACE.sub("", text):
+            self.end_head()
         if not self.hidden and text:
             if "&" in text:
                 text = unescape(text)

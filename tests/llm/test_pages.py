@@ -16,6 +16,12 @@ from shelfwise.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
         ("<ul><li>a<li>b<ol start=3><li>c</ol></ul>", "- a\n- b\n  3. c"),
         ("<table><tr><th>Name<th>Price<tr><td>Fig<td>3</table>", "Name  Price\nFig   3"),
         ("<div hidden>x<p>y</div><p style='display: none'>z</p>seen &amp; kept", "seen & kept"),
+        ("<p class='hidden md:block'>a<p title='The hidden cost'>b<p data-x=\"style='display:none'\">c", "a\n\nb\n\nc"),
+        ("<p HIDDEN=''>a<p class=x hidden>b<p style='color:red; Display : None'>c<p hidden/>d<p>e", "e"),
+        ("<ol data-start=7 start='3'><li>a</ol>", "3. a"),
+        ("<head><title>T</title><p>text", "text"),
+        ("<head><meta charset=utf-8>\n<title>T</title>\ntext <b>more</b>", "text more"),
+        ("<head><template><p>no</p></template><noscript><p>no</p></noscript><style>no</style></head>yes", "yes"),
         ("<pre>a  b\n  c</pre>", "a  b\n  c"),
         ("a < b </p> c <", "a < b\n\nc <"),
         ("", ""),
