@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from html import unescape
+from html import escape, unescape
 from itertools import zip_longest
 
 import pyarrow as pa
@@ -34,8 +34,14 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 RAW_TEXT = frozenset("script style textarea title iframe noembed noframes xmp".split())
 #: Elements never shown.
 HIDDEN = frozenset(
-    "head script style title iframe noembed noframes template datalist object audio video canvas svg math".split()
+    "head script style title iframe noembed noframes template datalist object audio video canvas".split()
 )
+#: Drawings and formulas, whose empty elements can end themselves, and the parts of them never shown.
+FOREIGN = frozenset({"svg", "math"})
+_FOREIGN_HIDDEN = frozenset(
+    "annotation annotation-xml clippath defs desc marker mask metadata mphantom pattern symbol".split()
+)
+_HTML_HOLDERS = frozenset({"foreignobject"})
 #: Elements that start on a new line, and those with a blank line around them.
 BLOCKS = frozenset(
     "address article aside body center dd details dialog dir div dl dt fieldset figcaption figure footer form header "
@@ -222,8 +228,12 @@ class _Page:
             if not self.hidden:
                 self.void(name)
             return
+        foreign = name in FOREIGN or self.find(FOREIGN, _HTML_HOLDERS) is not None
+        if foreign and source.endswith("/"):
+            return
         attributes = read_attributes(source) if source else {}
-        element = _Element(name, name in HIDDEN or _hides(attributes))
+        unseen = name in HIDDEN or (foreign and name in _FOREIGN_HIDDEN)
+        element = _Element(name, unseen or _hides(attributes))
         self.open.append(element)
         self.counts[name] = self.counts.get(name, 0) + 1
         self.hidden += element.hides
@@ -260,7 +270,7 @@ class _Page:
     def edge(self, name: str) -> None:
         if name in PARAGRAPHS:
             self.flow.gap()
-        elif name in BLOCKS:
+        elif name in BLOCKS or (name == "text" and self.counts.get("svg")):
             self.flow.end_line()
 
     def end(self, name: str) -> None:
@@ -330,13 +340,17 @@ def render_html(html: str) -> str:
         page.text(html[at : tag.start()])
         at = tag.end()
         if tag[2] is None:
+            if tag[0].startswith("<![CDATA[") and page.find(FOREIGN, _HTML_HOLDERS) is not None:
+                closing = html.find("]]>", tag.start())
+                at = closing + 3 if closing >= 0 else len(html)
+                page.text(escape(html[tag.start() + 9 : closing if closing >= 0 else at]))
             continue
         name = tag[2].lower()
         if tag[1]:
             page.end(name)
             continue
         page.start(name, tag[3])
-        if name in RAW_TEXT:
+        if name in RAW_TEXT and page.open and page.open[-1].name == name:
             closing = re.compile(rf"</{name}(?=[\s/>])", re.IGNORECASE).search(html, at)
             page.text(html[at : closing.start() if closing else len(html)])
             at = closing.start() if closing else len(html)

@@ -22,6 +22,10 @@ from shelfwise.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
         ("<head><title>T</title><p>text", "text"),
         ("<head><meta charset=utf-8>\n<title>T</title>\ntext <b>more</b>", "text more"),
         ("<head><template><p>no</p></template><noscript><p>no</p></noscript><style>no</style></head>yes", "yes"),
+        ("so <math><semantics><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></semantics></math>.", "so x=2."),
+        ("<svg><title>no</title><defs><text>no</text></defs><text>A</text><text>B</text></svg>c", "A\nB\nc"),
+        ("<svg><style/><defs/><desc>no</desc><path d='M0'/><text><![CDATA[a > b &lt;]]></text></svg>", "a > b &lt;"),
+        ("<svg/><desc>a</desc><svg><foreignObject><div/>b</foreignObject></svg>", "a\nb"),
         ("<pre>a  b\n  c</pre>", "a  b\n  c"),
         ("a < b </p> c <", "a < b\n\nc <"),
         ("", ""),
