@@ -13,15 +13,18 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import (
     decontamination,
+    hard_negatives,
     html_text,
     language_id,
     line_dedup,
     near_duplicates,
     quality_classifier,
     quality_rules,
+    repeated_passages,
     source_mixing,
     token_counts,
     url_filter,
+    whitening,
 )
 from shelfwise.sources.tables import read_table
 
@@ -105,3 +108,42 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visible text of each page."""
     return html_text.extract_text(read_table(spark, data_dir, "pages"))
+
+
+def hard_negatives_of_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding; every seventh label is moved on by one, so labels are imperfect."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("label", moved)
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages that stand elsewhere too, as a digest."""
+    shorter = repeated_passages.drop_repeated_passages(read_table(spark, data_dir, "documents"))
+    return shorter.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first sixteen whitened components of each embedding, in steps of 1/64, with measures of the fit."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64) + 1_000_000)
+    vectors = read_table(spark, data_dir, "embeddings").where(finite).select("vec_id", steps.alias("vector"))
+    distinct = whitening.distinct_vectors(vectors)
+    fit = whitening.fit_whitening(distinct, components=16)
+    # NULL where the exact number does not fit 64 bits.
+    apart = F.zip_with("vector", F.array(*map(F.lit, fit.sums)), lambda x, total: F.coalesce(x, F.lit(0)) * fit.n - total)
+    deviation = F.aggregate(apart, F.lit(0).cast("bigint"), lambda all_, x: F.try_add(all_, F.try_multiply(x, x)))
+    explained = F.array(*(F.lit(float(share)) for share in fit.variances / (fit.total_variance or 1)))
+    return (
+        whitening.whiten(vectors, fit)
+        .select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            F.lit(fit.n).cast("bigint").alias("n"),
+            "deviation",
+            "whitened",
+            F.element_at(explained, F.col("place") + 1).alias("explained"),
+            F.lit(whitening.identity_error(distinct, fit)).alias("identity_error"),
+        )
+    )

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.storage import new_output_dir
+
 
 def join_rows(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
     """Join each row of ``docs``, as struct ``doc``, with ``found`` by ``doc_id`` and ``text_hash``.
@@ -17,3 +19,10 @@ def join_rows(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
     )
     same = F.col("row_id").eqNullSafe(F.col("doc_id")) & (F.col("row_hash") == F.col("text_hash"))
     return rows.join(found, same, how)
+
+
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """Write a table that is read several times to the shared folder, and read it from there."""
+    path = new_output_dir(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
