@@ -12,19 +12,23 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import escape, unescape
 from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+# A quote opens a value only right after an equals sign; anywhere else it is a plain character.
+_VALUE = r"""(?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z)|[^\s"'>][^\s>]*)"""
+_NAME = r"[^\s/>][^\s/>=]*"
+_ATTRIBUTE = re.compile(rf"({_NAME})(?:\s*=\s*({_VALUE})?)?")
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)",
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*(?:>|\Z)"
+    rf"|<(/?)([a-zA-Z][^\s/>]*)((?:[\s/]|{_NAME}(?:\s*=\s*{_VALUE}?)?)*+)(?:>|\Z)",
     re.DOTALL,
 )
 _SPACE = re.compile(r"[ \t\n\r\f]+")
-_ATTRIBUTE = re.compile(r"([^\s/>=][^\s/>=]*)(?:\s*=\s*(?:\"([^\"]*)\"?|'([^']*)'?|([^\s>\"'][^\s>]*)))?")
 _DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([a-z-]+)", re.IGNORECASE)
 _NUMBER = re.compile(r"\s*(\d{1,9})")
 
@@ -64,6 +68,10 @@ IMPLIED_ENDS = {
 #: Elements that can stand in the head; any other ends it, unless one of the second kind lies between.
 _IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 _HEAD_HOLDERS = frozenset({"noscript", "template"})
+#: Widest text that a table column makes room for, the last character padded to, and the most columns of a cell.
+MAX_COLUMN = 40
+MAX_PADDED = 160
+MAX_SPAN = 100
 _ENDS_P = (BLOCKS | PARAGRAPHS) - {"option", "legend", "html", "body"}
 _P_HOLDERS = frozenset({"td", "th", "caption", "table", "button"})
 
@@ -71,8 +79,10 @@ _P_HOLDERS = frozenset({"td", "th", "caption", "table", "button"})
 def read_attributes(source: str) -> dict[str, str]:
     """Names, in lower case, and values of a start tag's attributes; of repeated names the first counts."""
     found: dict[str, str] = {}
-    for name, *values in _ATTRIBUTE.findall(source):
-        found.setdefault(name.lower(), unescape("".join(values)))
+    for name, value in _ATTRIBUTE.findall(source):
+        if value[:1] in ('"', "'"):
+            value = value[1:].removesuffix(value[0])
+        found.setdefault(name.lower(), unescape(value))
     return found
 
 
@@ -83,6 +93,14 @@ def _hides(attributes: dict[str, str]) -> bool:
     return style.get("display") == "none" or style.get("visibility") == "hidden"
 
 
+def _span(attributes: dict[str, str], name: str, most: int) -> int:
+    """Columns or rows that a cell takes up; zero rows mean all that follow."""
+    given = _NUMBER.match(attributes.get(name, ""))
+    if given is None:
+        return 1
+    return min(int(given[1]) or (most if name == "rowspan" else 1), most)
+
+
 class Flow:
     """Lines of text under construction, for a page or for one table cell."""
 
@@ -163,31 +181,73 @@ class Flow:
         return lines[first:]
 
 
-def align_rows(rows: list[list[list[str]]]) -> list[str]:
-    """Lay out rows of cells, each cell a list of lines, in columns two spaces apart."""
-    widths: dict[int, int] = {}
+@dataclass
+class Cell:
+    """A finished table cell: its lines of text, and how many columns and rows it takes up."""
+
+    lines: list[str]
+    columns: int = 1
+    rows: int = 1
+
+
+def _with_columns(rows: list[list[Cell]]) -> list[list[tuple[int, Cell]]]:
+    """Each cell with the number of its first column, beside cells that reach down from rows above."""
+    reaching: dict[int, int] = {}
+    placed = []
     for row in rows:
-        for column, cell in enumerate(row[:-1]):
-            widths[column] = max(widths.get(column, 0), max(map(len, cell), default=0))
+        column, cells = 0, []
+        below = {place: left - 1 for place, left in reaching.items() if left > 1}
+        for cell in row:
+            while column in reaching:
+                column += 1
+            cells.append((column, cell))
+            if cell.rows > 1:
+                below |= dict.fromkeys(range(column, column + cell.columns), cell.rows - 1)
+            column += cell.columns
+        reaching = below
+        placed.append(cells)
+    return placed
+
+
+def align_rows(rows: list[list[Cell]]) -> list[str]:
+    """Lay out rows of cells in columns two spaces apart.
+
+    Text longer than ``MAX_COLUMN`` runs over into the next columns without moving them, and nothing is padded
+    beyond ``MAX_PADDED`` characters, so the layout stays in proportion to the text.
+    """
+    placed = _with_columns(rows)
+    widths: dict[int, int] = {}
+    for row in placed:
+        for column, cell in row[:-1]:
+            own = max((len(line) for line in cell.lines if len(line) <= MAX_COLUMN), default=0)
+            widths[column] = max(widths.get(column, 0), own if cell.columns == 1 else 0)
+    starts, at = {}, 0
+    for column in range(max((row[-1][0] for row in placed if row), default=0) + 1):
+        starts[column] = at
+        at += widths[column] + 2 if column in widths else 0
     lines = []
-    for row in rows:
-        for parts in zip_longest(*row, fillvalue=""):
-            padded = [part.ljust(widths[column]) for column, part in enumerate(parts[:-1])]
-            line = "  ".join([*padded, *parts[-1:]]).rstrip()
+    for row in placed:
+        for parts in zip_longest(*(cell.lines for _, cell in row), fillvalue=""):
+            line = ""
+            for (column, _), part in zip(row, parts):
+                if part:
+                    gap = starts[column] - len(line) if starts[column] <= MAX_PADDED else 0
+                    line += " " * max(gap, 2 if line else 0) + part
             if line:
                 lines.append(line)
     return lines
 
 
 class _Element:
-    __slots__ = ("name", "hides", "flow", "rows", "number")
+    __slots__ = ("name", "hides", "flow", "rows", "number", "size")
 
     def __init__(self, name: str, hides: bool):
         self.name = name
         self.hides = hides
         self.flow: Flow | None = None
-        self.rows: list[list[list[str]]] = []
+        self.rows: list[list[Cell]] = []
         self.number: int | None = None
+        self.size = (1, 1)
 
 
 class _Page:
@@ -199,6 +259,12 @@ class _Page:
         self.counts: dict[str, int] = {}
         self.hidden = 0
         self.flows: list[Flow] = []
+        self.worlds: list[str] = []
+
+    @property
+    def foreign(self) -> bool:
+        """Whether a drawing or formula is open, with no HTML inside it."""
+        return bool(self.worlds) and self.worlds[-1] in FOREIGN
 
     def find(self, names: set[str] | frozenset[str], barriers: set[str] | frozenset[str]) -> int | None:
         """The innermost open element of ``names`` with no barrier inside it."""
@@ -228,7 +294,7 @@ class _Page:
             if not self.hidden:
                 self.void(name)
             return
-        foreign = name in FOREIGN or self.find(FOREIGN, _HTML_HOLDERS) is not None
+        foreign = name in FOREIGN or self.foreign
         if foreign and source.endswith("/"):
             return
         attributes = read_attributes(source) if source else {}
@@ -236,11 +302,14 @@ class _Page:
         element = _Element(name, unseen or _hides(attributes))
         self.open.append(element)
         self.counts[name] = self.counts.get(name, 0) + 1
+        if name in FOREIGN or name in _HTML_HOLDERS:
+            self.worlds.append(name)
         self.hidden += element.hides
         if self.hidden:
             return
         if name in ("td", "th", "caption"):
             element.flow = Flow()
+            element.size = (_span(attributes, "colspan", MAX_SPAN), _span(attributes, "rowspan", 65534))
             self.flows.append(self.flow)
             self.flow = element.flow
             return
@@ -285,6 +354,8 @@ class _Page:
         while len(self.open) > at:
             element = self.open.pop()
             self.counts[element.name] -= 1
+            if element.name in FOREIGN or element.name in _HTML_HOLDERS:
+                self.worlds.pop()
             shown = not self.hidden
             self.hidden -= element.hides
             if element.flow is not None:
@@ -316,9 +387,9 @@ class _Page:
         if table is None:
             self.flow.rows(lines)
         elif new_row or not table.rows:
-            table.rows.append([lines])
+            table.rows.append([Cell(lines, *element.size)])
         else:
-            table.rows[-1].append(lines)
+            table.rows[-1].append(Cell(lines, *element.size))
 
     def text(self, text: str) -> None:
         if self.open and self.open[-1].name == "head" and _SPACE.sub("", text):
@@ -340,7 +411,7 @@ def render_html(html: str) -> str:
         page.text(html[at : tag.start()])
         at = tag.end()
         if tag[2] is None:
-            if tag[0].startswith("<![CDATA[") and page.find(FOREIGN, _HTML_HOLDERS) is not None:
+            if tag[0].startswith("<![CDATA[") and page.foreign:
                 closing = html.find("]]>", tag.start())
                 at = closing + 3 if closing >= 0 else len(html)
                 page.text(escape(html[tag.start() + 9 : closing if closing >= 0 else at]))

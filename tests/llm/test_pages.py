@@ -30,12 +30,34 @@ from shelfwise.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
         ("a < b </p> c <", "a < b\n\nc <"),
         ("", ""),
         ("<div>" * 5000 + "deep", "deep"),
+        ("<p class=\"a\"\">text</p><p>more</p>", "text\n\nmore"),
+        ("<p title=don't>text", "text"),
+        ('<img alt="5" tall">seen', "seen"),
+        ("<p title = 'a > b' x='>'>a<p title=\"open>b", "a"),
+        ("a<!-->b<!--->c<!-- > -->d<!-- --!>e<!-- f", "abcde"),
+        ("<table><tr><th colspan=2>Size<th>Price<tr><td>a<td>b<td>3</table>", "Size  Price\na  b  3"),
+        ("<table><tr><td rowspan=2>fig<td>1<td>x<tr><td>22<td>y</table>", "fig  1   x\n     22  y"),
+        ("<table><tr><td rowspan=0>a<td>b<tr><td>c<tr><td>d</table>", "a  b\n   c\n   d"),
     ],
 )
 def test_layout(html, text):
     assert render_html(html) == text
 
 
+def test_long_cells_and_deep_drawings_stay_in_proportion():
+    rows = "".join(f"<tr><td>{n}<td>b" for n in range(3000))
+    text = render_html(f"<table><tr><td>{'long ' * 10000}<td>end{rows}</table>")
+    assert len(text) < 100_000 and text.endswith("2999  b")
+    wide = "<td>" * 3000 + "x" + "<tr><td colspan=9999>a<td>b" * 1000
+    assert len(render_html(f"<table><tr>{wide}</table>")) < 1_000_000
+    assert render_html("<svg>" + "<g>" * 50_000 + "<text>deep") == "deep"
+
+
+def test_repeated_pages_and_clashing_columns(spark):
+    pages = spark.createDataFrame([(1, "<p>a", "mine")] * 2, "page_id bigint, html string, text string")
+    assert [tuple(row) for row in extract_text(pages).collect()] == [(1, "a")] * 2
+
+
 def test_null_pages(spark):
     pages = spark.createDataFrame([(1, None), (None, "<b>x</b>")], "page_id bigint, html string")
     assert {(row.page_id, row.text) for row in extract_text(pages).collect()} == {(1, None), (None, "x")}
