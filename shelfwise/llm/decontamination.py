@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.blocks import byte_classes, shingle_hashes, stretch_hashes, stretches, text_blocks
-from shelfwise.llm.rows import join_rows
+from shelfwise.llm.rows import join_rows, stored
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -48,10 +48,11 @@ def weighted_shingles(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(shingle_hashes(words, min(SHINGLE_WORDS, len(words))), return_counts=True)
 
 
-def simhash(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The 64-bit fingerprint of weighted shingles, as bytes."""
-    bits = np.unpackbits(shingles.view(np.uint8), bitorder="little").reshape(-1, 64)
-    return np.packbits(2 * (weights @ bits) > weights.sum(), bitorder="little")
+def simhashes(shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The 64-bit fingerprint of each range of shingles, as rows of eight bytes; repeats count again."""
+    votes = np.zeros((len(shingles) + 1, 64), np.int32)
+    np.cumsum(np.unpackbits(shingles.view(np.uint8), bitorder="little").reshape(-1, 64), axis=0, out=votes[1:])
+    return np.packbits(2 * (votes[ends] - votes[starts]) > (ends - starts)[:, None], axis=1, bitorder="little")
 
 
 def similarity(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> float:
@@ -82,22 +83,24 @@ class HammingIndex:
 
 
 class Benchmark:
-    """Benchmark items ready to be searched for in blocks of text."""
+    """Benchmark passages ready to be searched for in blocks of text."""
 
-    def __init__(self, items: list[tuple[object, str]]):
-        """From (id, text) pairs; of items with the same words the first counts, items without words do not."""
-        self.ids, passages, known = [], [], set()
-        for first, data, offsets in text_blocks(pa.array([text for _, text in items], pa.string())):
+    def __init__(self, texts: list[str]):
+        """From the passages' texts, each with different words; those without words are never found."""
+        passages = []
+        for _, data, offsets in text_blocks(pa.array(texts, pa.string())):
             hashes, edges = _words(data, offsets)
-            for row in range(len(offsets) - 1):
-                words = hashes[edges[row] : edges[row + 1]]
-                if len(words) and words.tobytes() not in known:
-                    known.add(words.tobytes())
-                    self.ids.append(items[first + row][0])
-                    passages.append(words)
-        self.shingles = [weighted_shingles(words) for words in passages]
-        prints = [simhash(*shingles) for shingles in self.shingles]
-        self.index = HammingIndex(np.array(prints, np.uint8).reshape(-1, INDEX_BYTES))
+            passages += [hashes[edges[row] : edges[row + 1]] for row in range(len(offsets) - 1)]
+        self.shingles = [weighted_shingles(words) if len(words) else None for words in passages]
+        sizes = np.array([len(words) for words in passages], np.int64)
+        self._indexes = {}
+        for length in np.unique(sizes[sizes > 0]).tolist():
+            numbers = np.flatnonzero(sizes == length)
+            own = [shingle_hashes(passages[number], min(SHINGLE_WORDS, length)) for number in numbers]
+            ends = np.cumsum([len(part) for part in own])
+            prints = simhashes(np.concatenate(own), np.append(0, ends[:-1]), ends)
+            self._indexes[length] = (numbers, HammingIndex(prints))
+        passages = [words for words in passages if len(words)]
         self._lengths = {}
         for size in {min(SHINGLE_WORDS, len(words)) for words in passages}:
             found = [
@@ -113,11 +116,11 @@ class Benchmark:
             self._lengths[size] = (rows.f0.copy(), rows.f1.copy(), maybe)
 
     def windows(self, words: np.ndarray, edges: np.ndarray) -> np.ndarray:
-        """Windows (text, first word, end) of item length with enough shingles of items of that length to match one.
+        """Windows (item length, text, first word, end) with enough shingles of items of that length to match one.
 
         A text shorter than the item is one window.
         """
-        found = [np.empty((3, 0), np.int64)]
+        found = [np.empty((4, 0), np.int64)]
         for size, (hashes, lengths, maybe) in self._lengths.items():
             shingles = shingle_hashes(words, size)
             at = np.flatnonzero(maybe[(shingles >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)])
@@ -145,57 +148,74 @@ class Benchmark:
             lowest = np.where(follows, np.maximum(lowest, at[here - 1] + 1), lowest)
             count = np.where(inside, np.maximum(np.minimum(at, edges[text + 1] - width) - lowest + 1, 0), 0)
             start = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - lowest, count)
-            found.append(np.stack([np.repeat(text, count), start, start + np.repeat(width, count)]))
+            text, length, width = (np.repeat(part, count) for part in (text, length, width))
+            found.append(np.stack([length, text, start, start + width]))
         return np.unique(np.concatenate(found, axis=1), axis=1)
 
     def search(self, data: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], tuple[float, int, int]]:
         """For each (text, item) that matches, the best window: similarity, first word, words."""
         words, edges = _words(data, offsets)
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
-        for text, start, end in self.windows(words, edges).T.tolist():
-            shingles = weighted_shingles(words[start:end])
-            for item in self.index.search(simhash(*shingles)).tolist():
-                alike = similarity(shingles, self.shingles[item])
-                if alike >= MIN_SIMILARITY and alike > best.get((text, item), (0.0,))[0]:
-                    best[text, item] = (alike, start - int(edges[text]), end - start)
+        windows = self.windows(words, edges)
+        groups = np.flatnonzero(np.any(np.diff(windows[:2], axis=1, prepend=-1), axis=0))
+        for group in np.split(windows, groups[1:], axis=1) if len(groups) else []:
+            length, text = group[:2, 0].tolist()
+            numbers, index = self._indexes[length]
+            own = words[edges[text] : edges[text + 1]]
+            starts, ends = group[2:] - edges[text]
+            size = min(SHINGLE_WORDS, length, len(own))
+            prints = simhashes(shingle_hashes(own, size), starts, ends - size + 1)
+            for start, end, mark in zip(starts.tolist(), ends.tolist(), prints):
+                near = numbers[index.search(mark)].tolist()
+                shingles = weighted_shingles(own[start:end]) if near else None
+                for item in near:
+                    alike = similarity(shingles, self.shingles[item])
+                    if alike >= MIN_SIMILARITY and alike > best.get((text, item), (0.0,))[0]:
+                        best[text, item] = (alike, start, end - start)
         return best
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, part_characters: int = PART_CHARACTERS) -> DataFrame:
     """List every document and benchmark item that match.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text``; other
     columns are ignored. Returns ``doc_id``, ``text_hash``, ``item_id``, ``similarity``,
     and the best window's ``first_word`` (from 0) and ``n_words``. Items with the same
-    words count as one, named by the smallest id. NULL and empty texts match nothing.
-    Repeated document rows each give their own rows.
+    words each give a row; rows that repeat an item and its words count once. NULL and empty texts
+    match nothing. Repeated document rows each give their own rows. A benchmark of more than
+    ``part_characters`` is searched part by part, with the same result.
     """
-    length = F.sum(F.length("text"))
-    parts = (benchmark.agg(length.alias("n")).first()["n"] or 0) // PART_CHARACTERS + 1
-    items = benchmark.where("text is not null").select("item_id", F.lower("text").alias("text"))
+    # What separates words is the same for the search, so items with the same words are alike.
+    words = F.trim(F.regexp_replace(F.lower("text"), r"[\x00-/:-@\[-`{-\x7F]+", " "))
+    items = benchmark.select(F.struct("item_id").alias("item"), words.alias("text")).where("text <> ''")
+    # One row for each passage, so that a task compares it once whatever its number of ids.
+    passages = items.groupBy("text").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    parts = (passages.agg(F.sum(F.length("text")).alias("n")).first()["n"] or 0) // part_characters + 1
     part = F.pmod(F.xxhash64("text"), F.lit(parts))
     return reduce(
-        DataFrame.unionByName, (_search_part(docs, items.where(part == number)) for number in range(parts))
+        DataFrame.unionByName, (_search_part(docs, passages.where(part == number)) for number in range(parts))
     )
 
 
-def _search_part(docs: DataFrame, items: DataFrame) -> DataFrame:
-    rows = [tuple(row) for row in items.orderBy("item_id").collect()]
-    shared = docs.sparkSession.sparkContext.broadcast(rows)
-    item_type = items.schema["item_id"].dataType
+def _search_part(docs: DataFrame, passages: DataFrame) -> DataFrame:
+    rows = passages.orderBy("text").collect()
+    shared = docs.sparkSession.sparkContext.broadcast(
+        ([row["text"] for row in rows], [[item["item_id"] for item in row["items"]] for row in rows])
+    )
+    item_type = passages.schema["items"].dataType.elementType["item_id"].dataType
     columns = ["doc_id", "text_hash", "item_id", "similarity", "first_word", "n_words"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        benchmark = Benchmark(shared.value)
+        texts, ids = shared.value
+        benchmark = Benchmark(texts)
         for batch in batches:
             for first, data, offsets in text_blocks(batch.column(2)):
-                found = benchmark.search(data, offsets)
+                best = benchmark.search(data, offsets)
+                found = [(first + text, item, *match) for (text, number), match in best.items() for item in ids[number]]
                 if found:
-                    owner = pa.array([first + text for text, _ in found])
-                    ids = pa.array([benchmark.ids[item] for _, item in found])
-                    best = [pa.array(values) for values in zip(*found.values())]
+                    owner, *others = map(pa.array, zip(*found))
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(owner), batch.column(1).take(owner), ids, *best], columns
+                        [batch.column(0).take(owner), batch.column(1).take(owner), *others], columns
                     )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -208,5 +228,6 @@ def _search_part(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that match no benchmark item, with all their columns."""
-    found = find_contamination(docs, benchmark).select("doc_id", "text_hash").distinct()
+    # Stored first: Spark then knows how few they are and needn't shuffle the texts.
+    found = stored(find_contamination(docs, benchmark).select("doc_id", "text_hash").distinct(), "contaminated")
     return join_rows(docs, found, "left_anti").select("doc.*")
