@@ -24,12 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components, merge_labels
-from shelfwise.llm.rows import join_rows
+from shelfwise.llm.rows import join_rows, stored
 from shelfwise.storage import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 TILE_SIZE = 16384
+#: Neighbouring tiles that travel together, as a power of two; each is sent once for all tiles of the other side.
+BLOCK_BITS = 4
 _HASH_SEED = 42
 
 
@@ -151,18 +153,33 @@ def fingerprint_links(marks: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             links = [np.empty((2, 0), np.uint64)]
-            for pair in zip(batch.column(0), batch.column(1)):
-                sides = [np.frombuffer(side.as_py(), np.uint64) for side in pair]
-                links.append(np.stack(tile_links(*sides, max_distance)))
+            for at in range(batch.num_rows):
+                pairs, left, right = (column[at].values for column in batch.columns)
+                left, right = (dict(zip(*(side.field(part) for part in (0, 1)))) for side in (left, right))
+                for pair in zip(*(pairs.field(part) for part in (0, 1))):
+                    members = [side[tile].as_buffer() for side, tile in zip((left, right), pair)]
+                    links.append(np.stack(tile_links(*(np.frombuffer(own, np.uint64) for own in members), max_distance)))
             ends = np.concatenate(links, axis=1).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(ends[0]), pa.array(ends[1])], ["a", "b"])
 
     ensure_checkpoint_dir(marks.sparkSession)
     tiles = _tiles(marks).checkpoint()
-    left = tiles.select(F.col("tile").alias("a"), F.col("members").alias("left"))
-    right = tiles.select(F.col("tile").alias("b"), F.col("members").alias("right"))
-    pairs = _tile_pairs(tiles, max_distance).join(left, "a").join(right, "b")
-    return pairs.select("left", "right").mapInArrow(compare, "a bigint, b bigint")
+    return tile_meetings(tiles, max_distance).mapInArrow(compare, "a bigint, b bigint")
+
+
+def tile_meetings(tiles: DataFrame, max_distance: int) -> DataFrame:
+    """Blocks of tiles to compare: ``pairs`` of tile numbers, and the tiles of both sides (``left``, ``right``)."""
+    block = F.shiftright("tile", BLOCK_BITS)
+    blocks = tiles.groupBy(block.alias("block")).agg(F.collect_list(F.struct("tile", "members")).alias("tiles"))
+    pairs = _tile_pairs(tiles, max_distance).groupBy(
+        F.shiftright("a", BLOCK_BITS).alias("left_block"), F.shiftright("b", BLOCK_BITS).alias("right_block")
+    )
+    return (
+        pairs.agg(F.collect_list(F.struct("a", "b")).alias("pairs"))
+        .join(blocks.toDF("left_block", "left"), "left_block")
+        .join(blocks.toDF("right_block", "right"), "right_block")
+        .select("pairs", "left", "right")
+    )
 
 
 def _groups(marks: DataFrame, max_distance: int) -> tuple[DataFrame, DataFrame]:
@@ -204,6 +221,15 @@ def drop_near_duplicates(
     id and text kept, one stays.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    _, groups = _groups(fingerprints(docs, shingle_words).checkpoint(), max_distance)
-    kept = groups.select("first.doc_id", "first.text_hash")
-    return join_rows(docs, kept, "left_semi").dropDuplicates(["row_id", "row_hash"]).select("doc.*")
+    marks = fingerprints(docs, shingle_words).checkpoint()
+    _, groups = _groups(marks, max_distance)
+    document = F.struct("doc_id", "text_hash").alias("document")
+    rows = marks.groupBy(document).agg(F.count("*").alias("n"))
+    firsts = groups.select(F.struct("first.doc_id", "first.text_hash").alias("document"), F.lit(True).alias("is_first"))
+    # Most documents stay. Only what goes, or stays once of several rows, is listed, so that texts needn't be shuffled.
+    listed = stored(
+        rows.join(firsts, "document", "left").where("is_first is null or n > 1").select("document.*", "is_first"),
+        "near-duplicates",
+    )
+    once = join_rows(docs, listed.where("is_first"), "left_semi").dropDuplicates(["row_id", "row_hash"])
+    return join_rows(docs, listed, "left_anti").unionByName(once).select("doc.*")

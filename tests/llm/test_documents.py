@@ -126,6 +126,21 @@ def test_links_connect_what_all_pairs_connect(spark):
         assert len(pairs) == len(set(group.values())) == len({root for _, root in pairs})
 
 
+def test_tiles_travel_once_for_many_others(spark):
+    tiles = spark.range(64).select(F.col("id").alias("tile"), F.array(F.lit(5)).alias("counts"), F.lit(b"x").alias("members"))
+    meetings = near_duplicates.tile_meetings(tiles, 3).collect()
+    pairs = [tuple(pair) for row in meetings for pair in row.pairs]
+    assert sorted(pairs) == [(a, b) for a in range(64) for b in range(a, 64)]
+    assert sum(len(row.left) + len(row.right) for row in meetings) == 10 * 32
+
+
+def test_copies_follow_the_source_of_each_row(spark):
+    rows = [(n, sentence(n), source) for n in range(400) for source in ("a", "b")] + [(n, sentence(n), "b") for n in range(400, 4000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    taken = dict(source_mixing.take_mix(docs, {"a": 1.0, "b": 40.0}).groupBy("source").count().collect())
+    assert 80 <= taken["a"] <= 130 and sum(taken.values()) == pytest.approx(len(rows), rel=0.02)
+
+
 def test_every_group_keeps_a_document_when_ids_repeat_or_are_null(spark):
     texts = [sentence(seed) for seed in range(40, 46)]
     ids = [None, None, 1, 1, 1, 2]
@@ -167,6 +182,16 @@ def test_contamination_matches_every_window(spark):
     assert {item for _, item in expected} == set(range(len(items)))
 
 
+def test_items_found_do_not_depend_on_the_size_of_the_benchmark(spark):
+    passage, other = sentence(200, 40), sentence(201, 25)
+    spelled = [passage, passage.replace(" ", ", "), passage.upper() + "!", passage, "-" + other, other, None, "?!"]
+    bench = spark.createDataFrame(list(zip([3, 1, None, 3, 2, 2, 9, 8], spelled)), "item_id bigint, text string")
+    docs = table(spark, [sentence(1, 9) + " " + passage, other, sentence(2)])
+    for part_characters in (8_000_000, 50, 1):
+        rows = decontamination.find_contamination(docs, bench, part_characters).collect()
+        assert sorted((row.doc_id, row.item_id or 0) for row in rows) == [(0, 0), (0, 1), (0, 3), (1, 2)]
+
+
 def test_only_later_repeats_of_lines_go(spark):
     shared, other = sentence(7, 30), sentence(8, 10) + "\n\n" + sentence(9, 10)
     texts = [shared + "\nfirst", "second\n" + shared + "\nlast", other, "own\n" + other + "\nend", "first", "a\nb"]
@@ -181,6 +206,36 @@ def test_repeated_lines_go_whatever_their_length_and_neighbours(spark):
     assert found == {0: texts[0], 8: "x\ny"} | {n + 1: f"before {n}\nafter {n}" for n in range(len(lines))}
 
 
+def test_first_occurrence_of_every_line_stays(spark):
+    choices = random.Random(9)
+    lines = [sentence(seed, choices.choice([1, 2, 9, 30])) for seed in range(60)] + ["", " "]
+    passages = [choices.choices(lines, k=size) for size in (2, 3, 4, 5, 9, 20)]
+    texts = []
+    for number in range(150):
+        parts = [choices.choices(lines, k=choices.randrange(4)) + [f"own {number} {n}"] for n in range(3)]
+        texts.append("\n".join(sum(parts, []) + choices.choice(passages)))
+    known, expected = set(), {}
+    for number, text in enumerate(texts):
+        kept = []
+        for line in text.split("\n"):
+            if not line.strip() or line not in known:
+                kept.append(line)
+            known.add(line)
+        expected[number] = "\n".join(kept)
+    found = line_dedup.drop_repeated_lines(table(spark, texts)).collect()
+    assert {row.doc_id: row.text for row in found} == expected
+
+
+def test_windows_select_the_same_lines_in_every_copy():
+    hashes = np.random.default_rng(2).integers(0, 9, 300)
+    run = hashes[100:140]
+    copies = np.concatenate([hashes, run[::-1], run])
+    alone = line_dedup.winnow(run, np.full(40, 40), 4)
+    chosen = line_dedup.winnow(copies, np.repeat([300, 340, 380], [300, 40, 40]), 4)
+    assert set(alone + 340) <= set(chosen) and set(alone[3:-3] + 100) <= set(chosen)
+    assert np.diff(alone).max() <= 4 and len(chosen) < len(copies)
+
+
 def test_mix_meets_targets(spark):
     rows = [(n, sentence(n, 5 + n % 20), f"s{n % 7 if n % 3 else 0}") for n in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
