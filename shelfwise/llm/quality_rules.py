@@ -18,9 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.rows import join_rows
+from shelfwise.llm.rows import stored
 from shelfwise.llm.source_mixing import WHITE_SPACE
-from shelfwise.storage import ensure_checkpoint_dir
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
@@ -168,6 +167,23 @@ def estimate_reliability(votes: list[tuple[tuple[int, ...], int]], passes: int =
     return weights()
 
 
+def _judged(docs: DataFrame, keep: list[Column]) -> DataFrame:
+    """The columns ``keep`` and the measures, with ``base_failed``, ``quality`` and ``kept``."""
+    texts = docs.select(*keep, F.coalesce("text", F.lit("")).alias("text"))
+    base_failed = (F.col("n_words") < MIN_WORDS) | (
+        100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
+    )
+    names = [name for name in texts.columns if name != "text"]
+    measured = stored(
+        with_measures(texts).select(*names, *_MEASURES, base_failed.alias("base_failed"), _votes().alias("votes")),
+        "measured-documents",
+    )
+    combinations = measured.where(~F.col("base_failed")).groupBy("votes").count().collect()
+    reliability = estimate_reliability([(tuple(row["votes"]), row["count"]) for row in combinations])
+    judged = measured.withColumn("quality", reliability.probability(F.col("votes"))).drop("votes")
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= 0.5))
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
     """Measure every document and decide whether to keep it.
 
@@ -177,30 +193,10 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     ``quality`` (probability that the document is good) and ``kept``. A NULL text
     counts as empty. Repeated rows are judged alike; an empty table gives no rows.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.coalesce("text", F.lit("")).alias("text"))
-    base_failed = (F.col("n_words") < MIN_WORDS) | (
-        100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
-    )
-    measured = (
-        with_measures(texts)
-        .select("doc_id", "text_hash", *_MEASURES, base_failed.alias("base_failed"), _votes().alias("votes"))
-        .checkpoint()
-    )
-    combinations = measured.where(~F.col("base_failed")).groupBy("votes").count().collect()
-    reliability = estimate_reliability([(tuple(row["votes"]), row["count"]) for row in combinations])
-    quality = reliability.probability(F.col("votes"))
-    return measured.withColumn("quality", quality).select(
-        "doc_id",
-        "text_hash",
-        *_MEASURES,
-        "base_failed",
-        "quality",
-        (~F.col("base_failed") & (F.col("quality") >= 0.5)).alias("kept"),
-    )
+    return _judged(docs, [F.col("doc_id"), F.xxhash64("text").alias("text_hash")])
 
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
     """The documents that ``judge_quality`` keeps, with all their columns."""
-    kept = judge_quality(docs).where("kept").select("doc_id", "text_hash").distinct()
-    return join_rows(docs, kept, "left_semi").select("doc.*")
+    # Whole rows are stored with their measures, so no text is shuffled to meet its verdict.
+    return _judged(docs, [F.struct("*").alias("doc")]).where("kept").select("doc.*")

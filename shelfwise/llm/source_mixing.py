@@ -16,7 +16,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.rows import join_rows
 from shelfwise.storage import ensure_checkpoint_dir
 
 PLACE_BITS = 60
@@ -105,6 +104,33 @@ def _source_table(spark: SparkSession, values: dict[str | None, tuple], columns:
     return spark.createDataFrame([(source, *value) for source, value in values.items()], f"source string, {columns}")
 
 
+def _sized(docs: DataFrame) -> DataFrame:
+    ensure_checkpoint_dir(docs.sparkSession)
+    text_hash = F.xxhash64("text").alias("text_hash")
+    return docs.select("doc_id", "source", text_hash, word_count().alias("size"), place().alias("place")).checkpoint()
+
+
+def _plan(sized: DataFrame, weights: Mapping[str | None, float] | None, max_copies: int) -> DataFrame:
+    """One row per source: its words and target, how often all of it is taken, and up to which place once more."""
+    sizes = {row["source"]: row["size"] for row in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
+    targets = target_words(sizes, rotating_weights(list(sizes)) if weights is None else weights, max_copies)
+    whole = {source: int(targets[source] // size) if size else 0 for source, size in sizes.items()}
+    budgets = {source: targets[source] - whole[source] * size for source, size in sizes.items()}
+    ends = _thresholds(sized, budgets)
+    return _source_table(
+        sized.sparkSession,
+        {source: (sizes[source], targets[source], whole[source], ends[source]) for source in sizes},
+        "source_size bigint, target double, whole bigint, threshold bigint",
+    ).withColumnRenamed("source", "of_source")
+
+
+def _with_plan(rows: DataFrame, plan: DataFrame, max_copies: int) -> DataFrame:
+    """Rows with a ``source`` and ``place``, joined with the plan of their source and given their ``copies``."""
+    extra = (F.col("place") < F.col("threshold")).cast("bigint")
+    joined = rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("of_source")))
+    return joined.withColumn("copies", F.least(F.col("whole") + extra, F.lit(max_copies)))
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Mapping[str | None, float] | None = None,
@@ -117,28 +143,12 @@ def mix_sources(
     defaults to ``rotating_weights``. The driver holds one entry per source.
 
     Returns one row per document: ``doc_id``, ``text_hash``, ``size`` (words),
-    ``source_size``, ``target`` and ``copies``. Rows that repeat an id and its text
+    ``source_size``, ``target`` and ``copies``. Rows of a source that repeat an id and its text
     are taken together. NULL is a source of its own; texts without words have size 0.
     """
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
-    sized = docs.select(
-        "doc_id", "source", F.xxhash64("text").alias("text_hash"), word_count().alias("size"), place().alias("place")
-    ).checkpoint()
-    sizes = {row["source"]: row["size"] for row in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
-    targets = target_words(sizes, rotating_weights(list(sizes)) if weights is None else weights, max_copies)
-    whole = {source: int(targets[source] // size) if size else 0 for source, size in sizes.items()}
-    budgets = {source: targets[source] - whole[source] * size for source, size in sizes.items()}
-    ends = _thresholds(sized, budgets)
-    plan = _source_table(
-        spark,
-        {source: (sizes[source], targets[source], whole[source], ends[source]) for source in sizes},
-        "source_size bigint, target double, whole bigint, threshold bigint",
-    )
-    joined = sized.join(F.broadcast(plan), sized["source"].eqNullSafe(plan["source"]))
-    extra = (F.col("place") < F.col("threshold")).cast("bigint")
-    copies = F.least(F.col("whole") + extra, F.lit(max_copies)).alias("copies")
-    return joined.select("doc_id", "text_hash", "size", "source_size", "target", copies)
+    sized = _sized(docs)
+    planned = _with_plan(sized, _plan(sized, weights, max_copies), max_copies)
+    return planned.select("doc_id", "text_hash", "size", "source_size", "target", "copies")
 
 
 def take_mix(
@@ -147,7 +157,8 @@ def take_mix(
     max_copies: int = MAX_COPIES,
 ) -> DataFrame:
     """The mix itself: every row as often as ``mix_sources`` takes it, with all its columns."""
-    taken = mix_sources(docs, weights, max_copies).where("copies > 0")
-    taken = taken.groupBy("doc_id", "text_hash").agg(F.max("copies").alias("copies"))
+    plan = _plan(_sized(docs), weights, max_copies)
+    # A row's copies follow from its own source and place, so no text is shuffled.
+    rows = _with_plan(docs.select(F.struct("*").alias("doc"), "source", place().alias("place")), plan, max_copies)
     copies = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return join_rows(docs, taken, "inner").select("doc", copies).select("doc.*")
+    return rows.where("copies > 0").select("doc", copies).select("doc.*")
