@@ -176,7 +176,8 @@ def repeated_spans(docs: DataFrame, length: int = MIN_BYTES, max_group: int = MA
     Documents without any are left out.
     """
     stretches = stored(_stretches(docs, length), "stretches")
-    shared = stretches.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Finished before the join, so that Spark can split an anchor with very many stretches.
+    shared = stored(stretches.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "anchors")
     found = stored(stretches.join(shared, "anchor"), "shared-stretches")
     place = F.struct("doc_id", "text_hash", "start", "strings")
     distinct = found.groupBy("anchor", "mark").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
