@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.plans.duckdb_sql import FEED_DOCS, invoice_time, json_bigint, json_text, release
-from shelfwise.streaming import jobs
+from shelfwise.streaming import jobs, visits
 from shelfwise.storage import new_output_dir
 
 
@@ -41,8 +41,25 @@ def invoice_revenue_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     return jobs.read_invoice_revenue(spark, out_dir)
 
 
+def buyer_visits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each buyer's visits, purchases without a pause of more than a day, merged as lines arrive."""
+    out_dir = out_dir or new_output_dir(spark, "buyer-visits")
+    _run(visits.start_buyer_visits(spark, data_dir, out_dir, file_name="invoice_lines.parquet"))
+    return visits.read_buyer_visits(spark, out_dir)
+
+
 # Reference SQL (DuckDB, over views named after the tables).
 
+BUYER_VISITS_SQL = f"""
+WITH l AS (SELECT *, {invoice_time('InvoiceDate')} AS sold FROM invoice_lines
+           WHERE CustomerID IS NOT NULL AND Quantity > 0 AND UnitPrice > 0),
+     b AS (SELECT *, coalesce(sold > lag(sold) OVER w + INTERVAL 24 HOURS, false) AS begins FROM l
+           WHERE sold IS NOT NULL WINDOW w AS (PARTITION BY CustomerID ORDER BY sold)),
+     v AS (SELECT *, sum(CAST(begins AS INTEGER)) OVER (PARTITION BY CustomerID ORDER BY sold) AS visit FROM b)
+SELECT CustomerID, min(sold) AS first_at, max(sold) AS last_at, count(DISTINCT InvoiceNo) AS invoices,
+       count(*) AS lines, sum(Quantity * UnitPrice) AS revenue
+FROM v GROUP BY CustomerID, visit"""
+
 INVOICE_DEDUP_STREAM_SQL = """
 SELECT DISTINCT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country
 FROM invoice_lines"""
