@@ -4,7 +4,7 @@ Every job reads a folder of Parquet files as a stream (new files are picked up
 as they land), keeps its progress in a checkpoint folder, and writes its
 output idempotently:
 
-* Jobs that append write each micro-batch to its own ``batch=<id>`` folder with
+* Jobs that append write each micro-batch to its own ``batch=<id>`` folders with
   overwrite.
 * The revenue job replaces the rows a batch changed and publishes the touched
   months as one new version of its table.
@@ -34,7 +34,7 @@ FEED_RECORD_COLUMNS = (
 )
 
 # A stored invoice line: its columns, then those that name its folder.
-STORED_LINE_SCHEMA = StructType([*INVOICE_SCHEMA.fields]).add("batch", "long").add("month", "date")
+STORED_LINE_SCHEMA = StructType([*INVOICE_SCHEMA.fields]).add("month", "date").add("batch", "long")
 
 
 def read_stream(spark: SparkSession, folder: str, schema, file_name: str | None = None, max_files: int | None = None):
@@ -113,26 +113,30 @@ def read_feed_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 def write_new_lines(lines_path: str):
     """foreachBatch handler: append the lines of one micro-batch that no earlier one held.
 
-    Lines are stored by micro-batch and invoice month. Copies agree in their date
-    text, so only the stored months that the batch touches are searched for them.
+    Lines are stored by invoice month, then micro-batch. Copies agree in their date
+    text, so only the folders of the months that the batch touches are listed and read. A batch that is run again
+    replaces its own folders.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         month = F.trunc(F.to_date(parse_invoice_time("InvoiceDate")), "month")
         lines = batch.dropDuplicates(INVOICE_COLUMNS).withColumn("month", month).persist()
         try:
+            # Months touched by one micro-batch: bounded by the span of dates it covers.
+            months = [row["month"] or "__HIVE_DEFAULT_PARTITION__" for row in lines.select("month").distinct().collect()]
+            touched = [path for path in (join(lines_path, f"month={name}") for name in months) if path_exists(spark, path)]
             fresh = lines
-            if path_exists(batch.sparkSession, lines_path):
-                # Months touched by one micro-batch: bounded by the span of dates it covers.
-                months = [r.month for r in lines.select("month").distinct().collect()]
-                touched = F.col("month").isin([m for m in months if m is not None])
-                if None in months:
-                    touched = touched | F.col("month").isNull()
-                stored = batch.sparkSession.read.schema(STORED_LINE_SCHEMA).parquet(lines_path)
-                known = stored.where((F.col("batch") < batch_id) & touched).select(*lines.columns)
-                fresh = lines.subtract(known)
-            fresh.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(
-                join(lines_path, f"batch={batch_id}")
+            if touched:
+                stored = spark.read.schema(STORED_LINE_SCHEMA).option("basePath", lines_path).parquet(*touched)
+                fresh = lines.subtract(stored.where(F.col("batch") < batch_id).select(*lines.columns))
+            (
+                fresh.withColumn("batch", F.lit(batch_id).cast("long"))
+                .hint("rebalance", "month")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("month", "batch")
+                .parquet(lines_path)
             )
         finally:
             lines.unpersist()
