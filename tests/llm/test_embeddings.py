@@ -100,9 +100,9 @@ def test_whitening_matches_direct_eigenvectors(spark, hot):
 
 def test_whitening_of_few_or_no_vectors(spark):
     rows = [*vectors(6, 1, 4), (7, None, 1, None, None)]
-    for some, n in ((rows, 1), (rows[1:], 0), ([], 0)):
+    for some, n, expected in ((rows, 1, [[], None]), (rows[1:], 0, [None]), ([], 0, [])):
         table = whole_vectors(spark, some)
         distinct = whitening.distinct_vectors(table)
         fit = whitening.fit_whitening(distinct, 3)
         assert (fit.n, len(fit.variances), whitening.identity_error(distinct, fit)) == (n, 0, 0.0)
-        assert [row.whitened for row in whitening.whiten(table, fit).orderBy("vec_id").collect()] == [[], None][len(rows) - len(some):][:len(some)]
+        assert [row.whitened for row in whitening.whiten(table, fit).orderBy("vec_id").collect()] == expected
