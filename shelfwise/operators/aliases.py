@@ -23,7 +23,8 @@ END = 29
 def _without_one(text: Column) -> Column:
     """The text without each of its characters in turn."""
     cut = lambda at: F.concat(F.substr(text, F.lit(1), at - 1), F.substr(text, at + 1))
-    return F.when(F.length(text) > 0, F.transform(F.sequence(F.lit(1), F.length(text)), cut)).otherwise(F.array())
+    every = F.transform(F.sequence(F.lit(1), F.length(text)), cut)
+    return F.when(F.length(text) > 0, every).otherwise(F.array())
 
 
 def _without_two(text: Column) -> Column:
@@ -43,14 +44,17 @@ def _meeting_texts(name: Column) -> Column:
     # The other name may be two characters longer, and allow an edit more.
     edits = F.floor((length + MAX_EDITS) / CHARACTERS_PER_EDIT)
     short = F.concat(
-        F.array(name), F.when(edits >= 1, _without_one(name)).otherwise(none), F.when(edits >= 2, _without_two(name)).otherwise(none)
+        F.array(name),
+        F.when(edits >= 1, _without_one(name)).otherwise(none),
+        F.when(edits >= 2, _without_two(name)).otherwise(none),
     )
     ends = [
         F.transform(_without_one(part), lambda text: F.concat(F.lit(mark), text))
         for mark, part in (("<", F.substr(name, F.lit(1), F.lit(END))), (">", F.right(name, F.lit(END))))
     ]
     return F.concat(
-        F.when(length <= 2 * END + MAX_EDITS, short).otherwise(none), F.when(length > 2 * END, F.concat(*ends)).otherwise(none)
+        F.when(length <= 2 * END + MAX_EDITS, short).otherwise(none),
+        F.when(length > 2 * END, F.concat(*ends)).otherwise(none),
     )
 
 
@@ -65,11 +69,12 @@ def similar_names(names: DataFrame) -> DataFrame:
     keyed = names.select("name", digits.alias("digits"), texts.alias("text")).select(
         "name", F.xxhash64("digits", "text").alias("key")
     )
-    met = keyed.withColumnRenamed("name", "one").join(keyed.withColumnRenamed("name", "other"), "key").where("one < other")
+    met = keyed.toDF("one", "key").join(keyed.toDF("other", "key"), "key").where("one < other")
     edits = F.levenshtein("one", "other", MAX_EDITS)
     allowed = F.greatest(F.length("one"), F.length("other")) >= CHARACTERS_PER_EDIT * F.col("edits")
     same_digits = F.regexp_replace("one", "[^0-9]", "") == F.regexp_replace("other", "[^0-9]", "")
-    return met.select("one", "other").distinct().withColumn("edits", edits).where((F.col("edits") > 0) & allowed & same_digits)
+    pairs = met.select("one", "other").distinct().withColumn("edits", edits)
+    return pairs.where((F.col("edits") > 0) & allowed & same_digits)
 
 
 def publisher_aliases(raw: DataFrame) -> DataFrame:
@@ -90,7 +95,9 @@ def publisher_aliases(raw: DataFrame) -> DataFrame:
     sides = [F.struct(F.col(f"{side}_titles").alias("titles"), F.col(side).alias("name")) for side in ("one", "other")]
     first = F.col("one_titles") >= F.col("other_titles")
     chosen = known.select(
-        "edits", F.when(first, sides[0]).otherwise(sides[1]).alias("main"), F.when(first, sides[1]).otherwise(sides[0]).alias("alias")
+        "edits",
+        F.when(first, sides[0]).otherwise(sides[1]).alias("main"),
+        F.when(first, sides[1]).otherwise(sides[0]).alias("alias"),
     )
     return chosen.select(
         F.col("main.name").alias("publisher_key"),
