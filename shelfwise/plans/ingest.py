@@ -109,7 +109,7 @@ def merge_feed(spark: SparkSession, table_path: str, records: DataFrame) -> Data
         # As many values as the table has buckets, at most.
         touched = [r.bucket for r in feed.select("bucket").distinct().collect()]
         if touched:
-            base = table.read(spark).where(F.col("bucket").isin(touched))
+            base = table.read(spark, touched)
             merged = history.latest_versions(base.unionByName(feed).drop("bucket"))
             table.publish(merged.withColumn("bucket", bucket), "bucket")
     finally:

@@ -4,10 +4,10 @@ Every job reads a folder of Parquet files as a stream (new files are picked up
 as they land), keeps its progress in a checkpoint folder, and writes its
 output idempotently:
 
-* Jobs that append write each micro-batch to its own ``batch=<id>`` folders with
+* Feed ingestion writes each micro-batch to its own ``batch=<id>`` folders with
   overwrite.
-* The revenue job replaces the rows a batch changed and publishes the touched
-  months as one new version of its table.
+* De-duplication adds the new lines of a batch, and the revenue job replaces the rows
+  that a batch changed; both publish the touched months as one new version of their table.
 
 Either way, a micro-batch replayed after a failure leaves the same result
 instead of counting twice.
@@ -21,7 +21,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from shelfwise.functions.dates import parse_invoice_time
 from shelfwise.published import PublishedTable
@@ -33,9 +32,6 @@ FEED_RECORD_COLUMNS = (
     ["feed_offset", "received_at", "id", "fetched_at"] + [name for name, _ in FLAT_FIELDS] + ["release_date"]
 )
 
-# A stored invoice line: its columns, then those that name its folder.
-STORED_LINE_SCHEMA = StructType([*INVOICE_SCHEMA.fields]).add("month", "date").add("batch", "long")
-
 
 def read_stream(spark: SparkSession, folder: str, schema, file_name: str | None = None, max_files: int | None = None):
     """A stream over the Parquet files of a folder, or over its table ``file_name``, a file or a folder of them."""
@@ -113,10 +109,11 @@ def read_feed_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 def write_new_lines(lines_path: str):
     """foreachBatch handler: append the lines of one micro-batch that no earlier one held.
 
-    Lines are stored by invoice month, then micro-batch. Copies agree in their date
-    text, so only the folders of the months that the batch touches are listed and read. A batch that is run again
-    replaces its own folders.
+    Lines are stored by invoice month. Copies agree in their date text, so only the months that the batch
+    touches are listed and read. A batch and its lines appear together (see ``PublishedTable``): stopped before, it
+    leaves nothing; run again after, it finds all its lines stored.
     """
+    table = PublishedTable(lines_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -124,20 +121,9 @@ def write_new_lines(lines_path: str):
         lines = batch.dropDuplicates(INVOICE_COLUMNS).withColumn("month", month).persist()
         try:
             # Months touched by one micro-batch: bounded by the span of dates it covers.
-            months = [row["month"] or "__HIVE_DEFAULT_PARTITION__" for row in lines.select("month").distinct().collect()]
-            touched = [path for path in (join(lines_path, f"month={name}") for name in months) if path_exists(spark, path)]
-            fresh = lines
-            if touched:
-                stored = spark.read.schema(STORED_LINE_SCHEMA).option("basePath", lines_path).parquet(*touched)
-                fresh = lines.subtract(stored.where(F.col("batch") < batch_id).select(*lines.columns))
-            (
-                fresh.withColumn("batch", F.lit(batch_id).cast("long"))
-                .hint("rebalance", "month")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("month", "batch")
-                .parquet(lines_path)
-            )
+            months = [row["month"] for row in lines.select("month").distinct().collect()]
+            fresh = lines.subtract(table.read(spark, months)) if table.exists(spark) else lines
+            table.append(fresh, "month", months)
         finally:
             lines.unpersist()
 
@@ -166,9 +152,8 @@ def start_invoice_dedup(
 
 def read_dedup_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     """All distinct lines appended so far by ``start_invoice_dedup``; no rows before the first batch."""
-    if not path_exists(spark, join(out_dir, "lines")):
-        return spark.createDataFrame([], INVOICE_SCHEMA)
-    return spark.read.schema(STORED_LINE_SCHEMA).parquet(join(out_dir, "lines")).select(*INVOICE_COLUMNS)
+    table = PublishedTable(join(out_dir, "lines"))
+    return table.read(spark).select(*INVOICE_COLUMNS) if table.exists(spark) else spark.createDataFrame([], INVOICE_SCHEMA)
 
 
 # --- daily revenue per stock code ----------------------------------------------------------
@@ -196,7 +181,7 @@ def write_revenue_updates(table_path: str):
                 return
             merged = changed
             if table.exists(spark):
-                stored = table.read(spark).where(F.col("month").isin(months)).alias("stored")
+                stored = table.read(spark, months).alias("stored")
                 same_group = F.expr("stored.day = changed.day AND stored.StockCode <=> changed.StockCode")
                 kept = stored.join(changed.alias("changed"), same_group, "left_anti")
                 merged = kept.unionByName(changed)

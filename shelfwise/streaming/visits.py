@@ -80,7 +80,7 @@ def write_visits(table_path: str):
                 return
             visits = fresh
             if table.exists(spark):
-                visits = visits.unionByName(table.read(spark).where(F.col("part").isin(touched)))
+                visits = visits.unionByName(table.read(spark, touched))
             table.publish(merge_visits(visits).select("*", part), "part", {"batch": batch_id})
         finally:
             fresh.unpersist()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -91,4 +92,25 @@ def test_lines_of_a_replayed_batch_are_kept_once(spark, tmp_out):
     batches = [[line, line], [line, undated], [undated, undated, line]]
     for number in (0, 1, 1, 2):
         handle(spark.createDataFrame(batches[number], INVOICE_SCHEMA), number)
-    assert sorted(r.InvoiceNo for r in spark.read.parquet(path).collect()) == ["1", "2"]
+    assert sorted(r.InvoiceNo for r in PublishedTable(path).read(spark).collect()) == ["1", "2"]
+
+
+def test_small_batches_of_lines_are_merged(spark, tmp_out, monkeypatch):
+    monkeypatch.setattr(PublishedTable.append, "__defaults__", (3,))
+    path = os.path.join(tmp_out, "lines")
+    handle = write_new_lines(path)
+    # Made-up invoice lines: one new line a batch in each of two months and one without a date, and an old copy.
+    for number in range(9):
+        dates = ("12/1/2010 8:26", "1/1/2011 8:26", "soon")
+        rows = [(str(at), "a", None, 1, date, 1.0, None, None) for at in {number, 0} for date in dates]
+        if number == 5:
+            with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+                patch.setattr(published, "write_new_text", _stop)
+                handle(spark.createDataFrame(rows, INVOICE_SCHEMA), number)
+        handle(spark.createDataFrame(rows, INVOICE_SCHEMA), number)
+    found = PublishedTable(path).read(spark)
+    assert sorted(row.InvoiceNo for row in found.collect()) == sorted(str(n) for n in range(9) for _ in range(3))
+    assert len(found.inputFiles()) <= 9
+    january = PublishedTable(path).read(spark, [dt.date(2011, 1, 1)])
+    assert january.count() == 9 and all("2011-01" in name for name in january.inputFiles())
+    assert len(os.listdir(os.path.join(path, "versions"))) <= 6
