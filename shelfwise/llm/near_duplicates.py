@@ -3,24 +3,29 @@
 A fingerprint has 64 bits, each the majority vote of one bit over the hashes of
 a text's word shingles, so texts that share most shingles differ in few bits.
 
-Finding the pairs within a bit distance is exact. The distinct fingerprints are
+Finding the pairs within a bit distance is exact. Fingerprints are cut into two parts
+more than bits may differ, so two that are near enough have at least two parts in common.
+Only those that share two parts meet, which are few however many texts there are.
+
+Where very many fingerprints share two parts, these are compared in tiles instead. They are
 sorted by the population counts of their two halves and cut into tiles. Two
 fingerprints whose counts differ by more than the distance, summed over the
 halves, cannot be within it, so tile pairs with no counts that near are skipped.
 The rest are compared in full with exclusive-or and bit counts. Range
-partitioning gives tiles of even size however many texts are alike, and a tile
-pair reports a spanning forest of its links, never all pairs of a group.
+partitioning gives tiles of even size however many texts are alike. Both ways
+report a spanning forest of the links found, never all pairs of a group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components, merge_labels
@@ -32,6 +37,10 @@ MAX_DISTANCE = 3
 TILE_SIZE = 16384
 #: Neighbouring tiles that travel together, as a power of two; each is sent once for all tiles of the other side.
 BLOCK_BITS = 4
+#: More fingerprints than this that share two parts are compared in tiles.
+MAX_MEETING = 4096
+#: Meetings of up to so many are compared together.
+_SMALL = 32
 _HASH_SEED = 42
 
 
@@ -144,12 +153,64 @@ def tile_links(
     return nodes[linked], nodes[labels[linked]]
 
 
-def fingerprint_links(marks: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def shared_parts(mark: Column, max_distance: int) -> Column:
+    """Keys of which two fingerprints within the distance share at least one: every two of their parts."""
+    edges = [64 * at // (max_distance + 2) for at in range(max_distance + 3)]
+    parts = [((1 << end) - (1 << start)) for start, end in zip(edges, edges[1:])]
+    masks = [one | other for one, other in combinations(parts, 2)]
+    signed = [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
+    return F.array(*(F.xxhash64(F.lit(place), mark.bitwiseAND(F.lit(mask))) for place, mask in enumerate(signed)))
+
+
+def meeting_links(meetings: pa.ListArray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """A spanning forest of the links within each list of fingerprints."""
+    sizes = np.diff(meetings.offsets.to_numpy())
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    members = meetings.flatten().to_numpy().view(np.uint64)
+    small = sizes[owners] <= _SMALL
+    marks, owner = members[small], owners[small]
+    labels = np.arange(len(marks))
+    for step in range(1, _SMALL):
+        near = (owner[step:] == owner[:-step]) & (np.bitwise_count(marks[step:] ^ marks[:-step]) <= max_distance)
+        left = np.flatnonzero(near)
+        labels = merge_labels(labels, left, left + step)
+    linked = np.flatnonzero(labels != np.arange(len(marks)))
+    links = [(marks[linked], marks[labels[linked]])]
+    for number in np.flatnonzero(sizes > _SMALL):
+        own = members[slice(*np.searchsorted(owners, [number, number + 1]))]
+        own = own[np.argsort(np.bitwise_count(own >> np.uint64(32)), kind="stable")]
+        links.append(tile_links(own, own, max_distance))
+    return tuple(map(np.concatenate, zip(*links)))
+
+
+def fingerprint_links(
+    marks: DataFrame, max_distance: int = MAX_DISTANCE, max_meeting: int = MAX_MEETING
+) -> DataFrame:
     """Link distinct fingerprints (column ``fingerprint``) at most ``max_distance`` bits apart.
 
     Returns edges ``a``, ``b`` that connect exactly the fingerprints connected by all such pairs.
     """
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = [pa.array(side.view(np.int64)) for side in meeting_links(batch.column(0), max_distance)]
+            yield pa.RecordBatch.from_arrays(ends, ["a", "b"])
+
+    ensure_checkpoint_dir(marks.sparkSession)
+    keyed = marks.select("fingerprint", F.explode(shared_parts(F.col("fingerprint"), max_distance)).alias("key"))
+    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
+    met = keyed.join(shared.where(F.col("n") <= max_meeting), "key")
+    few = met.groupBy("key").agg(F.collect_list("fingerprint").alias("met")).select("met")
+    links = few.mapInArrow(compare, "a bigint, b bigint")
+    crowded = shared.where(F.col("n") > max_meeting)
+    if crowded.isEmpty():
+        return links
+    return links.unionByName(_links_by_tiles(keyed.join(crowded, "key").select("fingerprint").distinct(), max_distance))
+
+
+def _links_by_tiles(marks: DataFrame, max_distance: int) -> DataFrame:
+    """The same links, from comparing all tiles of fingerprints that may hold any."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             links = [np.empty((2, 0), np.uint64)]
@@ -162,7 +223,6 @@ def fingerprint_links(marks: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
             ends = np.concatenate(links, axis=1).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(ends[0]), pa.array(ends[1])], ["a", "b"])
 
-    ensure_checkpoint_dir(marks.sparkSession)
     tiles = _tiles(marks).checkpoint()
     return tile_meetings(tiles, max_distance).mapInArrow(compare, "a bigint, b bigint")
 

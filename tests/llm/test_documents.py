@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import decontamination, language_id, line_dedup, near_duplicates, quality_classifier, quality_rules
 from shelfwise.llm import source_mixing, token_counts
-from shelfwise.llm.components import connected_components
+from shelfwise.llm.components import connected_components, merge_labels
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_words string, row string"
 WORDS = [a + b for a in ("ba", "ke", "li", "mo", "nu", "ra", "so", "ti") for b in ("n", "r", "st", "la", "mi", "do")]
@@ -126,6 +126,27 @@ def test_links_connect_what_all_pairs_connect(spark):
         assert len(pairs) == len(set(group.values())) == len({root for _, root in pairs})
 
 
+@pytest.mark.parametrize("max_meeting", [4096, 20])
+def test_only_fingerprints_that_share_parts_are_compared(spark, monkeypatch, max_meeting):
+    numbers = np.random.default_rng(5)
+    marks = numbers.integers(-(2**63), 2**63, 3000)
+    # One crowd of fingerprints that agree in their upper 40 bits.
+    marks[:60] = (marks[0] >> 24 << 24) | numbers.integers(0, 1 << 24, 60)
+    near = marks[100:200] ^ ((1 << 40) + 5)
+    marks = np.unique(np.concatenate([marks, near]))
+    distance = np.bitwise_count(marks.view(np.uint64)[:, None] ^ marks.view(np.uint64))
+    one, other = np.nonzero(distance <= 3)
+    wanted = merge_labels(np.arange(len(marks)), one, other)
+    compared = []
+    whole = near_duplicates._links_by_tiles
+    monkeypatch.setattr(near_duplicates, "_links_by_tiles", lambda rows, bits: compared.append(rows.count()) or whole(rows, bits))
+    table = spark.createDataFrame([(int(mark),) for mark in marks], "fingerprint bigint")
+    edges = near_duplicates.fingerprint_links(table, 3, max_meeting).collect()
+    ends = np.searchsorted(marks, np.array([tuple(edge) for edge in edges]).reshape(-1, 2).T)
+    assert np.array_equal(merge_labels(np.arange(len(marks)), *ends), wanted)
+    assert compared == ([60] if max_meeting == 20 else [])
+
+
 def test_tiles_travel_once_for_many_others(spark):
     tiles = spark.range(64).select(F.col("id").alias("tile"), F.array(F.lit(5)).alias("counts"), F.lit(b"x").alias("members"))
     meetings = near_duplicates.tile_meetings(tiles, 3).collect()
