@@ -96,7 +96,7 @@ def _row_blocks(rows: DataFrame, scale: int) -> DataFrame:
     """Candidates in blocks: ``number``, ``ids``, ``labels`` and ``planes`` (count of bit planes, and their bytes)."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId()
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for start in range(0, batch.num_rows, ROW_BLOCK):
                 ids, labels, vectors = batch.slice(start, ROW_BLOCK).columns
@@ -134,8 +134,11 @@ def _scored(anchors: DataFrame, blocks: DataFrame, slices: int, scale: int, choo
         F.collect_list(F.struct(*anchors.columns)).alias("anchors")
     )
     spread = grouped.select("anchors", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"))
-    dealt = blocks.withColumn("slice", F.pmod("number", F.lit(slices)).cast("int"))
-    return dealt.join(spread, "slice").select("anchors", "ids", "labels", "depth", "planes").mapInArrow(compare, schema)
+    dealt = blocks.withColumn("slice", F.pmod(F.xxhash64("number"), F.lit(slices)).cast("int"))
+    # Anchors are repeated for every slice: small before that, they would be too large to send to every task after it.
+    # A fixed number of partitions: merged by size, many slices would meet in one task.
+    dealt, spread = (side.repartition(slices, "slice") for side in (dealt, spread))
+    return dealt.join(spread.hint("merge"), "slice").select("anchors", "ids", "labels", "depth", "planes").mapInArrow(compare, schema)
 
 
 def _nearest_alike(own: pa.StructArray, ids: np.ndarray, labels: np.ndarray, scores: np.ndarray, count: int):

@@ -56,6 +56,14 @@ def test_hard_negatives_match_brute_force(spark, rows):
     assert set(map(tuple, mined)) == mined_by_hand(rows, 10)
 
 
+def test_anchors_repeated_for_every_slice_are_not_sent_to_all_tasks(spark):
+    table = spark.createDataFrame(vectors(4, 300, 8), SCHEMA)
+    mined = hard_negatives.mine_hard_negatives(table, F.col("vec_id") % 10 == 0)
+    assert mined.collect()
+    plan = mined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_scores_are_exact_for_large_and_unlike_vectors():
     numbers = np.random.default_rng(5)
     for largest, dims in ((1, 8), (300, 24), (2**20, 16), (2**28, 8)):
