@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.tokens import strip_space
+from shelfwise.storage import ensure_checkpoint_dir
 
 MAX_EDITS = 2
 #: Characters of a name for each edit allowed.
@@ -64,12 +65,17 @@ def similar_names(names: DataFrame) -> DataFrame:
     At most two characters are inserted, deleted or replaced, and no more than one for every five of
     the longer name. Names with different digits are different names.
     """
+    ensure_checkpoint_dir(names.sparkSession)
     digits = F.regexp_replace("name", "[^0-9]", "")
     texts = F.explode(F.array_distinct(_meeting_texts(F.col("name"))))
     keyed = names.select("name", digits.alias("digits"), texts.alias("text")).select(
         "name", F.xxhash64("digits", "text").alias("key")
     )
-    met = keyed.toDF("one", "key").join(keyed.toDF("other", "key"), "key").where("one < other")
+    # Most texts are left of one name only. Those go first: all others would meet themselves and be compared.
+    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    # A name is repeated with each of its texts, which compresses well: what looks small enough to send to every task isn't.
+    meeting = keyed.join(shared.hint("merge"), "key", "left_semi").select("name", "key").checkpoint()
+    met = meeting.toDF("one", "key").join(meeting.toDF("other", "key").hint("merge"), "key").where("one < other")
     edits = F.levenshtein("one", "other", MAX_EDITS)
     allowed = F.greatest(F.length("one"), F.length("other")) >= CHARACTERS_PER_EDIT * F.col("edits")
     same_digits = F.regexp_replace("one", "[^0-9]", "") == F.regexp_replace("other", "[^0-9]", "")

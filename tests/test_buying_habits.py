@@ -94,6 +94,12 @@ def test_similar_names_match_brute_force(spark):
     assert len(expected) > 100
 
 
+def test_texts_of_names_are_not_sent_to_all_tasks(spark):
+    pairs = aliases.similar_names(spark.createDataFrame([("Harbour Games",), ("Harbor Games",)], "name string"))
+    assert [tuple(row) for row in pairs.collect()] == [("Harbor Games", "Harbour Games", 1)]
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_publishers_with_more_titles_come_first(spark):
     rows = [("1", "Old Stone Games"), ("2", " old stone games"), ("3", "Old Stome Games"), ("4", " "), ("4", None), ("5", "Other")]
     raw = spark.createDataFrame(rows, "id string, publisher string").selectExpr("id", "struct(publisher) data")
