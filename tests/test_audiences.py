@@ -8,7 +8,8 @@ from itertools import combinations
 
 import pytest
 
-from shelfwise.operators.audiences import shared_buyers
+from shelfwise.operators.audiences import shared_buyers, title_audience_overlap
+from shelfwise.schema import INVOICE_SCHEMA
 
 
 @pytest.mark.parametrize("part_titles", [3, 500])
@@ -20,3 +21,21 @@ def test_shared_buyers_match_all_pairs(spark, part_titles):
     want = Counter(pair for basket in baskets for pair in combinations(sorted(map(str, basket)), 2))
     found = shared_buyers(spark.createDataFrame(bought, "StockCode string, CustomerID bigint"), part_titles).collect()
     assert {(row.one, row.other): row.shared for row in found} == want and len(found) == len(want)
+
+
+@pytest.mark.parametrize("popular, list_titles", [(0, 500), (4, 3), (9, 500), (500, 7)])
+def test_closest_titles_match_all_pairs(spark, popular, list_titles):
+    draw = random.Random(6)
+    # Made-up buyers: one holds every title, the others a few.
+    baskets = [range(40)] + [{int(40 * draw.random() ** 2) for _ in range(draw.randrange(1, 12))} for _ in range(40)]
+    owners = {str(title): {buyer for buyer, basket in enumerate(baskets) if title in basket} for title in range(40)}
+    lines = [("1", title, None, 1, None, 5.0, buyer, None) for title, own in owners.items() for buyer in own]
+    want = set()
+    for title, own in owners.items():
+        pairs = [(len(own & theirs), len(own | theirs), other) for other, theirs in owners.items() if other != title]
+        best = sorted((-shared / either, -shared, other) for shared, either, other in pairs if shared)[:5]
+        want |= {(title, rank, other, -shared, -overlap) for rank, (overlap, shared, other) in enumerate(best, 1)}
+    catalog = spark.createDataFrame([(title,) for title in owners], "id string")
+    bought = spark.createDataFrame(lines, INVOICE_SCHEMA)
+    found = title_audience_overlap(bought, catalog, 5, popular, list_titles)
+    assert {tuple(row) for row in found.collect()} == want
