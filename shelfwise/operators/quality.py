@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from shelfwise.functions.dates import RELEASE_DATE_SHAPE, parse_invoice_time, parse_release_date
 from shelfwise.functions.numbers import decimal_text
 from shelfwise.functions.tokens import strip_space
+from shelfwise.operators.tasks import dealt
 from shelfwise.schema import INVOICE_COLUMNS
+from shelfwise.storage import ensure_checkpoint_dir
+
+#: Unknown stock codes are sent to every task up to this many (some 50 MB); beyond it they are joined by a shuffle.
+BROADCAST_CODES = 1_000_000
 
 CATALOG_RULES = [
     "data_null",
@@ -93,21 +98,24 @@ def catalog_rule_failures(tagged: DataFrame) -> DataFrame:
     )
 
 
-def tag_invoices(lines: DataFrame, raw: DataFrame) -> DataFrame:
-    """Invoice lines plus ``failed_rules``.
+def tag_invoices(lines: DataFrame, raw: DataFrame, broadcast_codes: int = BROADCAST_CODES) -> DataFrame:
+    """Invoice lines plus ``failed_rules``, in even tasks.
 
-    Lines join the distinct catalog ids directly, so they are read once and
-    adaptive execution can split the partition of a stock code that holds a
-    large share of them.
+    Stock codes without a catalog title are found first. They are few as a rule, so lines needn't be
+    brought together by stock code, where one title may hold a large share of them.
     """
-    ids = raw.select(F.col("id").alias("StockCode")).where(F.col("StockCode").isNotNull()).distinct()
-    joined = lines.join(ids.withColumn("known", F.lit(True)), "StockCode", "left")
+    ensure_checkpoint_dir(lines.sparkSession)
+    ids = raw.select(F.col("id").alias("StockCode"))
+    unknown = lines.select("StockCode").distinct().join(ids, "StockCode", "left_anti").where("StockCode is not null")
+    unknown = unknown.withColumn("unknown", F.lit(True)).checkpoint()
+    few = unknown.count() <= broadcast_codes
+    joined = dealt(lines).join(F.broadcast(unknown) if few else unknown, "StockCode", "left")
     qty, price = F.col("Quantity"), F.col("UnitPrice")
     rules = [
         ("quantity_not_positive", qty.isNull() | (qty <= 0)),
         ("price_not_positive", price.isNull() | (price <= 0)),
         ("date_unparsed", parse_invoice_time("InvoiceDate").isNull()),
-        ("unknown_stock_code", ~F.coalesce(F.col("known"), F.lit(False))),
+        ("unknown_stock_code", F.col("StockCode").isNull() | F.col("unknown")),
         ("customer_missing", F.col("CustomerID").isNull()),
         ("description_missing", F.col("Description").isNull() | (strip_space(F.col("Description")) == "")),
     ]
