@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.functions.dates import parse_invoice_time
+from shelfwise.operators.tasks import dealt
 from shelfwise.published import PublishedTable
 from shelfwise.schema import FEED_SCHEMA, INVOICE_COLUMNS, INVOICE_SCHEMA, FLAT_FIELDS
 from shelfwise.sources.feed import feed_records
@@ -118,7 +119,7 @@ def write_new_lines(lines_path: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         month = F.trunc(F.to_date(parse_invoice_time("InvoiceDate")), "month")
-        lines = batch.dropDuplicates(INVOICE_COLUMNS).withColumn("month", month).persist()
+        lines = dealt(batch, *INVOICE_COLUMNS).dropDuplicates(INVOICE_COLUMNS).withColumn("month", month).persist()
         try:
             # Months touched by one micro-batch: bounded by the span of dates it covers.
             months = [row["month"] for row in lines.select("month").distinct().collect()]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import quality, tasks
+from shelfwise.plans import streams
 from shelfwise.schema import INVOICE_SCHEMA
 
 
@@ -33,3 +34,17 @@ def test_lines_of_one_title_are_checked_in_small_tasks(spark, lines, broadcast_c
     assert tagged.count() == 3300
     assert unknown.count() == lines.where("StockCode not in ('1', '3')").count()
     assert broadcast_codes == 0 or largest_task(tagged) < 200
+
+
+def test_the_stream_finds_distinct_lines_in_small_tasks(spark, lines, tmp_out, monkeypatch):
+    lines.write.parquet(f"{tmp_out}/data/invoice_lines.parquet")
+    largest = []
+
+    def watched(rows, *keys):
+        parts = tasks.dealt(rows, *keys)
+        largest.append(largest_task(parts))
+        return parts
+
+    monkeypatch.setattr("shelfwise.streaming.jobs.dealt", watched)
+    assert streams.invoice_dedup_stream(spark, f"{tmp_out}/data", f"{tmp_out}/stream").count() == 3000
+    assert largest and max(largest) < 200
