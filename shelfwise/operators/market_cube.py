@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import parse_release_date
+from shelfwise.operators.tasks import task_count
 
 PLATFORMS = ("windows", "mac", "linux")
+#: Catalog rows of a task, about; each becomes up to 16 rows that are held in memory.
+TASK_TITLES = 25_000
 
 
 def market_cube(raw: DataFrame, lines: DataFrame) -> DataFrame:
@@ -21,15 +24,20 @@ def market_cube(raw: DataFrame, lines: DataFrame) -> DataFrame:
     """
     data = F.col("data")
     on = F.array(*(F.when(data[f"platforms"][name], F.lit(name)) for name in PLATFORMS))
-    found = raw.select(
+    titles = raw.select(
         "id",
         data["type"].alias("type"),
         F.year(parse_release_date(data["release_date"])).alias("release_year"),
-        # A row without a platform keeps one NULL, for the subsets that leave platforms out.
-        F.explode_outer(F.array_compact(on)).alias("platform"),
-    ).distinct()
+        F.array_compact(on).alias("platforms"),
+    )
+    # A row without a platform keeps one NULL, for the subsets that leave platforms out.
+    platform = F.explode_outer("platforms").alias("platform")
+    count = task_count(raw, TASK_TITLES)
+    found = titles.repartition(count, "id").select("id", "type", "release_year", platform).distinct()
     value = F.col("Quantity") * F.col("UnitPrice")
     earned = lines.where(value.isNotNull()).groupBy(F.col("StockCode").alias("id")).agg(F.sum(value).alias("revenue"))
+    # Dealt to as many tasks as the titles, so that these stay where they are.
+    earned = earned.repartition(count, "id")
     subsets = [
         F.struct(*(F.lit(kept).alias(f"by_{name}") for name, kept in zip(("type", "platform", "release_year"), kept_all)))
         for kept_all in product((True, False), repeat=3)

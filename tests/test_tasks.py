@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators import quality, tasks
+from shelfwise.operators import market_cube, quality, tasks
 from shelfwise.plans import streams
 from shelfwise.schema import INVOICE_SCHEMA
 
@@ -48,3 +48,13 @@ def test_the_stream_finds_distinct_lines_in_small_tasks(spark, lines, tmp_out, m
     monkeypatch.setattr("shelfwise.streaming.jobs.dealt", watched)
     assert streams.invoice_dedup_stream(spark, f"{tmp_out}/data", f"{tmp_out}/stream").count() == 3000
     assert largest and max(largest) < 200
+
+
+def test_cube_takes_more_tasks_for_more_titles(spark, lines, monkeypatch):
+    monkeypatch.setattr(market_cube, "TASK_TITLES", 100)
+    data = "struct<type: string, release_date: string, platforms: struct<windows: boolean, mac: boolean, linux: boolean>>"
+    titles = [(str(n), ("game", "2020/1/5", (True, False, True))) for n in range(2000)]
+    cube = market_cube.market_cube(spark.createDataFrame(titles, f"id string, data {data}"), lines)
+    assert {row.titles for row in cube.collect()} == {2000}
+    plan = cube._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(id" in plan and ", 20), REPARTITION_BY_NUM" in plan
