@@ -132,6 +132,9 @@ def invoice_rule_counts(tagged: DataFrame) -> DataFrame:
 
 
 def dedup_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per distinct line (NULLs equal), with ``copies``, the number of input rows equal to it."""
+    """One row per distinct line (NULLs equal), with ``copies``, the number of input rows equal to it.
+
+    Copies are brought together first: most lines have none, so counting them before would only fill memory.
+    """
     cols = columns or INVOICE_COLUMNS
-    return lines.groupBy(*cols).agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
+    return dealt(lines, *cols).groupBy(*cols).agg(F.count(F.lit(1)).cast("bigint").alias("copies"))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import market_cube, quality, tasks
-from shelfwise.plans import streams
+from shelfwise.plans import sales, streams
 from shelfwise.schema import INVOICE_SCHEMA
 
 
@@ -26,6 +26,12 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(tasks, "TASK_ROWS", 100)
 
 
+def test_distinct_lines_are_found_in_small_tasks(lines):
+    found = quality.dedup_lines(lines)
+    assert found.count() == 3000 and found.agg(F.sum("copies")).first()[0] == 3300
+    assert largest_task(found) < 200
+
+
 @pytest.mark.parametrize("broadcast_codes", [0, 1000])
 def test_lines_of_one_title_are_checked_in_small_tasks(spark, lines, broadcast_codes):
     catalog = spark.createDataFrame([("1",), ("3",), (None,)], "id string")
@@ -36,6 +42,12 @@ def test_lines_of_one_title_are_checked_in_small_tasks(spark, lines, broadcast_c
     assert broadcast_codes == 0 or largest_task(tagged) < 200
 
 
+def test_written_lines_come_from_small_tasks(spark, lines, tmp_out):
+    lines.write.parquet(f"{tmp_out}/data/invoice_lines.parquet")
+    written = sales.invoice_line_dedup(spark, f"{tmp_out}/data", f"{tmp_out}/distinct")
+    assert written.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 200
+
+
 def test_the_stream_finds_distinct_lines_in_small_tasks(spark, lines, tmp_out, monkeypatch):
     lines.write.parquet(f"{tmp_out}/data/invoice_lines.parquet")
     largest = []
