@@ -61,13 +61,13 @@ def test_links_match_brute_force(spark, bought, part_titles):
     assert {(row.leader, row.follower): row.buyers for row in found} == links_of(bought)
 
 
-@pytest.mark.parametrize("broadcast_titles", [0, 1000])
-def test_scores_solve_the_equations(spark, bought, broadcast_titles):
+@pytest.mark.parametrize("block_links", [0, 1000])
+def test_scores_solve_the_equations(spark, bought, block_links):
     uncounted = [line(1, "unlisted", 0), line(None, "t1", 0), line(1, "returned", 1, -1), line(1, "free", 1, price=None)]
     lines = spark.createDataFrame([line(*row) for row in bought] + uncounted, INVOICE_SCHEMA)
     titles = sorted({title for _, title, _ in bought})
     catalog = spark.createDataFrame([(title,) for title in [*titles, "returned", "free", "unsold", None]], "id string")
-    scores = {row.StockCode: row.score for row in title_influence(lines, catalog, broadcast_titles).collect()}
+    scores = {row.StockCode: row.score for row in title_influence(lines, catalog, block_links).collect()}
     assert scores == pytest.approx(exact_scores(titles, links_of(bought)), rel=0.0005)
     assert sum(scores.values()) == pytest.approx(1)
 
