@@ -79,12 +79,27 @@ def _best(pairs: np.ndarray, k: int) -> np.ndarray:
     return pairs[_places(pairs["title"]) < k] if len(pairs) else pairs
 
 
-def _closest(sizes: list[tuple[int, int]], popular: int, k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pair the ``own`` titles of each row with all its ``titles`` and keep the ``k`` closest of each title.
-
-    All buyers of an own title are in the same task. Titles are numbered by their buyers, fewest first: ``sizes`` has the
-    first number of each number of buyers. The other way round, pairs are kept for titles from ``popular`` on, which are
-    no task's own; there they are the best of this task only.
+def _with_all_lists(own: np.ndarray, rows: np.ndarray, buyers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each ``own`` title, found in the list at ``rows``, once for every list of the same buyer, with the place of that list."""
+    order = np.argsort(buyers, kind="stable").astype(np.int32)
+    ordered = buyers[order]
+    first = np.searchsorted(ordered, buyers)
+    lists = np.searchsorted(ordered, buyers, side="right") - first
+    several = lists[rows] > 1
+    busy = rows[several]
+    ends = np.cumsum(lists[busy])
+    places = np.arange(lists[busy].sum()) + np.repeat(first[busy] - ends + lists[busy], lists[busy])
+    return np.r_[own[~several], np.repeat(own[several], lists[busy])], np.r_[rows[~several], order[places]]
+
+
+def _closest(
+    sizes: list[tuple[int, int]], popular: int, blocks: int, k: int
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pair a task's own titles with all ``titles`` of their buyers and keep the ``k`` closest of each title.
+
+    Its own are the titles of one ``block`` of ``blocks``; all lists of their buyers are in the same task. Titles are
+    numbered by their buyers, fewest first: ``sizes`` has the first number of each number of buyers. The other way
+    round, pairs are kept for titles from ``popular`` on, which are no task's own; there they are the best of this task only.
     """
     firsts, buyers = (np.array(column, dtype=np.int64) for column in zip(*sizes))
     row = np.dtype([("title", np.int32), ("other", np.int32), ("shared", np.int64), ("overlap", np.float64)])
@@ -102,18 +117,23 @@ def _closest(sizes: list[tuple[int, int]], popular: int, k: int) -> Callable[[It
         return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(pairs[name])) for name in row.names], names=list(row.names))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, own_counts, titles, counts = [], [], [], []
+        own, rows, titles, counts, buyers, seen = [], [], [], [], [], 0
         for batch in batches:
-            for name, values, lengths in (("own", own, own_counts), ("titles", titles, counts)):
-                values.append(batch.column(name).flatten().to_numpy())
-                lengths.append(batch.column(name).value_lengths().to_numpy())
-        if not own:
+            values, lengths = batch.column("titles").flatten().to_numpy(), batch.column("titles").value_lengths().to_numpy()
+            mine = (values < popular) & (values % blocks == np.repeat(batch.column("block").to_numpy(), lengths))
+            own.append(values[mine])
+            rows.append(np.repeat(np.arange(seen, seen + len(lengths), dtype=np.int32), lengths)[mine])
+            titles.append(values)
+            counts.append(lengths)
+            buyers.append(batch.column("CustomerID").to_numpy())
+            seen += len(lengths)
+        if not sum(map(len, own)):
             return
-        own, own_counts, titles, counts = map(np.concatenate, (own, own_counts, titles, counts))
+        own, rows, titles, counts, buyers = map(np.concatenate, (own, rows, titles, counts, buyers))
+        own, rows = _with_all_lists(own, rows, buyers)
         ends = np.cumsum(counts, dtype=np.int64)
         order = np.argsort(own, kind="stable")
-        rows = np.repeat(np.arange(len(counts), dtype=np.int32), own_counts)[order]
-        own = own[order]
+        own, rows = own[order], rows[order]
         # Whole titles at a time, up to about _PAIRS pairs.
         last = np.flatnonzero(np.r_[own[1:] != own[:-1], True])
         upto = np.cumsum(counts[rows], dtype=np.int64)[last] // _PAIRS
@@ -179,21 +199,22 @@ def title_audience_overlap(
     first_popular = next((first for first, n in sizes if n > popular), 2**31 - 1)
     bought = buyers.join(numbers, "StockCode").select("CustomerID", "title").checkpoint()
     blocks = max(spark.sparkContext.defaultParallelism, bought.count() // BLOCK_BUYERS + 1)
-    own = (
-        bought.where(F.col("title") < first_popular)
-        .groupBy("CustomerID", F.pmod("title", F.lit(blocks)).alias("block"))
-        .agg(F.collect_list("title").alias("own"))
-    )
-    parts = bought.groupBy("CustomerID").agg(F.ceil(F.count(F.lit(1)) / list_titles).alias("parts"))
+    # Buyers of a single title make no pairs.
+    several = bought.groupBy("CustomerID").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    parts = several.select("CustomerID", F.ceil(F.col("n") / list_titles).alias("parts"))
+    block = F.when(F.col("title") < first_popular, F.pmod("title", F.lit(blocks)))
     lists = (
         bought.join(parts, "CustomerID")
-        .groupBy("CustomerID", F.pmod(F.xxhash64("title"), F.col("parts")).alias("part"))
-        .agg(F.collect_list("title").alias("titles"))
+        .groupBy("CustomerID", "parts", F.pmod(F.xxhash64("title"), F.col("parts")).alias("part"))
+        .agg(F.collect_list("title").alias("titles"), F.collect_set(block).alias("own"))
     )
-    meeting = own.join(lists, "CustomerID").select("block", "own", "titles").repartitionById(blocks, F.col("block"))
-    closest = meeting.select("own", "titles").mapInArrow(_closest(sizes, first_popular, k), _CLOSEST)
+    # A buyer of several lists has titles in most blocks, so each list goes to all of them.
+    wanted = F.when(F.col("parts") > 1, F.sequence(F.lit(0), F.lit(blocks - 1))).otherwise(F.col("own"))
+    meeting = lists.select("CustomerID", "titles", F.explode(wanted).alias("block")).repartitionById(blocks, F.col("block"))
+    closest = meeting.mapInArrow(_closest(sizes, first_popular, blocks, k), _CLOSEST)
     much = bought.where(F.col("title") >= first_popular).select("CustomerID", F.col("title").alias("StockCode"))
-    n_one, n_other = (numbers.select(F.col("title").alias(name), F.col("n").alias(f"n_{name}")) for name in ("one", "other"))
+    popular_sizes = numbers.where(F.col("title") >= first_popular)
+    n_one, n_other = (popular_sizes.select(F.col("title").alias(name), F.col("n").alias(f"n_{name}")) for name in ("one", "other"))
     sized = shared_buyers(much).join(n_one, "one").join(n_other, "other")
     overlap = F.col("shared") / (F.col("n_one") + F.col("n_other") - F.col("shared"))
     ends = [F.struct(F.col(a).alias("title"), F.col(b).alias("other")) for a, b in (("one", "other"), ("other", "one"))]

@@ -39,3 +39,22 @@ def test_closest_titles_match_all_pairs(spark, popular, list_titles):
     bought = spark.createDataFrame(lines, INVOICE_SCHEMA)
     found = title_audience_overlap(bought, catalog, 5, popular, list_titles)
     assert {tuple(row) for row in found.collect()} == want
+
+
+def _bought(spark, baskets):
+    """Made-up lines in which each buyer buys the titles of one basket."""
+    lines = [("1", title, None, 1, None, 5.0, buyer, None) for buyer, basket in enumerate(baskets) for title in basket]
+    return spark.createDataFrame(lines, INVOICE_SCHEMA), spark.createDataFrame([("a",), ("b",), ("c",)], "id string")
+
+
+def test_buyers_of_one_title_count_but_make_no_pairs(spark):
+    assert title_audience_overlap(*_bought(spark, ["a", "a", "b"])).collect() == []
+    found = title_audience_overlap(*_bought(spark, ["ab", "a", "a", "c"])).collect()
+    assert sorted(map(tuple, found)) == [("a", 1, "b", 1, 1 / 3), ("b", 1, "a", 1, 1 / 3)]
+
+
+def test_titles_are_shuffled_by_buyer_once(spark):
+    plan = title_audience_overlap(*_bought(spark, ["abc", "ab"]))._jdf.queryExecution().executedPlan().toString()
+    lists = plan.partition("MapInArrow")[2].partition("Generate inline")[0]
+    # The titles themselves, and the number that each buyer has.
+    assert lists.count("Exchange hashpartitioning(CustomerID") == 2
